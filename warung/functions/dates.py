@@ -53,7 +53,7 @@ def utc_date_from_millis(c: Column | str) -> Column:
 
 def parse_day_month_year(c: Column | str, fmt: str = "d MMM yyyy") -> Column:
     """Lenient date parse; ``d`` accepts one- and two-digit days. Bad text gives NULL."""
-    return F.try_to_date(_col(c), F.lit(fmt))
+    return F.try_to_date(_col(c), fmt)
 
 
 def week_ending_sunday(c: Column | str) -> Column:
