@@ -181,3 +181,39 @@ SELECT CASE WHEN a >= 100000 AND a <= 200000 THEN '1. 100.000 - 250.000'
        CAST(count(Customer_ID) AS BIGINT) AS Customer_ID
 FROM (SELECT Average_Transaction_Amount AS a, Customer_ID FROM customer_activity) GROUP BY 1
 """
+
+
+def recency_features(activity: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """Label and integer features of the recency model; rows missing any are dropped."""
+    df = activity.select(
+        "no",
+        churn_flag(cutoff).cast("double").alias("label"),
+        F.col("Average_Transaction_Amount").cast("long").alias("Average_Transaction_Amount"),
+        F.col("Count_Transaction").cast("long").alias("Count_Transaction"),
+        (F.year(from_epoch_millis("Last_Transaction")) - first_year()).alias("Year_Diff"))
+    return df.na.drop(subset=["label", "Average_Transaction_Amount", "Count_Transaction", "Year_Diff"])
+
+
+def recency_training(activity: DataFrame, model_path: str, seed: int = 0, test_size: float = 0.25) -> DataFrame:
+    """Fit an L2 logistic model on the training split, save it, and report both splits.
+
+    The decision cut-off is tuned on the training split (these features separate
+    the classes only weakly, and a 0.5 cut-off can do worse than the base rate).
+    """
+    from warung.functions.hashing import split_label
+    from warung.models import estimators, features
+    from warung.models.metrics import confusion, micro_scores
+
+    df = recency_features(activity).withColumn("split", split_label(seed, F.col("no"), test_size))
+    train = df.filter(F.col("split") == "train")
+    cols = ["Average_Transaction_Amount", "Count_Transaction", "Year_Diff"]
+    model = features.encoding_pipeline(cols, [], estimators.logistic(train.count())).fit(train)
+    estimators.tune_threshold(model, train)
+    model.write().overwrite().save(model_path)
+    cm = confusion(model.transform(df), by=["split"])
+    return cm.join(micro_scores(cm, ["split"]), "split")
+
+
+def run_recency_training(spark: SparkSession, base: str) -> DataFrame:
+    from warung.session import run_dir
+    return recency_training(_activity(spark, base), run_dir(spark, "recency_churn_model"))
