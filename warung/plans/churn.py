@@ -183,3 +183,53 @@ def run_model_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 def run_save_and_score(spark: SparkSession, base: str) -> DataFrame:
     return save_and_score(spark, base)
+
+
+_CLEAN = subscribers.CLEAN_CTE
+_SPLIT = ("CASE WHEN CAST(('0x' || substr(md5('42:' || customerID), 1, 8)) AS BIGINT) % 10000 < 3000 "
+          "THEN 'test' ELSE 'train' END")
+
+CLASS_SHARE_SQL = f"""WITH {_CLEAN}
+SELECT Churn, CAST(count(*) AS BIGINT) AS rows, count(*) / sum(count(*)) OVER () AS share FROM clean GROUP BY Churn
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"WITH {_CLEAN}\nSELECT customerID, {_SPLIT} AS split FROM clean"
+
+SPLIT_BALANCE_SQL = f"""WITH {_CLEAN}, s AS (SELECT {_SPLIT} AS split, Churn FROM clean)
+SELECT split, Churn, CAST(count(*) AS BIGINT) AS rows, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM s GROUP BY split, Churn
+"""
+
+CATEGORY_COUNTS_SQL = f"WITH {_CLEAN}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, Churn, CAST(count(*) AS BIGINT) AS rows FROM clean "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}, Churn" for c in CATEGORY_COLUMNS)
+
+LABEL_ENCODING_SQL = f"WITH {_CLEAN}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, v AS value, CAST(row_number() OVER (ORDER BY v COLLATE \"C\") - 1 AS INTEGER) AS code "
+    f"FROM (SELECT DISTINCT {c} AS v FROM clean WHERE {c} IS NOT NULL)"
+    for c in ["gender", "SeniorCitizen", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService",
+              "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies",
+              "Contract", "PaperlessBilling", "PaymentMethod", "Churn"])
+
+HISTOGRAMS_SQL = f"""WITH {_CLEAN},
+long AS (
+  SELECT 'MonthlyCharges' AS column_name, Churn, MonthlyCharges AS v FROM clean
+  UNION ALL SELECT 'TotalCharges', Churn, TotalCharges FROM clean
+  UNION ALL SELECT 'tenure', Churn, tenure FROM clean
+), vals AS (SELECT * FROM long WHERE v IS NOT NULL AND NOT isnan(v)),
+ranges AS (
+  SELECT column_name, Churn,
+         CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo0,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi0
+  FROM vals GROUP BY 1, 2
+), r AS (SELECT *, (hi0 - lo0) / 20 AS width FROM ranges),
+binned AS (
+  SELECT v.column_name, v.Churn, least(CAST(floor((v.v - r.lo0) / r.width) AS INTEGER) + 1, 20) AS bin
+  FROM vals v JOIN r ON v.column_name = r.column_name AND v.Churn = r.Churn
+), counts AS (SELECT column_name, Churn, bin, count(*) AS rows FROM binned GROUP BY 1, 2, 3),
+spine AS (SELECT r.*, CAST(unnest(range(1, 21)) AS INTEGER) AS bin FROM r)
+SELECT s.column_name, s.Churn, s.bin, s.lo0 + (s.bin - 1) * s.width AS lo,
+       CASE WHEN s.bin = 20 THEN s.hi0 ELSE s.lo0 + s.bin * s.width END AS hi,
+       CAST(coalesce(c.rows, 0) AS BIGINT) AS rows
+FROM spine s LEFT JOIN counts c ON s.column_name = c.column_name AND s.Churn = c.Churn AND s.bin = c.bin
+"""

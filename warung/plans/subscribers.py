@@ -150,3 +150,44 @@ NULL_PROFILE_SQL = "SELECT column_name, null_count, null_count > 0 AS has_nulls
     f"SELECT {i} AS pos, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
     + (f" OR isnan({c})" if c in SUBSCRIBER_NUMERIC else "") + f") AS BIGINT) AS null_count FROM subscribers_raw"
     for i, c in enumerate(_COLS.split(", "))) + "\n) ORDER BY null_count DESC, pos"
+
+_STRING_COLS = [c for c in _COLS.split(", ") if c not in SUBSCRIBER_NUMERIC + ["UpdatedAt"]]
+
+
+def _std(c: str) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in STANDARD_VALUES.items())
+    return f"CASE {c} {cases} ELSE {c} END AS {c}"
+
+
+def _cap(c: str) -> str:
+    lo, hi = f"({c}_q1 - 1.5 * ({c}_q3 - {c}_q1))", f"({c}_q3 + 1.5 * ({c}_q3 - {c}_q1))"
+    return f"CASE WHEN {c} > {hi} THEN {hi} WHEN {c} < {lo} THEN {lo} ELSE {c} END AS {c}"
+
+
+_QCOLS = ", ".join(f"quantile_cont({c}, 0.25) AS {c}_q1, quantile_cont({c}, 0.75) AS {c}_q3" for c in SUBSCRIBER_NUMERIC)
+_QNAMES = ", ".join(f"{c}_q1, {c}_q3" for c in SUBSCRIBER_NUMERIC)
+
+LATEST_SNAPSHOT_SQL = """
+SELECT * FROM subscribers_raw
+QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY UpdatedAt DESC) = 1
+"""
+
+# The cleansing steps as a CTE named ``clean`` (valid when no id has differing rows
+# tied on its latest period, where the choice of row is open).
+CLEAN_CTE = f"""
+valid AS (SELECT * FROM subscribers_raw WHERE {_VALID}),
+latest AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY UpdatedAt DESC) = 1),
+labelled AS (SELECT * REPLACE (coalesce(tenure, {TENURE_FILL}) AS tenure) FROM latest WHERE Churn IS NOT NULL),
+med AS (SELECT quantile_cont(MonthlyCharges, 0.5) AS med_m, quantile_cont(TotalCharges, 0.5) AS med_t FROM labelled),
+imputed AS (SELECT * EXCLUDE (med_m, med_t) REPLACE (coalesce(MonthlyCharges, med_m) AS MonthlyCharges,
+                                                     coalesce(TotalCharges, med_t) AS TotalCharges)
+            FROM labelled, med),
+quart AS (SELECT {_QCOLS} FROM imputed),
+capped AS (SELECT * EXCLUDE ({_QNAMES}) REPLACE ({", ".join(_cap(c) for c in SUBSCRIBER_NUMERIC)})
+           FROM imputed, quart),
+clean AS (SELECT UpdatedAt, {", ".join(_std(c) if c in _STRING_COLS else c for c in _COLS.split(", ") if c != "UpdatedAt")}
+          FROM capped)"""
+
+CLEANSING_SQL = f"WITH {CLEAN_CTE}\nSELECT {_COLS} FROM clean"
+
+CLEAN_DESCRIBE_SQL = f"WITH {CLEAN_CTE}\n" + _describe_sql("clean")
