@@ -35,7 +35,9 @@ def scan_csv_multiline(spark: SparkSession, path: str, schema: T.StructType) ->
     land such exports as many files for parallelism.
     """
     return (spark.read.option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').schema(schema).csv(path))
+            .option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .schema(schema).csv(path))
 
 
 def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -44,8 +46,9 @@ def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a folder of CSV part files with a header row."""
+    """Write a folder of CSV part files with a header row; spaces in values are kept."""
     (df.write.mode(mode).option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
