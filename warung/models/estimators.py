@@ -19,11 +19,14 @@ def logistic(n_train: int, c: float = 1.0, max_iter: int = 100, features: str =
 
 def random_forest(trees: int = 100, features_per_split: str = "sqrt", max_depth: int = 30,
                   seed: int | None = 0, max_bins: int = 64, features: str = "features",
-                  label: str = "label") -> RandomForestClassifier:
+                  label: str = "label", node_memory_mb: int = 1024) -> RandomForestClassifier:
+    """Deep forests: node ids are cached between levels (no re-walk of every tree per
+    level) and more nodes are split per data pass, which cuts passes for deep trees."""
     kwargs = {} if seed is None else {"seed": seed}
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=trees,
                                   featureSubsetStrategy=features_per_split, maxDepth=max_depth,
-                                  maxBins=max_bins, **kwargs)
+                                  maxBins=max_bins, cacheNodeIds=True, maxMemoryInMB=node_memory_mb,
+                                  **kwargs)
 
 
 def boosted_trees(rounds: int = 100, max_depth: int = 3, step: float = 0.1, seed: int = 0,

@@ -93,8 +93,19 @@ def fit_credit_models(train: DataFrame, rf_trees: int = 15, rf_features: str = "
     return {"fills": fills, "logistic": lr, "random_forest": rf, "parts": parts, "train_rows": fit_rows}
 
 
-def model_comparison(train: DataFrame) -> DataFrame:
-    fitted = fit_credit_models(train)
+_fitted_models: dict[tuple[str, str], dict] = {}
+
+
+def fitted_models(spark: SparkSession, train_path: str) -> dict:
+    """Credit models fitted once per application and training table."""
+    key = (spark.sparkContext.applicationId, train_path)
+    if key not in _fitted_models:
+        _fitted_models[key] = fit_credit_models(spark.read.schema(LOAN_TRAIN).parquet(train_path))
+    return _fitted_models[key]
+
+
+def model_comparison(train: DataFrame, fitted: dict | None = None) -> DataFrame:
+    fitted = fitted or fit_credit_models(train)
     scored = cleanse.fill_with(fitted["parts"], fitted["fills"])
     results = None
     for name in ("logistic", "random_forest"):
@@ -109,9 +120,8 @@ def model_comparison(train: DataFrame) -> DataFrame:
 
 def scoring_job(spark: SparkSession, train_path: str, score_path: str, out: str) -> str:
     """Read both application tables, fit on the training part, write ``SK_ID_CURR, TARGET`` CSV."""
-    train = spark.read.schema(LOAN_TRAIN).parquet(train_path)
     score = spark.read.schema(LOAN_SCORE).parquet(score_path)
-    fitted = fit_credit_models(train)
+    fitted = fitted_models(spark, train_path)
     pred = fitted["logistic"].transform(cleanse.fill_with(score, fitted["fills"]))
     return write_csv(pred.select(ID, F.col("prediction").cast("int").alias(LABEL)), out)
 
@@ -153,7 +163,8 @@ def run_train_valid_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_model_comparison(spark: SparkSession, base: str) -> DataFrame:
-    return model_comparison(read_table(spark, base, "loan_train"))
+    train_path = f"{base}/loan_train.parquet"
+    return model_comparison(read_table(spark, base, "loan_train"), fitted_models(spark, train_path))
 
 
 def run_scoring_submission(spark: SparkSession, base: str) -> DataFrame:
