@@ -15,7 +15,7 @@ def confusion(pred: DataFrame, label: str = "label", prediction: str = "predicti
               .agg(F.count(F.lit(1)).alias("rows")))
     cells = F.explode(F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"))
                                 for a in classes for p in classes])).alias("c")
-    groups = pred.select(*by).distinct() if by else pred.sparkSession.range(1).select()
+    groups = counts.select(*by).distinct() if by else pred.sparkSession.range(1).select()
     spine = groups.select(*by, cells).select(*by, "c.actual", "c.predicted")
     return (spine.join(counts, [*by, "actual", "predicted"], "left")
             .withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from warung.functions.dates import ordinal_week, utc_date_from_millis, week_ending_sunday
 from warung.session import run_dir
-from warung.sources.case_feed import NATIONAL_BODY, parse_body, with_region_doc
+from warung.sources.case_feed import NATIONAL_BODY, REGION_BODY, parse_body, with_region_doc
 from warung.sources.files import write_table
 from warung.sources.tables import read_table
 
@@ -28,11 +28,17 @@ def quarantine(feed: DataFrame) -> DataFrame:
 
 
 def latest_region_docs(feed: DataFrame) -> DataFrame:
-    """One parsed document per region: its latest valid fetch."""
-    valid = with_region_doc(feed).filter(F.col("reason").isNull() & F.col("region").isNotNull())
-    best = valid.groupBy("region").agg(
-        F.max_by(F.struct("doc_id", "fetched_at", "doc"), F.struct("fetched_at", "doc_id")).alias("best"))
-    return best.select("region", "best.doc_id", "best.fetched_at", "best.doc")
+    """One parsed document per region: its latest valid fetch.
+
+    The winner per region is chosen from small columns only (id, region, fetch
+    time); bodies are parsed in full just for the winners, joined back by id.
+    """
+    valid = (with_region_doc(feed).filter(F.col("reason").isNull() & F.col("region").isNotNull())
+             .select("doc_id", "region", "fetched_at"))
+    winners = valid.groupBy("region").agg(
+        F.max_by("doc_id", F.struct("fetched_at", "doc_id")).alias("doc_id"))
+    chosen = feed.filter(F.col("kind") == "region").join(winners, ["region", "doc_id"], "left_semi")
+    return chosen.select("region", "doc_id", "fetched_at", parse_body("body", REGION_BODY).alias("doc"))
 
 
 def daily_from_docs(docs: DataFrame) -> DataFrame:
