@@ -54,6 +54,8 @@ CASES = [
     (loans.run_rank_encoding, loans.RANK_ENCODING_SQL, False),
     (loans.run_train_valid_split, loans.TRAIN_VALID_SPLIT_SQL, False),
     (participants.run_enrichment, participants.ENRICHMENT_SQL, False),
+    (cases.run_rolling_seven_day, cases.ROLLING_SEVEN_DAY_SQL, False),
+    (market.run_seller_monthly_ranking, market.SELLER_MONTHLY_RANKING_SQL, False),
 ]
 
 # These depend on the latest row per subscriber; the scale tables have no ties on it.
@@ -67,6 +69,7 @@ CLEAN_CASES = [
     (churn.run_category_counts, churn.CATEGORY_COUNTS_SQL, False),
     (churn.run_label_encoding, churn.LABEL_ENCODING_SQL, False),
     (churn.run_histograms, churn.HISTOGRAMS_SQL, False),
+    (churn.run_churn_by_tenure_band, churn.CHURN_BY_TENURE_BAND_SQL, False),
 ]
 
 

@@ -310,3 +310,25 @@ SELECT region, tahun, pekan_ke, jumlah,
        jumlah < coalesce(lag(jumlah) OVER (PARTITION BY region ORDER BY tahun, pekan_ke), 0) AS lebih_baik
 FROM weekly
 """).replace(")\n, weekly", "), weekly")
+
+
+def rolling_seven_day(daily_rows: DataFrame) -> DataFrame:
+    """Per region and listed day: new cases summed over the 7 calendar days ending that day
+    (days without a row count as 0) and their daily mean."""
+    day_number = F.datediff(F.col("tanggal"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("region").orderBy(day_number).rangeBetween(-6, 0)
+    total = F.sum(F.coalesce("kasus_baru", F.lit(0))).over(w).cast("long")
+    return daily_rows.select("region", "tanggal", total.alias("kasus_7d"), (total / 7.0).alias("rata_rata_7d"))
+
+
+def run_rolling_seven_day(spark: SparkSession, base: str) -> DataFrame:
+    return rolling_seven_day(daily(_feed(spark, base)))
+
+
+ROLLING_SEVEN_DAY_SQL = _with_daily("""
+SELECT region, tanggal,
+       CAST(sum(coalesce(kasus_baru, 0)) OVER w AS BIGINT) AS kasus_7d,
+       sum(coalesce(kasus_baru, 0)) OVER w / 7.0 AS rata_rata_7d
+FROM daily
+WINDOW w AS (PARTITION BY region ORDER BY tanggal RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+""")

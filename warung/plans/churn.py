@@ -233,3 +233,40 @@ SELECT s.column_name, s.Churn, s.bin, s.lo0 + (s.bin - 1) * s.width AS lo,
        CAST(coalesce(c.rows, 0) AS BIGINT) AS rows
 FROM spine s LEFT JOIN counts c ON s.column_name = c.column_name AND s.Churn = c.Churn AND s.bin = c.bin
 """
+
+
+# Tenure bands in months (label, lower, lower inclusive, upper), for churn by tenure.
+TENURE_BANDS = [
+    ("1. 0 - 12", 0, True, 12),
+    ("2. >12 - 24", 12, False, 24),
+    ("3. >24 - 48", 24, False, 48),
+    ("4. >48 - 72", 48, False, 72),
+]
+TENURE_BAND_OTHER = "5. other"
+
+
+def churn_by_tenure_band(clean: DataFrame) -> DataFrame:
+    """Subscribers and churn share per tenure band of the clean table."""
+    from warung.functions.bands import band
+    grp = band(F.col("tenure"), TENURE_BANDS, TENURE_BAND_OTHER)
+    return (clean.groupBy(grp.alias("tenure_band"))
+            .agg(F.count(F.lit(1)).alias("subscribers"),
+                 F.count_if(F.col(LABEL) == "Yes").alias("churned"))
+            .withColumn("churn_share", F.col("churned") / F.col("subscribers")))
+
+
+def run_churn_by_tenure_band(spark: SparkSession, base: str) -> DataFrame:
+    return churn_by_tenure_band(clean_subscribers(spark, base))
+
+
+CHURN_BY_TENURE_BAND_SQL = f"""WITH {_CLEAN},
+b AS (SELECT CASE WHEN tenure >= 0 AND tenure <= 12 THEN '1. 0 - 12'
+                  WHEN tenure > 12 AND tenure <= 24 THEN '2. >12 - 24'
+                  WHEN tenure > 24 AND tenure <= 48 THEN '3. >24 - 48'
+                  WHEN tenure > 48 AND tenure <= 72 THEN '4. >48 - 72'
+                  ELSE '5. other' END AS tenure_band, Churn FROM clean)
+SELECT tenure_band, CAST(count(*) AS BIGINT) AS subscribers,
+       CAST(count(*) FILTER (WHERE Churn = 'Yes') AS BIGINT) AS churned,
+       count(*) FILTER (WHERE Churn = 'Yes') / count(*) AS churn_share
+FROM b GROUP BY tenure_band
+"""

@@ -455,3 +455,43 @@ SELECT seller_id, week_end, orders, value,
             AS DECIMAL(38,2)) AS running_value
 FROM filled
 """
+
+
+def seller_monthly_ranking(orders: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` sellers per creation month by paid order value, with their share of the month.
+
+    Seller totals are one partial-aggregated shuffle; the ranking filter becomes a
+    per-partition limit before the shuffle on month, so a busy month or seller
+    moves only ``k`` rows per task.
+    """
+    paid = orders.filter(F.col("seller_id").isNotNull() & F.col("paid_at").isNotNull())
+    per_seller = (paid.groupBy(year_month("created_at").alias("tahun_bulan"), "seller_id")
+                  .agg(F.count(F.lit(1)).alias("orders"),
+                       F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(28,2)").alias("value")))
+    month_total = per_seller.groupBy("tahun_bulan").agg(F.sum("value").alias("month_value"))
+    w = Window.partitionBy("tahun_bulan").orderBy(F.col("value").desc(), F.col("seller_id").asc())
+    top = per_seller.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return (top.join(month_total, "tahun_bulan")
+            .select("tahun_bulan", F.col("rank").cast("int"), "seller_id", "orders", "value",
+                    F.when(F.col("month_value") != 0, (F.col("value") / F.col("month_value")).cast("double"))
+                    .alias("share")))
+
+
+def run_seller_monthly_ranking(spark: SparkSession, base: str) -> DataFrame:
+    return seller_monthly_ranking(*_t(spark, base, "market_orders"))
+
+
+SELLER_MONTHLY_RANKING_SQL = f"""
+WITH per_seller AS (
+  SELECT {_YM} AS tahun_bulan, seller_id, CAST(count(*) AS BIGINT) AS orders,
+         CAST(coalesce(sum(total), 0) AS DECIMAL(28,2)) AS value
+  FROM market_orders WHERE seller_id IS NOT NULL AND paid_at IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY tahun_bulan ORDER BY value DESC, seller_id) AS INTEGER) AS rank,
+         sum(value) OVER (PARTITION BY tahun_bulan) AS month_value
+  FROM per_seller
+)
+SELECT tahun_bulan, rank, seller_id, orders, value,
+       CASE WHEN month_value <> 0 THEN CAST(value AS DOUBLE) / CAST(month_value AS DOUBLE) END AS share
+FROM ranked WHERE rank <= 10
+"""
