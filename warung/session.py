@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,16 +36,17 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and written intermediate tables go here,
-    so they survive the loss of an executor.  The setting must be present; a job
-    never falls back to a machine-local folder.
+    so they survive the loss of an executor.  On a cluster the setting must be
+    present.  Only a local-mode session (one machine, no executors to lose) that
+    lacks it gets a fresh temporary folder, registered as its checkpoint folder.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="warung-work-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
-        )
     return str(path).rstrip("/")
 
 
