@@ -47,14 +47,36 @@ def dense_codes(values: DataFrame, partitions: int | None = None) -> DataFrame:
             .select("column_name", "num", "str", (F.col("local") + F.col("offset")).cast("int").alias("code")))
 
 
-def rank_encode_long(df: DataFrame, id_col: str, cols: list[str]) -> DataFrame:
-    """``id, column_name, code`` for every row and column; NULL values get a NULL code."""
+def rank_encode_long(df: DataFrame, id_col: str, cols: list[str], broadcast_max_codes: int = 200_000) -> DataFrame:
+    """``id, column_name, code`` for every row and column; NULL values get a NULL code.
+
+    Codes of columns with at most ``broadcast_max_codes`` distinct values (counted
+    first, so the broadcast size is known) are broadcast, so a value held by a
+    large share of rows never lands in one join task.  Codes of larger columns are
+    joined by shuffle, where adaptive execution splits any skewed partition.
+    """
     long = long_values(df, id_col, cols)
     codes = dense_codes(long)
-    cond = ((long.column_name == codes.column_name)
-            & long.num.eqNullSafe(codes.num) & long.str.eqNullSafe(codes.str))
-    return (long.join(codes, cond, "left")
-            .select(long[id_col], long.column_name, codes.code))
+    sizes = {r.column_name: r.n for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    small = [c for c in cols if sizes.get(c, 0) <= broadcast_max_codes]
+    large = [c for c in cols if c not in small]
+
+    def attach(rows: DataFrame, table: DataFrame) -> DataFrame:
+        cond = ((rows.column_name == table.column_name)
+                & rows.num.eqNullSafe(table.num) & rows.str.eqNullSafe(table.str))
+        return rows.join(table, cond, "left").select(rows[id_col], rows.column_name, table.code)
+
+    parts = []
+    if small:
+        parts.append(attach(long.filter(F.col("column_name").isin(small)),
+                            F.broadcast(codes.filter(F.col("column_name").isin(small)))))
+    if large:
+        parts.append(attach(long.filter(F.col("column_name").isin(large)),
+                            codes.filter(F.col("column_name").isin(large))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def value_codes(df: DataFrame, cols: list[str]) -> DataFrame:

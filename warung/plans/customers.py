@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warung.functions.bands import AMOUNT_BAND_OTHER, AMOUNT_BANDS, COUNT_BAND_OTHER, COUNT_BANDS, band
@@ -61,15 +61,14 @@ def avg_amount(activity: DataFrame) -> DataFrame:
 def churn_by_product(activity: DataFrame, cutoff: str = CUTOFF, k: int = 5) -> DataFrame:
     """Churned and retained rows, and their share, for the ``k`` largest products.
 
-    Counting is one aggregate per (product, flag); ranking touches one row per
-    product, and the output spine adds the zero cells.
+    Counting is one aggregate per (product, flag); the top ``k`` products are a
+    distributed top-k over one row per product, and a spine adds the zero cells.
     """
     rows = (activity.withColumn("is_churn", churn_flag(cutoff))
             .filter(F.col("Product").isNotNull() & F.col("is_churn").isNotNull() & F.col("Customer_ID").isNotNull()))
     counts = rows.groupBy("Product", "is_churn").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("Product").agg(F.sum("n").alias("total"))
-    rank = Window.orderBy(F.col("total").desc(), F.col("Product").asc())
-    top = totals.withColumn("r", F.row_number().over(rank)).filter(F.col("r") <= k)
+    top = totals.orderBy(F.col("total").desc(), F.col("Product").asc()).limit(k)
     spine = top.select("Product", "total", F.explode(F.array(F.lit(True), F.lit(False))).alias("is_churn"))
     return (spine.join(counts, ["Product", "is_churn"], "left")
             .select("Product", "is_churn", F.coalesce("n", F.lit(0)).cast("long").alias("customers"),
