@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from warung.functions.dates import ordinal_week, utc_date_from_millis, week_ending_sunday
+from warung.functions.dates import ordinal_week, utc_date_from_millis
+from warung.functions.text import strip_prefix
+from warung.operators import reshape
+from warung.operators import timeseries as ts
 from warung.session import run_dir
 from warung.sources.case_feed import NATIONAL_BODY, REGION_BODY, parse_body, with_region_doc
 from warung.sources.files import write_table
@@ -104,45 +107,39 @@ def feed_quality(feed: DataFrame) -> DataFrame:
 
 def weekly_iso(daily_rows: DataFrame) -> DataFrame:
     """Sunday-ending weekly sums per region, empty weeks filled, with last week's sum."""
-    weekly = (daily_rows.groupBy("region", week_ending_sunday("tanggal").alias("week_end"))
-              .agg(F.sum(F.coalesce("kasus_baru", F.lit(0))).alias("jumlah")))
-    spine = (weekly.groupBy("region").agg(F.min("week_end").alias("lo"), F.max("week_end").alias("hi"))
-             .select("region", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_end")))
-    filled = spine.join(weekly, ["region", "week_end"], "left").withColumn(
-        "jumlah", F.coalesce("jumlah", F.lit(0)).cast("long"))
-    w = Window.partitionBy("region").orderBy("week_end")
-    prev = F.coalesce(F.lag("jumlah").over(w), F.lit(0)).cast("long")
-    return filled.select("region", "week_end", F.year("week_end").alias("tahun"),
-                         F.weekofyear("week_end").alias("pekan_ke"), "jumlah", prev.alias("jumlah_pekanlalu")) \
-        .withColumn("lebih_baik", F.col("jumlah") < F.col("jumlah_pekanlalu"))
+    filled = ts.resample_weekly(daily_rows, ["region"], "tanggal", "kasus_baru")
+    prev = ts.previous_value(["region"], ["week_end"], "jumlah").cast("long")
+    return (filled.select("region", "week_end", F.year("week_end").alias("tahun"),
+                          F.weekofyear("week_end").alias("pekan_ke"), "jumlah", prev.alias("jumlah_pekanlalu"))
+            .withColumn("lebih_baik", ts.improved_flag("jumlah", "jumlah_pekanlalu")))
 
 
 def weekly_ordinal(daily_rows: DataFrame, year: int | None = None) -> DataFrame:
     """Seven-day blocks from each 1 January; compared with the previous present block."""
-    weekly = (daily_rows.groupBy("region", F.year("tanggal").alias("tahun"), ordinal_week("tanggal").alias("pekan_ke"))
-              .agg(F.sum(F.coalesce("kasus_baru", F.lit(0))).cast("long").alias("jumlah")))
-    w = Window.partitionBy("region").orderBy("tahun", "pekan_ke")
-    out = (weekly.withColumn("jumlah_pekanlalu", F.coalesce(F.lag("jumlah").over(w), F.lit(0)).cast("long"))
-           .withColumn("lebih_baik", F.col("jumlah") < F.col("jumlah_pekanlalu")))
+    weekly = (reshape.weighted_count(daily_rows, ["region", F.year("tanggal").alias("tahun"),
+                                                  ordinal_week("tanggal").alias("pekan_ke")], "kasus_baru", "jumlah")
+              .withColumn("jumlah", F.col("jumlah").cast("long")))
+    prev = ts.previous_value(["region"], ["tahun", "pekan_ke"], "jumlah").cast("long")
+    out = (weekly.withColumn("jumlah_pekanlalu", prev)
+           .withColumn("lebih_baik", ts.improved_flag("jumlah", "jumlah_pekanlalu")))
     return out.filter(F.col("tahun") == year) if year is not None else out
 
 
 def cumulative(daily_rows: DataFrame) -> DataFrame:
     """Running active, recovered and died totals per region; NULL counts as 0."""
-    w = Window.partitionBy("region").orderBy("tanggal").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    k, s, m = (F.coalesce(c, F.lit(0)) for c in ("kasus_baru", "sembuh", "meninggal"))
+    keys, order = ["region"], ["tanggal"]
     return daily_rows.select(
         "region", "tanggal",
-        F.sum(k - s - m).over(w).cast("long").alias("akumulasi_aktif"),
-        F.sum(s).over(w).cast("long").alias("akumulasi_sembuh"),
-        F.sum(m).over(w).cast("long").alias("akumulasi_meninggal"))
+        ts.running_balance(keys, order, "kasus_baru", ["sembuh", "meninggal"]).cast("long").alias("akumulasi_aktif"),
+        ts.running_sum(keys, order, F.coalesce("sembuh", F.lit(0))).cast("long").alias("akumulasi_sembuh"),
+        ts.running_sum(keys, order, F.coalesce("meninggal", F.lit(0))).cast("long").alias("akumulasi_meninggal"))
 
 
 def cumulative_long(cum: DataFrame) -> DataFrame:
     """Long form: one row per (region, tanggal, kategori)."""
-    return cum.unpivot(["region", "tanggal"], ["akumulasi_aktif", "akumulasi_sembuh", "akumulasi_meninggal"],
-                       "kategori", "jumlah") \
-        .withColumn("kategori", F.regexp_replace("kategori", "^akumulasi_", ""))
+    long = reshape.unpivot_measures(cum, ["region", "tanggal"],
+                                    ["akumulasi_aktif", "akumulasi_sembuh", "akumulasi_meninggal"], "kategori", "jumlah")
+    return long.withColumn("kategori", strip_prefix(F.col("kategori"), "akumulasi_"))
 
 
 def latest_status(cum: DataFrame, n: int = 5) -> DataFrame:
