@@ -55,6 +55,10 @@ CASES = [
     (loans.run_train_valid_split, loans.TRAIN_VALID_SPLIT_SQL, False),
     (participants.run_enrichment, participants.ENRICHMENT_SQL, False),
     (cases.run_rolling_seven_day, cases.ROLLING_SEVEN_DAY_SQL, False),
+    (cases.run_cumulative_long, cases.CUMULATIVE_LONG_SQL, False),
+    (cases.run_latest_status, cases.LATEST_STATUS_SQL, True),
+    (cases.run_peak_week, cases.PEAK_WEEK_SQL, False),
+    (cases.run_feed_quality, cases.FEED_QUALITY_SQL, False),
     (market.run_seller_monthly_ranking, market.SELLER_MONTHLY_RANKING_SQL, False),
 ]
 

@@ -329,3 +329,83 @@ SELECT region, tanggal,
 FROM daily
 WINDOW w AS (PARTITION BY region ORDER BY tanggal RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
 """)
+
+
+CUMULATIVE_LONG_SQL = _with_daily("""
+, cum AS (
+  SELECT region, tanggal,
+    CAST(sum(coalesce(kasus_baru, 0) - coalesce(sembuh, 0) - coalesce(meninggal, 0)) OVER w AS BIGINT) AS aktif,
+    CAST(sum(coalesce(sembuh, 0)) OVER w AS BIGINT) AS sembuh,
+    CAST(sum(coalesce(meninggal, 0)) OVER w AS BIGINT) AS meninggal
+  FROM daily
+  WINDOW w AS (PARTITION BY region ORDER BY tanggal ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT region, tanggal, 'aktif' AS kategori, aktif AS jumlah FROM cum
+UNION ALL SELECT region, tanggal, 'sembuh', sembuh FROM cum
+UNION ALL SELECT region, tanggal, 'meninggal', meninggal FROM cum
+""").replace(")\\n, cum", "), cum")
+
+LATEST_STATUS_SQL = _with_daily("""
+, cum AS (
+  SELECT region, tanggal,
+    CAST(sum(coalesce(kasus_baru, 0) - coalesce(sembuh, 0) - coalesce(meninggal, 0)) OVER w AS BIGINT) AS akumulasi_aktif,
+    CAST(sum(coalesce(sembuh, 0)) OVER w AS BIGINT) AS akumulasi_sembuh,
+    CAST(sum(coalesce(meninggal, 0)) OVER w AS BIGINT) AS akumulasi_meninggal
+  FROM daily
+  WINDOW w AS (PARTITION BY region ORDER BY tanggal ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT region, tanggal, akumulasi_aktif, akumulasi_sembuh, akumulasi_meninggal FROM cum
+QUALIFY row_number() OVER (PARTITION BY region ORDER BY tanggal DESC) <= 5
+ORDER BY region, tanggal
+""").replace(")\\n, cum", "), cum")
+
+PEAK_WEEK_SQL = _with_daily("""
+, weekly AS (
+  SELECT region, tanggal + CAST((7 - isodow(tanggal)) % 7 AS INTEGER) AS week_end,
+         sum(coalesce(kasus_baru, 0)) AS jumlah
+  FROM daily GROUP BY 1, 2
+), spine AS (
+  SELECT region, CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end
+  FROM weekly GROUP BY region
+), filled AS (
+  SELECT s.region, s.week_end, CAST(coalesce(w.jumlah, 0) AS BIGINT) AS jumlah
+  FROM spine s LEFT JOIN weekly w ON s.region = w.region AND s.week_end = w.week_end
+)
+SELECT region, CAST(year(week_end) AS INTEGER) AS tahun, week_end, CAST(weekofyear(week_end) AS INTEGER) AS pekan_ke,
+       jumlah
+FROM filled
+QUALIFY row_number() OVER (PARTITION BY region, year(week_end) ORDER BY jumlah DESC, week_end) = 1
+""").replace(")\n, weekly", "), weekly")
+
+FEED_QUALITY_SQL = """
+WITH region_rows AS (
+  SELECT doc_id, region, fetched_at, body,
+         coalesce(json_valid(body) AND json_type(body) = 'OBJECT'
+                  AND json_type(body, '$.list_perkembangan') = 'ARRAY', false) AS ok
+  FROM case_feed WHERE kind = 'region' AND region IS NOT NULL
+), counts AS (
+  SELECT region, count(*) AS documents, count(*) FILTER (WHERE NOT ok) AS invalid FROM region_rows GROUP BY region
+), latest AS (
+  SELECT * FROM region_rows WHERE ok
+  QUALIFY row_number() OVER (PARTITION BY region ORDER BY fetched_at DESC, doc_id DESC) = 1
+), recs AS (
+  SELECT region, json_extract(body, '$.list_perkembangan[' || pos || ']') AS r
+  FROM (SELECT region, body, unnest(range(CAST(json_array_length(body, '$.list_perkembangan') AS BIGINT))) AS pos
+        FROM latest)
+), per_day AS (
+  SELECT region, CAST(epoch_ms(CAST(r->>'tanggal' AS BIGINT)) AS DATE) AS d, count(*) AS n
+  FROM recs WHERE r->>'tanggal' IS NOT NULL GROUP BY 1, 2
+), series AS (
+  SELECT region, count(*) AS days, min(d) AS first_day, max(d) AS last_day, count(*) FILTER (WHERE n > 1) AS repeated_days
+  FROM per_day GROUP BY region
+), nulls AS (
+  SELECT region, count(*) FILTER (WHERE r->>'KASUS' IS NULL) AS null_cases FROM recs GROUP BY region
+)
+SELECT c.region, CAST(c.documents AS BIGINT) AS documents, CAST(c.invalid AS BIGINT) AS invalid,
+       CAST(c.documents - c.invalid AS BIGINT) AS valid,
+       CAST(s.days AS BIGINT) AS days, s.first_day, s.last_day,
+       CAST(date_diff('day', s.first_day, s.last_day) + 1 - s.days AS BIGINT) AS missing_days,
+       CAST(s.repeated_days AS BIGINT) AS repeated_days, CAST(n.null_cases AS BIGINT) AS null_cases
+FROM counts c LEFT JOIN latest l ON c.region = l.region
+LEFT JOIN series s ON l.region = s.region LEFT JOIN nulls n ON l.region = n.region
+"""
