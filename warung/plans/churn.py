@@ -29,17 +29,12 @@ CATEGORY_COLUMNS = ["gender", "Partner", "SeniorCitizen", "PhoneService", "Strea
                     "PaperlessBilling"]
 MODELS = ("logistic", "random_forest", "boosted_trees")
 
-_clean_tables: dict[tuple[str, str], str] = {}
 _fitted_runs: dict[tuple[str, str], dict] = {}
 
 
 def clean_subscribers(spark: SparkSession, base: str) -> DataFrame:
     """The clean table, produced once per application and input folder."""
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _clean_tables:
-        out = run_dir(spark, "subscriber_cleansing")
-        _clean_tables[key] = subscribers.cleansing_job(spark, base, out)["clean"]
-    return spark.read.parquet(_clean_tables[key])
+    return subscribers.clean_table(spark, base)
 
 
 def with_split(clean: DataFrame) -> DataFrame:
@@ -92,16 +87,20 @@ def fit_models(clean: DataFrame, out: str, rf_trees: int = 100, rf_depth: int =
         "random_forest": estimators.random_forest(rf_trees, "sqrt", max_depth=rf_depth, seed=SPLIT_SEED),
         "boosted_trees": estimators.boosted_trees(gbt_rounds, 3, 0.1, seed=SPLIT_SEED),
     }
+    prep = features.fit_shared_features(train, numeric, strings)
+    assembled = prep.transform(frame).select("split", ID, "label", "features").persist()
+    fit_rows = assembled.filter(F.col("split") == "train")
     preds = None
     models = {}
     for name, est in specs.items():
-        model = features.encoding_pipeline(numeric, strings, est).fit(train)
-        models[name] = model
-        p = model.transform(frame).select(F.lit(name).alias("model"), "split", ID, "label", "prediction")
+        fitted = est.fit(fit_rows)
+        models[name] = features.with_estimator(prep, fitted)
+        p = fitted.transform(assembled).select(F.lit(name).alias("model"), "split", ID, "label", "prediction")
         preds = p if preds is None else preds.unionByName(p)
     paths = {"predictions": f"{out}/predictions", "logistic_model": f"{out}/logistic_model"}
     write_table(preds, paths["predictions"])
     models["logistic"].write().overwrite().save(paths["logistic_model"])
+    assembled.unpersist()
     return paths
 
 
@@ -138,7 +137,7 @@ def save_and_score(spark: SparkSession, base: str) -> DataFrame:
     paths = fitted_run(spark, base)
     fresh = spark.newSession()
     model = PipelineModel.load(paths["logistic_model"])
-    clean = fresh.read.parquet(_clean_tables[(spark.sparkContext.applicationId, base)])
+    clean = fresh.read.parquet(subscribers.clean_table_path(spark, base))
     scored = model.transform(clean.drop("UpdatedAt")).select(ID, F.col("prediction").cast("int").alias("prediction"))
     out = run_dir(spark, "churn_scores")
     write_table(scored, out)

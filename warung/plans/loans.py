@@ -87,10 +87,14 @@ def fit_credit_models(train: DataFrame, rf_trees: int = 15, rf_features: str = "
     fills = features.fit_fill_values(fit_rows, numeric, strings)
     n_train = fit_rows.count()
     filled = cleanse.fill_with(fit_rows, fills)
-    lr = features.encoding_pipeline(numeric, strings, estimators.logistic(n_train, max_iter=lr_iter)).fit(filled)
-    rf = features.encoding_pipeline(
-        numeric, strings, estimators.random_forest(rf_trees, rf_features, max_depth=30, seed=rf_seed)).fit(filled)
-    return {"fills": fills, "logistic": lr, "random_forest": rf, "parts": parts, "train_rows": fit_rows}
+    prep = features.fit_shared_features(filled, numeric, strings)
+    assembled = prep.transform(filled).select("label", "features").persist()
+    lr = estimators.logistic(n_train, max_iter=lr_iter).fit(assembled)
+    rf = estimators.random_forest(rf_trees, rf_features, max_depth=30, seed=rf_seed).fit(assembled)
+    assembled.unpersist()
+    fit_rows.unpersist()
+    return {"fills": fills, "logistic": features.with_estimator(prep, lr),
+            "random_forest": features.with_estimator(prep, rf), "parts": parts}
 
 
 _fitted_models: dict[tuple[str, str], dict] = {}

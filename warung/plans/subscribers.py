@@ -62,10 +62,20 @@ def cleansing_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     return {"clean": clean_path, "invalid_ids": quarantine_path}
 
 
+_clean_paths: dict[tuple[str, str], str] = {}
+
+
+def clean_table_path(spark: SparkSession, base: str) -> str:
+    """Where the clean table of ``base`` was written; the job runs once per application."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _clean_paths:
+        _clean_paths[key] = cleansing_job(spark, base, run_dir(spark, "subscriber_cleansing"))["clean"]
+    return _clean_paths[key]
+
+
 def clean_table(spark: SparkSession, base: str) -> DataFrame:
-    """Run the cleansing job into a fresh folder and read the clean table back."""
-    paths = cleansing_job(spark, base, run_dir(spark, "subscriber_cleansing"))
-    return spark.read.parquet(paths["clean"])
+    """The clean table, read back from the cleansing job's output."""
+    return spark.read.parquet(clean_table_path(spark, base))
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
