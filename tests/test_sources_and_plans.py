@@ -29,6 +29,11 @@ def test_status_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,Order Finished)]" in plan
 
 
+def test_date_range_reaches_the_scan(spark):
+    plan = _plan(retail.run_subcategory_burn_rate(spark, data_dir("sf0.01")))
+    assert "GreaterThanOrEqual(order_date,2012-01-01)" in plan and "LessThan(order_date,2013-01-01)" in plan
+
+
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(market.run_payment_delay(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<created_at:timestamp_ntz,paid_at:timestamp_ntz>" in plan

@@ -22,7 +22,12 @@ def build_session(master: str | None = None, app_name: str = "warung", **conf: s
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Start wide and let adaptive execution merge small shuffle partitions
+        # towards the advisory size, so one setting fits every input size.
+        "spark.sql.shuffle.partitions": "2000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
