@@ -30,7 +30,11 @@ def test_status_filter_reaches_the_scan(spark):
 
 
 def test_date_range_reaches_the_scan(spark):
-    plan = _plan(retail.run_subcategory_burn_rate(spark, data_dir("sf0.01")))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(retail.run_subcategory_burn_rate(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(order_date,2012-01-01)" in plan and "LessThan(order_date,2013-01-01)" in plan
 
 
