@@ -7,7 +7,8 @@ bracket, and ranks only the values inside it.  The bracket holds about
 ``2 * n / accuracy`` values, so the one task that ranks them stays small while
 the answer stays exact: linear interpolation between the order statistics at
 position ``p * (n - 1)``.  A bracket that misses its rank (possible only for tiny
-or degenerate inputs) widens to the whole range and is ranked the same way.
+or degenerate inputs) steps to a 16x, then 256x wider bracket read from the same
+sketch; only if all miss is the whole range ranked.
 """
 
 from __future__ import annotations
@@ -30,77 +31,75 @@ def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float], accurac
     return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in cols}
 
 
+_WIDENING = (1, 16, 256)
+
+
+def _clamp(x: float) -> float:
+    return min(1.0, max(0.0, x))
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = 100_000) -> dict:
-    """``{col: [q per prob]}`` with linear interpolation, exactly, in three passes.
+    """``{col: [q per prob]}`` with linear interpolation, exactly.
 
-    Pass 1: count and sketch.  Pass 2: values below each bracket.  Pass 3: rank
-    the values inside each bracket (one small window per column and prob).
+    Pass 1 counts values and builds one sketch per column, read at several
+    bracket widths around every target.  Then, per attempt: count the values below
+    each bracket and rank the values inside it (a small window per target).  A
+    bracket that misses its rank moves to the next wider one; the whole range is
+    the last resort only.
     """
-    margin = 2.0 / accuracy
-    probe = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
+    base_margin = 2.0 / accuracy
+    margins = [base_margin * w for w in _WIDENING]
+    probe = sorted({_clamp(p + sign * m) for p in probs for m in margins for sign in (-1, 1)})
     first = df.agg(*[F.count(_not_nan(c)).alias(f"n_{i}") for i, c in enumerate(cols)],
                    *[F.percentile_approx(_not_nan(c), probe, accuracy).alias(f"s_{i}")
                      for i, c in enumerate(cols)]).first()
-    targets = []  # (col index, prob index, n, pos, lo, hi)
+    result = {c: [None] * len(probs) for c in cols}
+    pending = []  # [col index, prob index, n, pos, brackets]
     for i, c in enumerate(cols):
         n = first[f"n_{i}"]
+        if not n:
+            continue
         sketch = dict(zip(probe, first[f"s_{i}"] or []))
         for j, p in enumerate(probs):
-            if not n:
-                continue
-            pos = p * (n - 1)
-            lo = sketch.get(min(1.0, max(0.0, p - margin)))
-            hi = sketch.get(min(1.0, max(0.0, p + margin)))
-            targets.append([i, j, n, pos, lo, hi])
-    result = {c: [None] * len(probs) for c in cols}
-    if not targets:
-        return result
-    for attempt in range(2):
+            brackets = [(sketch.get(_clamp(p - m)), sketch.get(_clamp(p + m))) for m in margins] + [(None, None)]
+            pending.append([i, j, n, p * (n - 1), brackets])
+    while pending:
+        bounds = [t[4][0] for t in pending]
         below = df.agg(*[
-            F.count_if(_not_nan(cols[i]) < F.lit(lo)).alias(f"b_{k}") if lo is not None else F.lit(0).alias(f"b_{k}")
-            for k, (i, j, n, pos, lo, hi) in enumerate(targets)]).first()
+            (F.count_if(_not_nan(cols[t[0]]) < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"b_{k}")
+            for k, (t, (lo, hi)) in enumerate(zip(pending, bounds))]).first()
         elems = []
-        for k, (i, j, n, pos, lo, hi) in enumerate(targets):
-            v = _not_nan(cols[i])
+        for k, (t, (lo, hi)) in enumerate(zip(pending, bounds)):
+            v = _not_nan(cols[t[0]])
             cond = v.isNotNull()
             if lo is not None:
                 cond = cond & (v >= F.lit(lo))
             if hi is not None:
                 cond = cond & (v <= F.lit(hi))
             elems.append(F.when(cond, F.struct(F.lit(k).alias("k"), v.alias("v"))))
-        inside = (df.select(F.explode(F.filter(F.array(*elems), lambda s: s.isNotNull())).alias("e"))
+        inside = (df.select(F.explode(F.filter(F.array(*elems), lambda e: e.isNotNull())).alias("e"))
                   .select("e.k", "e.v").groupBy("k", "v").agg(F.count(F.lit(1)).alias("cnt")))
         w = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = inside.withColumn("upto", F.sum("cnt").over(w))
-        need = []
-        for k, (i, j, n, pos, lo, hi) in enumerate(targets):
-            b = below[f"b_{k}"]
-            need.append((k, math.floor(pos) - b, math.ceil(pos) - b))
+        need = [(k, math.floor(t[3]) - below[f"b_{k}"], math.ceil(t[3]) - below[f"b_{k}"])
+                for k, t in enumerate(pending)]
         cond = F.lit(False)
         for k, r0, r1 in need:
-            cond = cond | ((F.col("k") == k) & (
-                ((F.col("upto") - F.col("cnt") <= r0) & (F.col("upto") > r0))
-                | ((F.col("upto") - F.col("cnt") <= r1) & (F.col("upto") > r1))))
+            start_rank = F.col("upto") - F.col("cnt")
+            cond = cond | ((F.col("k") == k) & (((start_rank <= r0) & (F.col("upto") > r0))
+                                                 | ((start_rank <= r1) & (F.col("upto") > r1))))
         picked = ranked.filter(cond).select("k", "v", "cnt", "upto").collect()
-        retry = False
+        retry = []
         for k, r0, r1 in need:
-            i, j, n, pos, lo, hi = targets[k]
-            v0 = v1 = None
-            for row in picked:
-                if row.k != k:
-                    continue
-                if row.upto - row.cnt <= r0 < row.upto:
-                    v0 = row.v
-                if row.upto - row.cnt <= r1 < row.upto:
-                    v1 = row.v
+            i, j, n, pos, brackets = pending[k]
+            rows = [r for r in picked if r.k == k]
+            v0 = next((r.v for r in rows if r.upto - r.cnt <= r0 < r.upto), None)
+            v1 = next((r.v for r in rows if r.upto - r.cnt <= r1 < r.upto), None)
             if v0 is None or v1 is None:
-                targets[k][4] = targets[k][5] = None
-                retry = True
+                retry.append([i, j, n, pos, brackets[1:]])
                 continue
             result[cols[i]][j] = v0 + (pos - math.floor(pos)) * (v1 - v0)
-        if not retry:
-            break
-        targets = [t for t in targets if t[4] is None and t[5] is None]
+        pending = retry
     return result
 
 
