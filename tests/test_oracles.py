@@ -39,6 +39,7 @@ CASES = [
     (customers.run_churn_by_product, customers.CHURN_BY_PRODUCT_SQL, False),
     (customers.run_count_bands, customers.COUNT_BANDS_SQL, False),
     (customers.run_amount_bands, customers.AMOUNT_BANDS_SQL, False),
+    (customers.run_recency_segments, customers.RECENCY_SEGMENTS_SQL, False),
     (cases.run_daily_ingest, cases.DAILY_SQL, False),
     (cases.run_key_profile, cases.KEY_PROFILE_SQL, False),
     (cases.run_national_summary, cases.NATIONAL_SUMMARY_SQL, False),

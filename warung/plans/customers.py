@@ -216,3 +216,30 @@ def recency_training(activity: DataFrame, model_path: str, seed: int = 0, test_s
 def run_recency_training(spark: SparkSession, base: str) -> DataFrame:
     from warung.session import run_dir
     return recency_training(_activity(spark, base), run_dir(spark, "recency_churn_model"))
+
+
+def recency_segments(activity: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """Customer rows per (first-transaction year, last-transaction year) cell, with the churned share.
+
+    The cohort view behind the recency label: early cohorts whose last activity
+    stops before the cutoff year show up as churned cells.
+    """
+    labelled = churn_labels(activity, cutoff).filter(F.col("Customer_ID").isNotNull())
+    return (labelled.groupBy("Year_First_Transaction", "Year_Last_Transaction")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("is_churn")).alias("churned"))
+            .withColumn("churn_share", F.col("churned") / F.col("customers")))
+
+
+def run_recency_segments(spark: SparkSession, base: str) -> DataFrame:
+    return recency_segments(_activity(spark, base))
+
+
+RECENCY_SEGMENTS_SQL = f"""
+SELECT {_FIRST_YEAR} AS Year_First_Transaction, CAST(year({_LAST_TS}) AS INTEGER) AS Year_Last_Transaction,
+       CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE Last_Transaction <= 1533081600000) AS BIGINT) AS churned,
+       count(*) FILTER (WHERE Last_Transaction <= 1533081600000) / count(*) AS churn_share
+FROM customer_activity WHERE Customer_ID IS NOT NULL
+GROUP BY 1, 2
+"""
