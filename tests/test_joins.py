@@ -1,0 +1,35 @@
+"""The skew-aware join returns exactly the plain join's rows."""
+
+from pyspark.sql import functions as F
+
+from tests.helpers import assert_same_rows
+from warung.operators.joins import hot_keys, skew_aware_join
+
+
+def test_hot_key_rows_match_plain_join(spark):
+    # One order holds 40% of the lines; some lines have no order.
+    lines = spark.range(0, 5000).select(
+        F.when(F.col("id") % 5 < 2, F.lit(7)).otherwise(F.col("id") % 300).alias("order_id"),
+        F.col("id").alias("line"))
+    orders = spark.range(0, 250).select(F.col("id").alias("order_id"), (F.col("id") * 10).alias("total"))
+    orders = orders.unionByName(orders.filter(F.col("order_id") == 7))   # a repeated order row
+    _, hot = hot_keys(lines, ["order_id"], 0.05)
+    assert [r.order_id for r in hot.collect()] == [7]
+    for how in ("inner", "left"):
+        got = skew_aware_join(lines, orders, ["order_id"], how=how, hot_share=0.05, min_rows=0)
+        assert_same_rows(got.collect(), lines.join(orders, ["order_id"], how).collect())
+
+
+def test_rank_codes_through_the_skew_path(spark):
+    from warung.operators import encode
+    # A sentinel value held by half the rows, as pensioner day counts are.
+    df = spark.range(0, 4000).select(
+        F.col("id"), F.when(F.col("id") % 2 == 0, F.lit(365243)).otherwise(-F.col("id")).alias("days"),
+        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.lit(-0.0)).alias("z"))
+    plain = encode.rank_encode_long(df, "id", ["days", "z"])
+    split = encode.rank_encode_long(df, "id", ["days", "z"], broadcast_max_codes=0, skew_min_rows=0)
+    assert_same_rows(split.collect(), plain.collect())
+    codes = {r.id: r.code for r in plain.filter(F.col("column_name") == "days").collect()}
+    assert codes[0] == 2000 and codes[1] == 1999 and codes[3999] == 0
+    zs = {r.code for r in plain.filter(F.col("column_name") == "z").collect()}
+    assert zs == {0, None}

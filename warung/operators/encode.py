@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from warung.operators.joins import skew_aware_join
 from warung.session import ensure_checkpoint_dir
 
 
@@ -47,36 +48,40 @@ def dense_codes(values: DataFrame, partitions: int | None = None) -> DataFrame:
             .select("column_name", "num", "str", (F.col("local") + F.col("offset")).cast("int").alias("code")))
 
 
-def rank_encode_long(df: DataFrame, id_col: str, cols: list[str], broadcast_max_codes: int = 200_000) -> DataFrame:
+def _value_key() -> F.Column:
+    """One text key per non-null value: numbers in canonical form (-0.0 as 0.0), else the text."""
+    num = F.when(F.col("num") == 0, F.lit(0.0)).otherwise(F.col("num"))
+    return F.coalesce(num.cast("string"), F.col("str"))
+
+
+def rank_encode_long(df: DataFrame, id_col: str, cols: list[str], broadcast_max_codes: int = 200_000,
+                     skew_min_rows: int = 10_000_000) -> DataFrame:
     """``id, column_name, code`` for every row and column; NULL values get a NULL code.
 
     Codes of columns with at most ``broadcast_max_codes`` distinct values (counted
     first, so the broadcast size is known) are broadcast, so a value held by a
-    large share of rows never lands in one join task.  Codes of larger columns are
-    joined by shuffle, where adaptive execution splits any skewed partition.
+    large share of rows never lands in one join task.  Larger columns join through
+    the skew-aware join, which splits out values holding a large share of rows
+    (such as a sentinel number) the same way.
     """
-    long = long_values(df, id_col, cols)
-    codes = dense_codes(long)
+    long = long_values(df, id_col, cols).withColumn("vkey", _value_key())
+    codes = dense_codes(long).withColumn("vkey", _value_key()).select("column_name", "vkey", "code")
     sizes = {r.column_name: r.n for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     small = [c for c in cols if sizes.get(c, 0) <= broadcast_max_codes]
     large = [c for c in cols if c not in small]
-
-    def attach(rows: DataFrame, table: DataFrame) -> DataFrame:
-        cond = ((rows.column_name == table.column_name)
-                & rows.num.eqNullSafe(table.num) & rows.str.eqNullSafe(table.str))
-        return rows.join(table, cond, "left").select(rows[id_col], rows.column_name, table.code)
-
+    keys = ["column_name", "vkey"]
     parts = []
     if small:
-        parts.append(attach(long.filter(F.col("column_name").isin(small)),
-                            F.broadcast(codes.filter(F.col("column_name").isin(small)))))
+        parts.append(long.filter(F.col("column_name").isin(small))
+                     .join(F.broadcast(codes.filter(F.col("column_name").isin(small))), keys, "left"))
     if large:
-        parts.append(attach(long.filter(F.col("column_name").isin(large)),
-                            codes.filter(F.col("column_name").isin(large))))
+        parts.append(skew_aware_join(long.filter(F.col("column_name").isin(large)),
+                                     codes.filter(F.col("column_name").isin(large)), keys, "left",
+                                     min_rows=skew_min_rows))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(id_col, "column_name", "code")
 
 
 def value_codes(df: DataFrame, cols: list[str]) -> DataFrame:

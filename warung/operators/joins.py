@@ -1,0 +1,50 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+``skew_aware_join`` counts rows per key on the large side (one partial-aggregated
+shuffle of one row per key and task).  Keys holding at least ``hot_share`` of all
+rows are hot; there can be at most ``1 / hot_share`` of them.  Rows of hot keys
+join by broadcast against only those keys' rows of the other side (whose count is
+checked first), so they never move and never pile into one task; all other rows
+take an ordinary shuffle join.  Small inputs skip the detection and join directly.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(fact: DataFrame, on: list[str], hot_share: float) -> tuple[int, DataFrame | None]:
+    """(row count, DataFrame of keys holding at least ``hot_share`` of the rows, or None)."""
+    total = fact.count()
+    if total == 0:
+        return 0, None
+    threshold = max(1, int(total * hot_share))
+    counts = fact.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    limit = int(1 / hot_share) + 1
+    rows = counts.filter(F.col("_n") >= threshold).select(*on).limit(limit).collect()
+    if not rows:
+        return total, None
+    return total, fact.sparkSession.createDataFrame(rows, fact.select(*on).schema)
+
+
+def skew_aware_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner",
+                    hot_share: float = 0.01, min_rows: int = 10_000_000,
+                    max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """``fact.join(dim, on, how)`` for ``how`` in inner/left, with hot keys split out."""
+    if how not in ("inner", "left"):
+        raise ValueError("skew_aware_join supports inner and left joins")
+    total, hot = hot_keys(fact, on, hot_share) if min_rows <= 0 or _at_least(fact, min_rows) else (0, None)
+    if hot is None:
+        return fact.join(dim, on, how)
+    hot_dim = dim.join(F.broadcast(hot), on, "left_semi")
+    if hot_dim.count() > max_broadcast_rows:
+        return fact.join(dim, on, how)
+    hot_part = fact.join(F.broadcast(hot), on, "left_semi").join(F.broadcast(hot_dim), on, how)
+    cold_part = fact.join(F.broadcast(hot), on, "left_anti").join(dim, on, how)
+    return hot_part.unionByName(cold_part)
+
+
+def _at_least(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` has at least ``rows`` rows, reading no more than needed."""
+    return df.limit(rows).count() >= rows
