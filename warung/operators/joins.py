@@ -48,3 +48,13 @@ def skew_aware_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "
 def _at_least(df: DataFrame, rows: int) -> bool:
     """Whether ``df`` has at least ``rows`` rows, reading no more than needed."""
     return df.limit(rows).count() >= rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when its row count (checked here) is at most ``max_rows``.
+
+    Use for a dimension whose keys may be very unevenly used by the other side,
+    such as a product catalogue with a few best sellers: a broadcast join keeps the
+    hot keys' rows where they are.  Larger tables are returned unmarked.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warung.functions.dates import days_between, week_ending_sunday, year_month
-from warung.operators.joins import skew_aware_join
+from warung.operators.joins import broadcast_if_small, skew_aware_join
 from warung.sources.tables import read_table
 
 
@@ -94,7 +94,7 @@ def top_categories(orders: DataFrame, details: DataFrame, products: DataFrame,
                    .groupBy("product_id")
                    .agg(F.sum(F.col("quantity") * F.col("copies")).alias("q"),
                         F.sum(F.col("price") * F.col("copies")).alias("p")))
-    return (per_product.join(products, "product_id")
+    return (per_product.join(broadcast_if_small(products), "product_id")
             .groupBy("category")
             .agg(F.sum("q").cast("long").alias("total_quantity"), F.sum("p").cast("decimal(28,2)").alias("total_price"))
             .orderBy(F.col("total_quantity").desc_nulls_last(), F.col("category").asc_nulls_last())
@@ -187,7 +187,7 @@ def order_lines_enriched(orders: DataFrame, details: DataFrame, products: DataFr
     so one huge order never lands in a single join task.
     """
     o = orders.select("order_id", "buyer_id", "seller_id", "created_at", "delivery_at")
-    return (skew_aware_join(details, o, ["order_id"]).join(products, "product_id")
+    return (skew_aware_join(details, o, ["order_id"]).join(broadcast_if_small(products), "product_id")
             .select("order_id", "buyer_id", "seller_id", "created_at", "delivery_at", "product_id", "quantity",
                     "price", "category",
                     (F.col("quantity") * F.col("price")).cast("decimal(38,2)").alias("line_value")))
@@ -196,7 +196,7 @@ def order_lines_enriched(orders: DataFrame, details: DataFrame, products: DataFr
 def category_monthly(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
     """Quantity, line value and distinct orders per product category and month."""
     picked = _order_copies(orders, year_month("created_at").alias("tahun_bulan"))
-    lines = skew_aware_join(details, picked, ["order_id"]).join(products, "product_id")
+    lines = skew_aware_join(details, picked, ["order_id"]).join(broadcast_if_small(products), "product_id")
     return (lines.groupBy("tahun_bulan", "category")
             .agg(F.sum(F.col("quantity") * F.col("copies")).cast("long").alias("total_quantity"),
                  F.sum((F.col("quantity") * F.col("price")).cast("decimal(38,2)") * F.col("copies"))
