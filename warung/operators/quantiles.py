@@ -42,10 +42,10 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
     """``{col: [q per prob]}`` with linear interpolation, exactly.
 
     Pass 1 counts values and builds one sketch per column, read at several
-    bracket widths around every target.  Then, per attempt: count the values below
-    each bracket and rank the values inside it (a small window per target).  A
-    bracket that misses its rank moves to the next wider one; the whole range is
-    the last resort only.
+    bracket widths around every target.  Pass 2 counts the values below each
+    bracket and ranks the values inside it (a small window per target) in the
+    same scan.  A bracket that misses its rank moves to the next wider one (one
+    more pass); the whole range is the last resort only.
     """
     base_margin = 2.0 / accuracy
     margins = [base_margin * w for w in _WIDENING]
@@ -64,34 +64,36 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
             brackets = [(sketch.get(_clamp(p - m)), sketch.get(_clamp(p + m))) for m in margins] + [(None, None)]
             pending.append([i, j, n, p * (n - 1), brackets])
     while pending:
-        bounds = [t[4][0] for t in pending]
-        below = df.agg(*[
-            (F.count_if(_not_nan(cols[t[0]]) < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"b_{k}")
-            for k, (t, (lo, hi)) in enumerate(zip(pending, bounds))]).first()
         elems = []
-        for k, (t, (lo, hi)) in enumerate(zip(pending, bounds)):
+        for k, t in enumerate(pending):
+            lo, hi = t[4][0]
             v = _not_nan(cols[t[0]])
-            cond = v.isNotNull()
+            inside = v.isNotNull()
             if lo is not None:
-                cond = cond & (v >= F.lit(lo))
+                inside = inside & (v >= F.lit(lo))
             if hi is not None:
-                cond = cond & (v <= F.lit(hi))
-            elems.append(F.when(cond, F.struct(F.lit(k).alias("k"), v.alias("v"))))
-        inside = (df.select(F.explode(F.filter(F.array(*elems), lambda e: e.isNotNull())).alias("e"))
-                  .select("e.k", "e.v").groupBy("k", "v").agg(F.count(F.lit(1)).alias("cnt")))
-        w = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = inside.withColumn("upto", F.sum("cnt").over(w))
-        need = [(k, math.floor(t[3]) - below[f"b_{k}"], math.ceil(t[3]) - below[f"b_{k}"])
-                for k, t in enumerate(pending)]
+                inside = inside & (v <= F.lit(hi))
+            below = (v < F.lit(lo)) if lo is not None else F.lit(False)
+            # Values inside the bracket keep their value; values below it become a
+            # NULL marker whose count is the rank offset of the bracket.
+            elems.append(F.when(inside, F.struct(F.lit(k).alias("k"), v.alias("v")))
+                         .when(below, F.struct(F.lit(k).alias("k"), F.lit(None).cast("double").alias("v"))))
+        counted = (df.select(F.explode(F.filter(F.array(*elems), lambda e: e.isNotNull())).alias("e"))
+                   .select("e.k", "e.v").groupBy("k", "v").agg(F.count(F.lit(1)).alias("cnt")))
+        # Ordering NULL first puts each target's below-marker row first, so the
+        # running count is already the absolute rank.
+        w = (Window.partitionBy("k").orderBy(F.col("v").asc_nulls_first())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        ranked = counted.withColumn("upto", F.sum("cnt").over(w))
         cond = F.lit(False)
-        for k, r0, r1 in need:
+        for k, t in enumerate(pending):
             start_rank = F.col("upto") - F.col("cnt")
-            cond = cond | ((F.col("k") == k) & (((start_rank <= r0) & (F.col("upto") > r0))
-                                                 | ((start_rank <= r1) & (F.col("upto") > r1))))
-        picked = ranked.filter(cond).select("k", "v", "cnt", "upto").collect()
+            for r in {math.floor(t[3]), math.ceil(t[3])}:
+                cond = cond | ((F.col("k") == k) & (start_rank <= r) & (F.col("upto") > r))
+        picked = ranked.filter(F.col("v").isNotNull() & cond).select("k", "v", "cnt", "upto").collect()
         retry = []
-        for k, r0, r1 in need:
-            i, j, n, pos, brackets = pending[k]
+        for k, (i, j, n, pos, brackets) in enumerate(pending):
+            r0, r1 = math.floor(pos), math.ceil(pos)
             rows = [r for r in picked if r.k == k]
             v0 = next((r.v for r in rows if r.upto - r.cnt <= r0 < r.upto), None)
             v1 = next((r.v for r in rows if r.upto - r.cnt <= r1 < r.upto), None)
