@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from warung.operators.quantiles import quantiles
+from warung.operators.quantiles import exact_quantiles, quantiles
 
 
 def _is_missing(df: DataFrame, c: str) -> F.Column:
@@ -54,10 +54,16 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: list[str], exact: bool = True) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column (non-null values)."""
     spark = df.sparkSession
-    moments = df.agg(*[e for i, c in enumerate(cols) for e in (
+    aggs = [e for i, c in enumerate(cols) for e in (
         F.count(F.col(c)).alias(f"n{i}"), F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"),
-        F.min(c).cast("double").alias(f"lo{i}"), F.max(c).cast("double").alias(f"hi{i}"))]).first()
-    q = quantiles(df, cols, [0.25, 0.5, 0.75], exact=exact)
+        F.min(c).cast("double").alias(f"lo{i}"), F.max(c).cast("double").alias(f"hi{i}"))]
+    if exact:
+        q, moments = exact_quantiles(df, cols, [0.25, 0.5, 0.75], extra=aggs)
+    else:
+        moments = df.agg(*aggs, *[F.percentile_approx(F.nanvl(F.col(c).cast("double"), F.lit(None)),
+                                                      [0.25, 0.5, 0.75], 10_000)
+                                  .alias(f"q{i}") for i, c in enumerate(cols)]).first()
+        q = {c: list(moments[f"q{i}"]) if moments[f"q{i}"] is not None else [None] * 3 for i, c in enumerate(cols)}
     rows = [(c, moments[f"n{i}"], moments[f"m{i}"], moments[f"s{i}"], moments[f"lo{i}"],
              *[None if v is None else float(v) for v in q[c]], moments[f"hi{i}"]) for i, c in enumerate(cols)]
     schema = ("column_name string, count bigint, mean double, std double, min double, q25 double, "

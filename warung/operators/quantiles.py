@@ -38,11 +38,13 @@ def _clamp(x: float) -> float:
     return min(1.0, max(0.0, x))
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = 100_000) -> dict:
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = 100_000,
+                    extra: list[F.Column] | None = None):
     """``{col: [q per prob]}`` with linear interpolation, exactly.
 
     Pass 1 counts values and builds one sketch per column, read at several
-    bracket widths around every target.  Pass 2 counts the values below each
+    bracket widths around every target; ``extra`` aggregates ride along in that
+    pass and the first-pass row is returned with the result.  Pass 2 counts the values below each
     bracket and ranks the values inside it (a small window per target) in the
     same scan.  A bracket that misses its rank moves to the next wider one (one
     more pass); the whole range is the last resort only.
@@ -52,7 +54,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
     probe = sorted({_clamp(p + sign * m) for p in probs for m in margins for sign in (-1, 1)})
     first = df.agg(*[F.count(_not_nan(c)).alias(f"n_{i}") for i, c in enumerate(cols)],
                    *[F.percentile_approx(_not_nan(c), probe, accuracy).alias(f"s_{i}")
-                     for i, c in enumerate(cols)]).first()
+                     for i, c in enumerate(cols)], *(extra or [])).first()
     result = {c: [None] * len(probs) for c in cols}
     pending = []  # [col index, prob index, n, pos, brackets]
     for i, c in enumerate(cols):
@@ -102,7 +104,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
                 continue
             result[cols[i]][j] = v0 + (pos - math.floor(pos)) * (v1 - v0)
         pending = retry
-    return result
+    return (result, first) if extra else result
 
 
 def quantiles(df: DataFrame, cols: list[str], probs: list[float], exact: bool = True,
