@@ -81,6 +81,15 @@ def test_count_and_amount_bands(spark):
                                      [99_999, 100_000, 200_000, 225_000, 250_000, 250_001, 10_000_000, None]], "v double")
     got = col_values(amounts.select(band(F.col("v"), AMOUNT_BANDS, AMOUNT_BAND_OTHER).alias("b")), "b")
     assert [g[0] for g in got] == ["8", "1", "1", "8", "8", "2", "7", "8"]
+    from warung.functions.bands import amount_band
+    closed = col_values(amounts.select(amount_band(F.col("v"), contiguous=True).alias("b")), "b")
+    assert [g[0] if g else None for g in closed] == [None, "1", "1", "1", "1", "2", "7", None]
+
+
+def test_latest_per_key_tiebreak(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("a", 2, "z"), ("b", 1, "w")], "k string, t int, v string")
+    out = {r.k: r.v for r in cleanse.latest_per_key(df, ["k"], "t", tiebreak=["v"]).collect()}
+    assert out == {"a": "z", "b": "w"}
 
 
 def test_median_mode_fences_whiskers(spark):

@@ -45,3 +45,23 @@ AMOUNT_BANDS = [
     ("7. >5.000.000 - 10.000.000", 5_000_000, False, 10_000_000),
 ]
 AMOUNT_BAND_OTHER = "8. >10.000.000"
+
+
+def amount_band(c: Column, contiguous: bool = False) -> Column:
+    """Average-amount band label.
+
+    ``contiguous=False`` keeps the published edges (see ``AMOUNT_BANDS``).
+    ``contiguous=True`` lets the first band run up to its labelled 250.000 and
+    gives NULL below 100.000 or for NULL, so every value lands in the band its
+    label names.
+    """
+    if not contiguous:
+        return band(c, AMOUNT_BANDS, AMOUNT_BAND_OTHER)
+    edges = [(AMOUNT_BANDS[0][0], 100_000, True, 250_000), *AMOUNT_BANDS[1:],
+             (AMOUNT_BAND_OTHER, 10_000_000, False, None)]
+    return band(c, edges, None)
+
+
+def count_band(c: Column) -> Column:
+    """Transaction-count band label; zero, negative and NULL counts fall in the last band."""
+    return band(c, COUNT_BANDS, COUNT_BAND_OTHER)

@@ -18,17 +18,18 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order_col: str, tiebreak: list[str] | None = None) -> DataFrame:
     """The row with the largest ``order_col`` per key.
 
     A ``max_by`` aggregate, not a sorted window: partial aggregation keeps one
     candidate row per key and task before the shuffle, so a key with very many
-    rows costs no more than one with a few.  Among rows tied on ``order_col`` the
-    choice is arbitrary.
+    rows costs no more than one with a few.  Rows tied on ``order_col`` are decided
+    by the largest ``tiebreak`` columns; without them the choice is arbitrary.
     """
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in others])
-    agg = df.groupBy(*keys).agg(F.max_by(packed, F.col(order_col)).alias("_row"))
+    order = F.struct(F.col(order_col), *[F.col(c) for c in (tiebreak or [])]) if tiebreak else F.col(order_col)
+    agg = df.groupBy(*keys).agg(F.max_by(packed, order).alias("_row"))
     return agg.select(*keys, "_row.*").select(*df.columns)
 
 

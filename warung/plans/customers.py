@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warung.functions.bands import AMOUNT_BAND_OTHER, AMOUNT_BANDS, COUNT_BAND_OTHER, COUNT_BANDS, band
+from warung.functions.bands import amount_band, count_band
 from warung.functions.dates import from_epoch_millis
 from warung.sources.tables import read_table
 
@@ -76,12 +76,12 @@ def churn_by_product(activity: DataFrame, cutoff: str = CUTOFF, k: int = 5) -> D
 
 
 def count_bands(activity: DataFrame) -> DataFrame:
-    grp = band(F.col("Count_Transaction"), COUNT_BANDS, COUNT_BAND_OTHER)
+    grp = count_band(F.col("Count_Transaction"))
     return activity.groupBy(grp.alias("Count_Transaction_Group")).agg(F.count("Customer_ID").alias("Customer_ID"))
 
 
 def amount_bands(activity: DataFrame) -> DataFrame:
-    grp = band(F.col("Average_Transaction_Amount"), AMOUNT_BANDS, AMOUNT_BAND_OTHER)
+    grp = amount_band(F.col("Average_Transaction_Amount"))
     return (activity.groupBy(grp.alias("Average_Transaction_Amount_Group"))
             .agg(F.count("Customer_ID").alias("Customer_ID")))
 
