@@ -127,6 +127,7 @@ def model_comparison(preds: DataFrame) -> DataFrame:
     acc = accuracy_by(preds, ["model", "split"])
     wide = acc.groupBy("model").pivot("split", ["train", "test"]).agg(F.first("accuracy"))
     gap = F.col("train") - F.col("test")
+    # One row per model: the ranking window is tiny by construction.
     w = Window.orderBy(F.col("test").desc(), gap.asc(), F.col("model").asc())
     return wide.select("model", F.col("train").alias("train_accuracy"), F.col("test").alias("test_accuracy"),
                        gap.alias("gap"), F.row_number().over(w).cast("int").alias("rank"))

@@ -117,6 +117,7 @@ def model_comparison(train: DataFrame, fitted: dict | None = None) -> DataFrame:
         results = pred if results is None else results.unionByName(pred)
     acc = accuracy_by(results, ["model", "split"])
     wide = acc.groupBy("model").pivot("split", ["train", "valid"]).agg(F.first("accuracy"))
+    # One row per model: the ranking window is tiny by construction.
     w = Window.orderBy(F.col("valid").desc(), F.col("model").asc())
     return wide.select("model", F.col("train").alias("train_accuracy"), F.col("valid").alias("valid_accuracy"),
                        F.row_number().over(w).cast("int").alias("rank"))
