@@ -58,3 +58,24 @@ def test_results_survive_repartitioning(spark):
     a = market.dropshippers(orders, users).collect()
     b = market.dropshippers(orders.repartition(13), users.repartition(5)).collect()
     assert_same_rows(a, b)
+
+
+def test_json_documents_read_like_parsed_bodies(spark):
+    from pyspark.sql import functions as F
+
+    from warung.sources.case_feed import REGION_BODY, with_region_doc
+    from warung.sources.files import scan_json_documents
+
+    feed = read_table(spark, data_dir("sf0.01"), "case_feed")
+    good = with_region_doc(feed).filter(F.col("reason").isNull())
+    want = sorted((r.doc.kasus_total, len(r.doc.list_perkembangan)) for r in good.collect())
+    lines = tempfile.mkdtemp(prefix="docs-") + "/lines"
+    good.select("body").write.text(lines)
+    docs = scan_json_documents(spark, lines, REGION_BODY, multiline=False)
+    assert sorted((r.kasus_total, len(r.list_perkembangan)) for r in docs.collect()) == want
+    one_per_file = tempfile.mkdtemp(prefix="docs-")
+    for i, row in enumerate(good.select("body").collect()):
+        with open(f"{one_per_file}/doc-{i}.json", "w") as out:
+            out.write(row.body.replace(",", ",\n  "))
+    docs = scan_json_documents(spark, one_per_file, REGION_BODY)
+    assert sorted((r.kasus_total, len(r.list_perkembangan)) for r in docs.collect()) == want and want

@@ -40,9 +40,16 @@ def scan_csv_multiline(spark: SparkSession, path: str, schema: T.StructType) ->
             .schema(schema).csv(path))
 
 
-def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """One row per landed JSON document (a file may hold one pretty-printed object)."""
-    return spark.read.option("multiLine", True).option("mode", "PERMISSIVE").schema(schema).json(path)
+def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+    """One row per landed JSON document.
+
+    ``multiline=True`` reads each file as one (possibly pretty-printed) document,
+    so a file is one task; ``multiline=False`` reads JSON lines, which split by
+    byte range.  Unreadable documents keep their text in ``_corrupt_record`` when
+    the schema declares it.
+    """
+    return (spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record").schema(schema).json(path))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
