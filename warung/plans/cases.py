@@ -219,8 +219,8 @@ def run_peak_week(spark: SparkSession, base: str) -> DataFrame:
 _VALID_REGION_DOCS = """
 docs AS (
   SELECT doc_id, region, fetched_at, body FROM case_feed
-  WHERE kind = 'region' AND region IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
-    AND json_type(body, '$.list_perkembangan') = 'ARRAY'
+  WHERE kind = 'region' AND region IS NOT NULL
+    AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.list_perkembangan') = 'ARRAY' ELSE false END)
 ), latest AS (
   SELECT * FROM docs QUALIFY row_number() OVER (PARTITION BY region ORDER BY fetched_at DESC, doc_id DESC) = 1
 )"""
@@ -253,13 +253,13 @@ SELECT doc_id, fetched_at, CAST(body->>'$.update.penambahan.tanggal' AS DATE) AS
        CAST(body->>'$.update.penambahan.jumlah_meninggal' AS BIGINT) AS jumlah_meninggal,
        CAST(body->>'$.update.total.jumlah_positif' AS BIGINT) AS total_positif,
        CAST(body->>'$.update.total.jumlah_meninggal' AS BIGINT) AS total_meninggal
-FROM case_feed WHERE kind = 'national' AND json_valid(body) AND json_type(body) = 'OBJECT'
+FROM case_feed WHERE kind = 'national' AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
 """
 
 KEY_PROFILE_SQL = """
 SELECT kind, key, CAST(count(*) AS BIGINT) AS documents
 FROM (SELECT DISTINCT doc_id, kind, unnest(json_keys(body)) AS key FROM case_feed
-      WHERE json_valid(body) AND json_type(body) = 'OBJECT')
+      WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
 GROUP BY kind, key
 """
 
@@ -380,8 +380,7 @@ QUALIFY row_number() OVER (PARTITION BY region, year(week_end) ORDER BY jumlah D
 FEED_QUALITY_SQL = """
 WITH region_rows AS (
   SELECT doc_id, region, fetched_at, body,
-         coalesce(json_valid(body) AND json_type(body) = 'OBJECT'
-                  AND json_type(body, '$.list_perkembangan') = 'ARRAY', false) AS ok
+         (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.list_perkembangan') = 'ARRAY' ELSE false END) AS ok
   FROM case_feed WHERE kind = 'region' AND region IS NOT NULL
 ), counts AS (
   SELECT region, count(*) AS documents, count(*) FILTER (WHERE NOT ok) AS invalid FROM region_rows GROUP BY region

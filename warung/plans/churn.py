@@ -84,22 +84,22 @@ def fit_models(clean: DataFrame, out: str, rf_trees: int = 100, rf_depth: int =
     n_train = train.count()
     specs = {
         "logistic": estimators.logistic(n_train, max_iter=100),
-        "random_forest": estimators.random_forest(rf_trees, "sqrt", max_depth=rf_depth, seed=SPLIT_SEED),
+        "random_forest": estimators.random_forest(rf_trees, "sqrt", max_depth=rf_depth, seed=SPLIT_SEED,
+                                                  node_memory_mb=estimators.node_memory_mb(spark)),
         "boosted_trees": estimators.boosted_trees(gbt_rounds, 3, 0.1, seed=SPLIT_SEED),
     }
     prep = features.fit_shared_features(train, numeric, strings)
     assembled = prep.transform(frame).select("split", ID, "label", "features").persist()
     fit_rows = assembled.filter(F.col("split") == "train")
-    preds = None
-    models = {}
+    paths = {"predictions": f"{out}/predictions", "logistic_model": f"{out}/logistic_model"}
+    # Fit, score and write one model at a time, so only one fitted forest is held.
     for name, est in specs.items():
         fitted = est.fit(fit_rows)
-        models[name] = features.with_estimator(prep, fitted)
-        p = fitted.transform(assembled).select(F.lit(name).alias("model"), "split", ID, "label", "prediction")
-        preds = p if preds is None else preds.unionByName(p)
-    paths = {"predictions": f"{out}/predictions", "logistic_model": f"{out}/logistic_model"}
-    write_table(preds, paths["predictions"])
-    models["logistic"].write().overwrite().save(paths["logistic_model"])
+        scored = fitted.transform(assembled).select("split", ID, "label", "prediction")
+        write_table(scored, f"{paths['predictions']}/model={name}")
+        if name == "logistic":
+            features.with_estimator(prep, fitted).write().overwrite().save(paths["logistic_model"])
+        del fitted, scored
     assembled.unpersist()
     return paths
 

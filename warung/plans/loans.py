@@ -90,7 +90,8 @@ def fit_credit_models(train: DataFrame, rf_trees: int = 15, rf_features: str = "
     prep = features.fit_shared_features(filled, numeric, strings)
     assembled = prep.transform(filled).select("label", "features").persist()
     lr = estimators.logistic(n_train, max_iter=lr_iter).fit(assembled)
-    rf = estimators.random_forest(rf_trees, rf_features, max_depth=30, seed=rf_seed).fit(assembled)
+    rf = estimators.random_forest(rf_trees, rf_features, max_depth=30, seed=rf_seed,
+                                  node_memory_mb=estimators.node_memory_mb(train.sparkSession)).fit(assembled)
     assembled.unpersist()
     fit_rows.unpersist()
     return {"fills": fills, "logistic": features.with_estimator(prep, lr),
