@@ -4,8 +4,9 @@ The clean table comes from the subscriber cleansing job.  Models use every
 column except the id and period as features, strings coded in sorted order,
 and the label ``Churn`` (Yes 1, No 0).  The train/test assignment is a hash of
 the id, so it does not depend on partitioning.  The split is checkpointed
-before fitting, the three models are fitted once, and their predictions are
-written to the shared work folder; every metric is an aggregate over that table.
+before fitting; the three models are fitted once, one at a time, and their
+predictions are written to the shared work folder (one part per model); every
+metric is an aggregate over that table.
 """
 
 from __future__ import annotations
