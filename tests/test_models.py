@@ -55,3 +55,14 @@ def test_credit_submission_has_every_id_once(spark):
     assert sub.count() == score.count() == sub.select("SK_ID_CURR").distinct().count()
     assert set(r.TARGET for r in sub.select("TARGET").distinct().collect()) <= {0, 1}
     assert sub.join(score, "SK_ID_CURR", "left_anti").count() == 0
+
+
+def test_exact_split_size_and_stability(spark):
+    from warung.operators.split import split_train_test
+    df = spark.range(0, 7777).select(F.col("id").cast("string").alias("k"))
+    a = split_train_test(df.repartition(3), "k", 0.3, seed=42, exact=True)
+    b = split_train_test(df.repartition(9), "k", 0.3, seed=42, exact=True)
+    assert a.filter(F.col("split") == "test").count() == 2334      # ceil(7777 * 0.3)
+    assert a.exceptAll(b).count() == 0 and a.count() == 7777
+    approx = split_train_test(df, "k", 0.3, seed=42)
+    assert approx.select("split").distinct().count() == 2
