@@ -226,3 +226,42 @@ def test_metrics_on_constant_predictions(spark):
     rep = {r["class"]: r for r in class_report(cm, []).collect()}
     assert (rep[1].precision, rep[1].recall, rep[1].f1) == (0.0, 0.0, 0.0)
     assert rep[0].support == 3 and rep[0].accuracy == 0.6
+
+
+def test_repeat_purchase_interval_edges(spark):
+    # Invented orders: a duplicated row, two orders on one day, a buyer with one order,
+    # rows without buyer or time, and a gap that crosses a month end.
+    def order(oid, buyer, created):
+        return (oid, 1, buyer, "10110", Decimal("5.00"), created, None, None)
+
+    rows = [
+        order(1, 7, dt.datetime(2019, 6, 30, 23, 0)),
+        order(1, 7, dt.datetime(2019, 6, 30, 23, 0)),
+        order(2, 7, dt.datetime(2019, 7, 2, 1, 0)),
+        order(3, 7, dt.datetime(2019, 7, 2, 5, 0)),
+        order(4, 8, dt.datetime(2019, 6, 5, 8, 0)),
+        order(5, 9, dt.datetime(2019, 7, 1, 0, 0)),
+        order(6, 9, dt.datetime(2019, 7, 11, 0, 0)),
+        order(7, None, dt.datetime(2019, 6, 1, 0, 0)),
+        order(8, 9, None),
+    ]
+    out = {r.cohort: r for r in market.repeat_purchase_interval(
+        spark.createDataFrame(rows, MARKET_ORDERS)).collect()}
+    assert sorted(out) == [201906, 201907]
+    june, july = out[201906], out[201907]
+    # Buyer 7: gaps of 2 and 0 days; buyer 8 has a single order.
+    assert (june.buyers, june.repeat_buyers, june.intervals) == (2, 1, 2)
+    assert june.repeat_share == pytest.approx(0.5)
+    assert june.avg_interval_days == pytest.approx(1.0)
+    assert june.avg_buyer_interval_days == pytest.approx(1.0)
+    # Buyer 9: one gap of 10 days; the order without a time is left out.
+    assert (july.buyers, july.repeat_buyers, july.intervals) == (1, 1, 1)
+    assert july.avg_interval_days == pytest.approx(10.0)
+
+
+def test_repeat_purchase_interval_single_orders(spark):
+    # Invented orders: every buyer orders once, so there is no interval to average.
+    rows = [(i, 1, 100 + i, "10110", Decimal("1.00"), dt.datetime(2020, 1, i), None, None) for i in range(1, 4)]
+    (r,) = market.repeat_purchase_interval(spark.createDataFrame(rows, MARKET_ORDERS)).collect()
+    assert (r.cohort, r.buyers, r.repeat_buyers, r.intervals) == (202001, 3, 0, 0)
+    assert r.avg_interval_days is None and r.avg_buyer_interval_days is None

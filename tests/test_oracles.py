@@ -61,6 +61,7 @@ CASES = [
     (cases.run_peak_week, cases.PEAK_WEEK_SQL, False),
     (cases.run_feed_quality, cases.FEED_QUALITY_SQL, False),
     (market.run_seller_monthly_ranking, market.SELLER_MONTHLY_RANKING_SQL, False),
+    (market.run_repeat_purchase_interval, market.REPEAT_PURCHASE_INTERVAL_SQL, False),
 ]
 
 # These depend on the latest row per subscriber; the scale tables have no ties on it.

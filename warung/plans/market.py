@@ -230,6 +230,43 @@ def buyer_cohorts(orders: DataFrame) -> DataFrame:
                     (F.col("buyers") / F.col("cohort_size")).alias("retention")))
 
 
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """How soon buyers come back: days between consecutive orders, per first-order month.
+
+    A buyer's gaps between consecutive orders (in calendar days) add up to the days
+    from their first order to their last, so the mean gap needs only the first date,
+    the last date and the order count per buyer.  Those are map-side partial
+    aggregates: no per-buyer sort or window, and a buyer holding a large share of
+    all orders costs one partial row per task.  Orders are counted once per
+    ``order_id`` (the table has exact duplicate rows); rows without a buyer, order
+    id or creation time are left out.
+
+    ``avg_interval_days`` weights every gap equally (all gaps of the cohort);
+    ``avg_buyer_interval_days`` averages each repeat buyer's own mean gap.
+    """
+    placed = (orders.filter(F.col("buyer_id").isNotNull() & F.col("order_id").isNotNull()
+                            & F.col("created_at").isNotNull())
+              .groupBy("buyer_id", "order_id").agg(F.min("created_at").alias("t")))
+    per_buyer = (placed.groupBy("buyer_id")
+                 .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n"))
+                 .select(year_month("first_t").alias("cohort"), "n",
+                         F.datediff(F.to_date("last_t"), F.to_date("first_t")).alias("span")))
+    gaps = F.col("n") - 1
+    repeat = F.col("n") > 1
+    return (per_buyer.groupBy("cohort")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count_if(repeat).alias("repeat_buyers"),
+                 F.sum(gaps).alias("intervals"),
+                 F.sum("span").alias("span_days"),
+                 F.avg(F.when(repeat, F.col("span") / gaps)).alias("avg_buyer_interval_days"))
+            .select(F.col("cohort").cast("int"), "buyers", "repeat_buyers",
+                    (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share"),
+                    F.col("intervals").cast("long"),
+                    F.when(F.col("intervals") > 0, F.col("span_days") / F.col("intervals"))
+                    .alias("avg_interval_days"),
+                    "avg_buyer_interval_days"))
+
+
 def seller_weekly_sales(orders: DataFrame) -> DataFrame:
     """Weekly paid order value per seller, empty weeks filled, with a running total.
 
@@ -482,6 +519,10 @@ def seller_monthly_ranking(orders: DataFrame, k: int = 10) -> DataFrame:
                     .alias("share")))
 
 
+def run_repeat_purchase_interval(spark: SparkSession, base: str) -> DataFrame:
+    return repeat_purchase_interval(*_t(spark, base, "market_orders"))
+
+
 def run_seller_monthly_ranking(spark: SparkSession, base: str) -> DataFrame:
     return seller_monthly_ranking(*_t(spark, base, "market_orders"))
 
@@ -500,3 +541,27 @@ SELECT tahun_bulan, rank, seller_id, orders, value,
        CASE WHEN month_value <> 0 THEN CAST(value AS DOUBLE) / CAST(month_value AS DOUBLE) END AS share
 FROM ranked WHERE rank <= 10
 """
+
+# Brute force: every consecutive gap of every buyer, from a window over each buyer's orders.
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH placed AS (
+  SELECT buyer_id, order_id, min(created_at) AS t FROM market_orders
+  WHERE buyer_id IS NOT NULL AND order_id IS NOT NULL AND created_at IS NOT NULL
+  GROUP BY 1, 2
+), gaps AS (
+  SELECT buyer_id, t,
+         CAST(t AS DATE) - CAST(lag(t) OVER (PARTITION BY buyer_id ORDER BY t, order_id) AS DATE) AS gap
+  FROM placed
+), per_buyer AS (
+  SELECT buyer_id, min(t) AS first_t, count(*) AS n, sum(gap) AS gap_total, avg(gap) AS mean_gap
+  FROM gaps GROUP BY 1
+)
+SELECT CAST(year(first_t) * 100 + month(first_t) AS INTEGER) AS cohort,
+       count(*) AS buyers,
+       count(*) FILTER (WHERE n > 1) AS repeat_buyers,
+       (count(*) FILTER (WHERE n > 1)) / count(*) AS repeat_share,
+       CAST(sum(n - 1) AS BIGINT) AS intervals,
+       CASE WHEN sum(n - 1) > 0 THEN sum(gap_total) / sum(n - 1) END AS avg_interval_days,
+       avg(mean_gap) AS avg_buyer_interval_days
+FROM per_buyer GROUP BY 1
+"""
