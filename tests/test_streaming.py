@@ -76,3 +76,22 @@ def test_case_stream_replaces_regions_on_newer_fetch(spark):
         spark, src, c, t, quarantine, files_per_batch=1, pattern="*.parquet"))
     assert_same_rows(got, cases.daily(feed).collect())
     assert spark.read.parquet(quarantine).count() == cases.quarantine(feed).count()
+
+
+def test_sink_ignores_uncommitted_attempts_and_replays(spark):
+    from pyspark.sql import types as T
+
+    from warung.streaming.sink import COMMITS, latest_by_key, write_batch
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = os.path.join(tempfile.mkdtemp(prefix="sink-"), "table")
+    assert latest_by_key(spark, table, ["k"], schema).count() == 0
+    write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), table, 0)
+    # Batch 1 is written twice, as after a restart that replays it.
+    write_batch(spark.createDataFrame([("a", 10)], schema), table, 1)
+    write_batch(spark.createDataFrame([("a", 10)], schema), table, 1)
+    # An attempt cut short before its commit row: its rows must never be read.
+    spark.createDataFrame([("a", 99), ("c", 5)], schema).write.parquet(f"{table}/batch_id=2/attempt=cut")
+    rows = sorted(tuple(r) for r in latest_by_key(spark, table, ["k"], schema).collect())
+    assert rows == [("a", 10), ("b", 2)]
+    assert spark.read.parquet(f"{table}/{COMMITS}").count() == 3

@@ -99,7 +99,7 @@ def fit_models(clean: DataFrame, out: str, rf_trees: int = 100, rf_depth: int =
         scored = fitted.transform(assembled).select("split", ID, "label", "prediction")
         write_table(scored, f"{paths['predictions']}/model={name}")
         if name == "logistic":
-            features.with_estimator(prep, fitted).write().overwrite().save(paths["logistic_model"])
+            features.with_estimator(prep, fitted).write().save(paths["logistic_model"])
         del fitted, scored
     assembled.unpersist()
     return paths

@@ -208,7 +208,7 @@ def recency_training(activity: DataFrame, model_path: str, seed: int = 0, test_s
     cols = ["Average_Transaction_Amount", "Count_Transaction", "Year_Diff"]
     model = features.encoding_pipeline(cols, [], estimators.logistic(train.count())).fit(train)
     estimators.tune_threshold(model, train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     cm = confusion(model.transform(df), by=["split"])
     return cm.join(micro_scores(cm, ["split"]), "split")
 

@@ -52,16 +52,20 @@ def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType, mu
             .option("columnNameOfCorruptRecord", "_corrupt_record").schema(schema).json(path))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a folder of CSV part files with a header row; spaces in values are kept."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write a folder of CSV part files with a header row; spaces in values are kept.
+
+    An existing folder at ``path`` is an error, never replaced.
+    """
     (df.write.mode(mode).option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
-    """Write a Parquet table (a folder of parts)."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
+                partition_by: list[str] | None = None) -> str:
+    """Write a Parquet table (a folder of parts); an existing folder at ``path`` is an error."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

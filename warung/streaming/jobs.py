@@ -18,7 +18,7 @@ from warung.plans import cases as case_plans
 from warung.plans.retail import FINISHED
 from warung.sources.case_feed import with_region_doc
 from warung.sources.schemas import CASE_FEED, MARKET_ORDERS, RETAIL_ORDERS, SUBSCRIBERS_RAW
-from warung.streaming.sink import latest_batch_rows, latest_by_key, run_to_end, versioned_writer
+from warung.streaming.sink import latest_batch_rows, latest_by_key, run_to_end, versioned_writer, write_batch
 
 YEARLY_SALES = T.StructType([T.StructField("years", T.IntegerType()), T.StructField("sales", T.DecimalType(28, 2)),
                              T.StructField("number_of_order", T.LongType())])
@@ -97,7 +97,7 @@ def case_daily_upsert(spark: SparkSession, source: str, checkpoint: str, table:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         chosen = with_region_doc(batch.withColumn("kind", F.lit("region")))
-        case_plans.daily_from_docs(chosen).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_batch(case_plans.daily_from_docs(chosen), table, batch_id)
 
     bad = docs.filter(F.col("reason").isNotNull()).select("doc_id", "region", "fetched_at", "reason")
     bad_query = (bad.writeStream.outputMode("append").format("parquet").option("path", quarantine)

@@ -1,7 +1,16 @@
-"""Batch-versioned sink and its reader."""
+"""Batch-versioned sink and its reader.
+
+Nothing is ever overwritten or deleted.  Each attempt at a micro-batch writes a
+new ``<table>/batch_id=<id>/attempt=<uuid>`` folder and, only after that write
+succeeded, appends one row ``(batch_id, attempt)`` to ``<table>/_commits``.
+Readers keep, per batch, the rows of one committed attempt: a write cut short
+by a failure has no commit row and is ignored, and a batch replayed after a
+restart (same input, same rows) is not counted twice.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,12 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+COMMITS = "_commits"
+_COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
+def write_batch(out: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt folder, then record the commit."""
+    attempt = uuid.uuid4().hex
+    out.write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/attempt={attempt}")
+    (out.sparkSession.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}"))
+
 
 def versioned_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch to ``<table>/batch_id=<id>`` (overwrite)."""
+    """A ``foreachBatch`` function writing each batch with :func:`write_batch`."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_batch(transform(batch) if transform else batch, table, batch_id)
     return write
 
 
@@ -25,13 +44,23 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text or "does not exist" in text
+
+
 def _read(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of one committed attempt per batch, with their ``batch_id``."""
+    full = T.StructType([*schema.fields, *_COMMIT_SCHEMA.fields])
     try:
-        return spark.read.parquet(table)
-    except Exception as exc:  # no batch has written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema.add("batch_id", T.IntegerType()))
+        data = spark.read.schema(full).parquet(table)
+        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{table}/{COMMITS}")
+    except Exception as exc:  # no batch has committed yet
+        if _missing(exc):
+            return spark.createDataFrame([], T.StructType([*schema.fields, _COMMIT_SCHEMA["batch_id"]]))
         raise
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_by_key(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
