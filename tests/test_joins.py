@@ -33,3 +33,17 @@ def test_rank_codes_through_the_skew_path(spark):
     assert codes[0] == 2000 and codes[1] == 1999 and codes[3999] == 0
     zs = {r.code for r in plain.filter(F.col("column_name") == "z").collect()}
     assert zs == {0, None}
+
+
+def test_rank_codes_broadcast_budget_is_a_total(spark):
+    from warung.operators import encode
+    # "z" has one code and fits the budget; "days" has 2001 and must take the other path.
+    df = spark.range(0, 4000).select(
+        F.col("id"), F.when(F.col("id") % 2 == 0, F.lit(365243)).otherwise(-F.col("id")).alias("days"),
+        F.lit(1.5).alias("z"))
+    plain = encode.rank_encode_long(df, "id", ["days", "z"])
+    mixed = encode.rank_encode_long(df, "id", ["days", "z"], broadcast_max_codes=10, skew_min_rows=0)
+    assert_same_rows(mixed.collect(), plain.collect())
+    assert encode.columns_within_budget({"days": 2001, "z": 1}, ["days", "z"], 10) == ["z"]
+    assert encode.columns_within_budget({"a": 6, "b": 5, "c": 4}, ["a", "b", "c"], 10) == ["c", "b"]
+    assert encode.columns_within_budget({"a": 6}, ["a", "b"], 0) == ["b"]

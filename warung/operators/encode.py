@@ -54,20 +54,31 @@ def _value_key() -> F.Column:
     return F.coalesce(num.cast("string"), F.col("str"))
 
 
+def columns_within_budget(sizes: dict[str, int], cols: list[str], budget: int) -> list[str]:
+    """The smallest columns whose code counts together stay within ``budget``."""
+    picked = []
+    for c in sorted(cols, key=lambda c: sizes.get(c, 0)):
+        if sizes.get(c, 0) <= budget:
+            picked.append(c)
+            budget -= sizes.get(c, 0)
+    return picked
+
+
 def rank_encode_long(df: DataFrame, id_col: str, cols: list[str], broadcast_max_codes: int = 200_000,
                      skew_min_rows: int = 10_000_000) -> DataFrame:
     """``id, column_name, code`` for every row and column; NULL values get a NULL code.
 
-    Codes of columns with at most ``broadcast_max_codes`` distinct values (counted
-    first, so the broadcast size is known) are broadcast, so a value held by a
-    large share of rows never lands in one join task.  Larger columns join through
-    the skew-aware join, which splits out values holding a large share of rows
-    (such as a sentinel number) the same way.
+    Distinct values are counted per column first.  The codes of the smallest
+    columns, up to ``broadcast_max_codes`` codes in total, are broadcast, so a value
+    held by a large share of rows never lands in one join task and the broadcast
+    size is bounded however many columns there are.  The other columns join
+    through the skew-aware join, which splits out values holding a large share of
+    rows (such as a sentinel number) the same way.
     """
     long = long_values(df, id_col, cols).withColumn("vkey", _value_key())
     codes = dense_codes(long).withColumn("vkey", _value_key()).select("column_name", "vkey", "code")
     sizes = {r.column_name: r.n for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = [c for c in cols if sizes.get(c, 0) <= broadcast_max_codes]
+    small = columns_within_budget(sizes, cols, broadcast_max_codes)
     large = [c for c in cols if c not in small]
     keys = ["column_name", "vkey"]
     parts = []
