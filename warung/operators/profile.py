@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from warung.operators.joins import broadcast_if_small
 from warung.operators.quantiles import exact_quantiles, quantiles
+from warung.session import ensure_checkpoint_dir
 
 
 def _is_missing(df: DataFrame, c: str) -> F.Column:
@@ -131,16 +133,19 @@ def class_share(df: DataFrame, label: str) -> DataFrame:
 def histogram_by_class(df: DataFrame, cols: list[str], label: str, bins: int = 20) -> DataFrame:
     """Equal-width bins over each class's own range; the last bin is closed.
 
-    Class ranges come from one aggregate and are joined back (one small row per
-    column and class); counts are one aggregate; empty bins come from a spine.
+    Class ranges come from one aggregate, written once as a checkpoint (one row per
+    column and class) and joined back: broadcast after a row count, else shuffled.
+    Counts are one aggregate; empty bins come from a spine.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     long = (df.unpivot([label], [F.col(c).cast("double").alias(c) for c in cols], "column_name", "v")
             .filter(F.col("v").isNotNull() & ~F.isnan("v")))
     ranges = (long.groupBy("column_name", label).agg(F.min("v").alias("mn"), F.max("v").alias("mx"))
               .withColumn("lo0", F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")))
               .withColumn("hi0", F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")))
-              .withColumn("width", (F.col("hi0") - F.col("lo0")) / bins))
-    binned = (long.join(F.broadcast(ranges), ["column_name", label])
+              .withColumn("width", (F.col("hi0") - F.col("lo0")) / bins)
+              .checkpoint(eager=True))
+    binned = (long.join(broadcast_if_small(ranges), ["column_name", label])
               .withColumn("bin", F.least(F.floor((F.col("v") - F.col("lo0")) / F.col("width")).cast("int") + 1,
                                          F.lit(bins))))
     counts = binned.groupBy("column_name", label, "bin").agg(F.count(F.lit(1)).alias("rows"))
