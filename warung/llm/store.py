@@ -9,12 +9,26 @@ from pyspark.sql import DataFrame
 from warung.session import run_dir
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def settled(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once and return it as read back.
 
     This cuts the lineage: later steps, and retries after a lost executor, read the
-    files instead of computing the rows again.  Every call uses a new folder.
+    files instead of computing the rows again.  Every call uses a new folder.  The
+    shuffle files behind ``df`` go as soon as it is written, so a chain of steps needs
+    the disk of its largest step only.
     """
-    path = f"{run_dir(df.sparkSession, job)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, job)}/{uuid.uuid4().hex}"
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
