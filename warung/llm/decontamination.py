@@ -137,13 +137,9 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - open_.bit_count()
 
 
-def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-
-
 def _search(sent, cosine: float, common: float, answers: float):
     def run(batches):
-        space, owner, vectors, passages, rare = sent.value
+        space, owner, vectors, lengths, passages, rare = sent.value
         for batch in batches:
             for a, b in slices(batch["text"], 400_000):
                 w, term = _split(batch["text"][a:b])
@@ -159,7 +155,9 @@ def _search(sent, cosine: float, common: float, answers: float):
                     for i in (1, 2):
                         same = row[i:] == row[:-i]
                         stretch[:-i][same] += sums[i:][same]
-                    for at, which in np.argwhere(_unit(stretch) @ vectors.T >= cosine):
+                    # Divided by the larger length, so that a stretch with one rare word in common is no candidate.
+                    length = np.maximum(np.linalg.norm(stretch, axis=1)[:, None], lengths)
+                    for at, which in np.argwhere(stretch @ vectors.T >= cosine * length):
                         own, text_row = passages[which], row[at]
                         x = max(begin[at] - STEP // 2, w.first[text_row])
                         near = w.key[x:min(begin[at] + 3 * STEP + STEP // 2, w.first[text_row + 1])].tolist()
@@ -176,16 +174,16 @@ def _search(sent, cosine: float, common: float, answers: float):
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
-                    text: str = "text", cosine: float = 0.35, common: float = 0.6, answers: float = 0.6,
+                    text: str = "text", cosine: float = 0.5, common: float = 0.6, answers: float = 0.6,
                     block_items: int = 20_000) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share`` for each document that holds a passage of a benchmark item.
 
     ``share`` is the largest part of a passage's words that the document repeats in order.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = docs.select(F.col(doc_id).alias("id"), F.lower(F.coalesce(F.col(text), F.lit(""))).alias("text"))
     items = benchmark.where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(item_id).cast("long").alias("item_id"), F.col(text).alias("text"))
+        F.col(item_id).cast("long").alias("item_id"), F.lower(text).alias("text"))
     weight = term_weights(texts, items)
     space = latent_space(items, weight)
     blocks = math.ceil(items.count() / block_items)
@@ -198,9 +196,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
             continue
         passages = [w.key[x:y].tolist() for _, x, y in parts]
         rare = [frozenset(w.key[x:y][np.argsort(-weight[term[x:y]], kind="stable")[:ANSWER_WORDS]].tolist()) for _, x, y in parts]
-        vectors = _unit(np.stack([space[term[x:y]].sum(0) for _, x, y in parts]))
+        vectors = np.stack([space[term[x:y]].sum(0) for _, x, y in parts])
+        lengths = np.linalg.norm(vectors, axis=1)
+        vectors = vectors / np.maximum(lengths, 1e-9)[:, None]
         owner = np.asarray(own["item_id"])[[r for r, _, _ in parts]]
-        sent = spark.sparkContext.broadcast((space, owner, vectors, passages, rare))
+        sent = spark.sparkContext.broadcast((space, owner, vectors, lengths, passages, rare))
         found = texts.mapInArrow(_search(sent, cosine, common, answers), out.schema)
         out = out.unionByName(found)
     return settled(out.groupBy(F.col("id").alias(doc_id), F.col("item_id").alias(item_id)).agg(F.max("share").alias("share")), "decontamination")
