@@ -13,8 +13,8 @@ links reach.  The search goes as follows:
    bucket, not with all others, so thousands of copies make thousands of pairs.
 4. Candidate pairs pass the sketch estimate and then an exact comparison of the full
    sets.
-5. Buckets whose members are still in different groups try another pivot, and at last
-   all remaining pairs across groups that the sketches allow.  No link is given up
+5. Buckets whose members are still in different groups try other pivots as long as
+   these find links, and at last all remaining pairs across groups that the sketches allow.  No link is given up
    for the size of a bucket.
 
 A pair at the limit shares no band with a chance of a few millionths.
@@ -131,7 +131,7 @@ def _apart(a: Column, b: Column) -> Column:
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(BITS // 64)), F.lit(0))
 
 
-def _allowed(similarity: float, slack: float = 0.2) -> int:
+def _allowed(similarity: float, slack: float = 0.15) -> int:
     """Differing bits expected at ``similarity - slack``; links beyond it are out of reach."""
     return math.ceil(BITS / 2 * (1 - math.exp(-4 * len(_SEEDS) * (1 - similarity + slack) / BITS)))
 
@@ -164,11 +164,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
     large = settled(members.join(shared.where("n > 2").select("bucket", F.col("p.id").alias("tried")), "bucket")
                     .where("id <> tried").drop("tried"), "near-duplicates")
-    for every_pair in (False, True):
+    every_pair, turn = False, 0
+    while True:
+        turn += 1
         grouped = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         split = grouped.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "sketch", "component"), F.xxhash64("id")).alias("p")).where("low < high")
+            F.min_by(F.struct("id", "sketch", "component"), F.xxhash64("id", "bucket", F.lit(turn))).alias("p")).where("low < high")
         if split.isEmpty():
             break
         rest = grouped.join(split.select("bucket", "p"), "bucket")
@@ -178,9 +180,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
         else:
             rest = rest.where("component <> p.component")
         more = confirmed(rest.select(F.col("id").alias("a"), F.col("p.id").alias("b"), F.col("sketch").alias("sa"), F.col("p.sketch").alias("sb")))
-        if not more.isEmpty():
+        found = not more.isEmpty()
+        if found:
             links = links.unionByName(more)
             groups = components(links)
+        if every_pair:
+            break
+        every_pair = not found  # pivots find most links; what they leave is compared in full
 
     named = first.select("set_key", F.col("id").alias("first_id"))
     return (signed.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
