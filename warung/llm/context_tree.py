@@ -30,7 +30,7 @@ from warung.llm.store import settled
 from warung.llm.words import Words, slices
 from warung.sources.tables import read_table
 
-DEPTH = 6
+DEPTH = 4
 SPACE_BYTE = 0x20  # closes each word and never occurs within one
 END = 0  # key of the end of a text, which is spelt as an empty word
 
