@@ -32,7 +32,7 @@ from warung.sources.tables import read_table
 PASSAGE = 40
 STEP = 20  # a stretch is three steps long, so it holds every passage that begins in its first step
 TERM_BITS = 17
-DIMENSIONS = 128
+DIMENSIONS = 64
 ANSWER_WORDS = 5
 _SEPARATORS = SPACE.copy()
 _SEPARATORS[[i for i in range(128) if not chr(i).isalnum()]] = True
