@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from warung.operators.quantiles import quantiles
 
@@ -38,8 +39,15 @@ def fill_constant(df: DataFrame, values: dict) -> DataFrame:
 
 
 def fill_with(df: DataFrame, values: dict) -> DataFrame:
-    """Replace NULLs with fitted literal values (medians, modes) column by column."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType))
+    """Replace NULLs with fitted literal values (medians, modes) column by column.
+
+    A fractional value turns a column of whole numbers into doubles, so that it is kept.
+    """
+    def kind(c: str, v) -> T.DataType:
+        own = df.schema[c].dataType
+        return T.DoubleType() if isinstance(own, T.IntegralType) and isinstance(v, float) and v % 1 else own
+
+    return df.withColumns({c: F.coalesce(F.col(c).cast(kind(c, v)), F.lit(v).cast(kind(c, v)))
                            for c, v in values.items() if v is not None})
 
 

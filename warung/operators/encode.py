@@ -13,16 +13,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from warung.operators.joins import skew_aware_join
 from warung.session import ensure_checkpoint_dir
 
 
 def long_values(df: DataFrame, id_col: str, cols: list[str]) -> DataFrame:
-    """``id, column_name, num, str``: numbers in ``num`` (ordered numerically), text in ``str``."""
+    """``id, column_name, num, str``: numbers in ``num`` (ordered numerically), text in ``str``.
+
+    Whole numbers too large for a double to tell apart also get their digits, offset to
+    be positive and padded to sort as text, in ``str``.
+    """
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
+    whole = {f.name for f in df.schema.fields if isinstance(f.dataType, T.LongType)}
+
+    def text(c: str) -> F.Column:
+        if c not in numeric:
+            return F.col(c).cast("string")
+        if c not in whole:
+            return F.lit(None).cast("string")
+        digits = F.lpad((F.col(c).cast("decimal(20,0)") + F.lit(str(1 << 63)).cast("decimal(20,0)")).cast("string"), 20, "0")
+        return F.when(~F.col(c).between(-(1 << 53), 1 << 53), digits)
+
     elems = [F.struct(F.lit(c).alias("column_name"),
                       (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("num"),
-                      (F.lit(None).cast("string") if c in numeric else F.col(c).cast("string")).alias("str"))
+                      text(c).alias("str"))
              for c in cols]
     return df.select(id_col, F.explode(F.array(*elems)).alias("e")).select(id_col, "e.*")
 
@@ -51,48 +64,18 @@ def dense_codes(values: DataFrame, partitions: int | None = None) -> DataFrame:
 def _value_key() -> F.Column:
     """One text key per non-null value: numbers in canonical form (-0.0 as 0.0), else the text."""
     num = F.when(F.col("num") == 0, F.lit(0.0)).otherwise(F.col("num"))
-    return F.coalesce(num.cast("string"), F.col("str"))
-
-
-def columns_within_budget(sizes: dict[str, int], cols: list[str], budget: int) -> list[str]:
-    """The smallest columns whose code counts together stay within ``budget``."""
-    picked = []
-    for c in sorted(cols, key=lambda c: sizes.get(c, 0)):
-        if sizes.get(c, 0) <= budget:
-            picked.append(c)
-            budget -= sizes.get(c, 0)
-    return picked
+    return F.when(num.isNotNull() | F.col("str").isNotNull(), F.concat_ws("|", num.cast("string"), "str"))
 
 
-def rank_encode_long(df: DataFrame, id_col: str, cols: list[str], broadcast_max_codes: int = 200_000,
-                     skew_min_rows: int = 10_000_000) -> DataFrame:
+def rank_encode_long(df: DataFrame, id_col: str, cols: list[str]) -> DataFrame:
     """``id, column_name, code`` for every row and column; NULL values get a NULL code.
 
-    Distinct values are counted per column first.  The codes of the smallest
-    columns, up to ``broadcast_max_codes`` codes in total, are broadcast, so a value
-    held by a large share of rows never lands in one join task and the broadcast
-    size is bounded however many columns there are.  The other columns join
-    through the skew-aware join, which splits out values holding a large share of
-    rows (such as a sentinel number) the same way.
+    A value held by a large share of the rows makes one large join partition, which
+    adaptive execution splits.
     """
     long = long_values(df, id_col, cols).withColumn("vkey", _value_key())
     codes = dense_codes(long).withColumn("vkey", _value_key()).select("column_name", "vkey", "code")
-    sizes = {r.column_name: r.n for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = columns_within_budget(sizes, cols, broadcast_max_codes)
-    large = [c for c in cols if c not in small]
-    keys = ["column_name", "vkey"]
-    parts = []
-    if small:
-        parts.append(long.filter(F.col("column_name").isin(small))
-                     .join(F.broadcast(codes.filter(F.col("column_name").isin(small))), keys, "left"))
-    if large:
-        parts.append(skew_aware_join(long.filter(F.col("column_name").isin(large)),
-                                     codes.filter(F.col("column_name").isin(large)), keys, "left",
-                                     min_rows=skew_min_rows))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(id_col, "column_name", "code")
+    return long.join(codes, ["column_name", "vkey"], "left").select(id_col, "column_name", "code")
 
 
 def value_codes(df: DataFrame, cols: list[str]) -> DataFrame:

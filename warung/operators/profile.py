@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from warung.operators.joins import broadcast_if_small
 from warung.operators.quantiles import exact_quantiles, quantiles
 from warung.session import ensure_checkpoint_dir
 
@@ -145,7 +144,7 @@ def histogram_by_class(df: DataFrame, cols: list[str], label: str, bins: int = 2
               .withColumn("hi0", F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")))
               .withColumn("width", (F.col("hi0") - F.col("lo0")) / bins)
               .checkpoint(eager=True))
-    binned = (long.join(broadcast_if_small(ranges), ["column_name", label])
+    binned = (long.join(ranges, ["column_name", label])
               .withColumn("bin", F.least(F.floor((F.col("v") - F.col("lo0")) / F.col("width")).cast("int") + 1,
                                          F.lit(bins))))
     counts = binned.groupBy("column_name", label, "bin").agg(F.count(F.lit(1)).alias("rows"))

@@ -18,15 +18,15 @@ from warung.functions.text import strip_prefix
 from warung.operators import reshape
 from warung.operators import timeseries as ts
 from warung.session import run_dir
-from warung.sources.case_feed import NATIONAL_BODY, REGION_BODY, parse_body, with_region_doc
+from warung.sources.case_feed import national_fields, region_doc, unusable, with_region_doc
 from warung.sources.files import write_table
 from warung.sources.tables import read_table
 
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
-    """Region documents that cannot be used, with ``doc_id`` and the reason."""
-    return with_region_doc(feed).filter(F.col("reason").isNotNull()).select(
+    """Documents of either kind that cannot be used, with ``doc_id`` and the reason."""
+    return feed.withColumn("reason", unusable()).filter(F.col("reason").isNotNull()).select(
         "doc_id", "kind", "region", "fetched_at", "reason")
 
 
@@ -36,12 +36,12 @@ def latest_region_docs(feed: DataFrame) -> DataFrame:
     The winner per region is chosen from small columns only (id, region, fetch
     time); bodies are parsed in full just for the winners, joined back by id.
     """
-    valid = (with_region_doc(feed).filter(F.col("reason").isNull() & F.col("region").isNotNull())
+    valid = (feed.filter((F.col("kind") == "region") & unusable().isNull())
              .select("doc_id", "region", "fetched_at"))
     winners = valid.groupBy("region").agg(
         F.max_by("doc_id", F.struct("fetched_at", "doc_id")).alias("doc_id"))
     chosen = feed.filter(F.col("kind") == "region").join(winners, ["region", "doc_id"], "left_semi")
-    return chosen.select("region", "doc_id", "fetched_at", parse_body("body", REGION_BODY).alias("doc"))
+    return chosen.select("region", "doc_id", "fetched_at", region_doc().alias("doc"))
 
 
 def daily_from_docs(docs: DataFrame) -> DataFrame:
@@ -67,14 +67,8 @@ def region_summary(feed: DataFrame) -> DataFrame:
 
 def national_summary(feed: DataFrame) -> DataFrame:
     """Latest national increment and totals, one row per readable national document."""
-    nat = feed.filter(F.col("kind") == "national").withColumn("j", parse_body("body", NATIONAL_BODY))
-    return (nat.filter(F.col("j._corrupt_record").isNull() & F.json_object_keys("body").isNotNull())
-            .select("doc_id", "fetched_at",
-                    F.try_to_date(F.col("j.update.penambahan.tanggal"), "yyyy-MM-dd").alias("tanggal"),
-                    F.col("j.update.penambahan.jumlah_sembuh").alias("jumlah_sembuh"),
-                    F.col("j.update.penambahan.jumlah_meninggal").alias("jumlah_meninggal"),
-                    F.col("j.update.total.jumlah_positif").alias("total_positif"),
-                    F.col("j.update.total.jumlah_meninggal").alias("total_meninggal")))
+    return (feed.filter((F.col("kind") == "national") & unusable().isNull())
+            .select("doc_id", "fetched_at", *(c.alias(k) for k, c in national_fields().items())))
 
 
 def key_profile(feed: DataFrame) -> DataFrame:
@@ -86,7 +80,7 @@ def key_profile(feed: DataFrame) -> DataFrame:
 
 def feed_quality(feed: DataFrame) -> DataFrame:
     """Per region: documents, unreadable ones, and gaps and repeats in the chosen series."""
-    docs = with_region_doc(feed).filter(F.col("region").isNotNull())
+    docs = feed.filter((F.col("kind") == "region") & F.col("region").isNotNull()).withColumn("reason", unusable())
     counts = docs.groupBy("region").agg(F.count(F.lit(1)).alias("documents"),
                                         F.count_if(F.col("reason").isNotNull()).alias("invalid"))
     chosen = latest_region_docs(feed)
@@ -97,11 +91,14 @@ def feed_quality(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"), F.min("d").alias("first_day"), F.max("d").alias("last_day"),
         F.count_if(F.col("n") > 1).alias("repeated_days"))
     nulls = recs.groupBy("region").agg(F.count_if(F.col("r.KASUS").isNull()).alias("null_cases"))
-    stats = chosen.select("region").join(series, "region", "left").join(nulls, "region", "left")
+    # A chosen document without any day has zero days, not unknown ones.
+    none = {c: 0 for c in ("days", "repeated_days", "null_cases")}
+    stats = chosen.select("region").join(series, "region", "left").join(nulls, "region", "left").na.fill(none)
     return (counts.join(stats, "region", "left")
             .select("region", "documents", "invalid", (F.col("documents") - F.col("invalid")).alias("valid"),
                     "days", "first_day", "last_day",
-                    (F.datediff("last_day", "first_day") + 1 - F.col("days")).cast("long").alias("missing_days"),
+                    F.when(F.col("days") == 0, 0).otherwise(F.datediff("last_day", "first_day") + 1 - F.col("days"))
+                    .cast("long").alias("missing_days"),
                     "repeated_days", "null_cases"))
 
 

@@ -22,6 +22,7 @@ from warung.operators import encode, profile
 from warung.plans import subscribers
 from warung.session import ensure_checkpoint_dir, run_dir
 from warung.sources.files import write_table
+from warung.sources.tables import read_table, table_version
 
 ID, LABEL = "customerID", "Churn"
 SPLIT_SEED, TEST_SIZE = 42, 0.3
@@ -83,13 +84,14 @@ def fit_models(clean: DataFrame, out: str, rf_trees: int = 100, rf_depth: int =
     numeric, strings = features.split_columns(frame, [ID, LABEL, "label", "split"])
     train = frame.filter(F.col("split") == "train")
     n_train = train.count()
+    prep = features.fit_shared_features(train, numeric, strings)
+    bins = features.bins_needed(prep)
     specs = {
         "logistic": estimators.logistic(n_train, max_iter=100),
-        "random_forest": estimators.random_forest(rf_trees, "sqrt", max_depth=rf_depth, seed=SPLIT_SEED,
+        "random_forest": estimators.random_forest(rf_trees, "sqrt", max_depth=rf_depth, seed=SPLIT_SEED, max_bins=bins,
                                                   node_memory_mb=estimators.node_memory_mb(spark)),
-        "boosted_trees": estimators.boosted_trees(gbt_rounds, 3, 0.1, seed=SPLIT_SEED),
+        "boosted_trees": estimators.boosted_trees(gbt_rounds, 3, 0.1, seed=SPLIT_SEED, max_bins=bins),
     }
-    prep = features.fit_shared_features(train, numeric, strings)
     assembled = prep.transform(frame).select("split", ID, "label", "features").persist()
     fit_rows = assembled.filter(F.col("split") == "train")
     paths = {"predictions": f"{out}/predictions", "logistic_model": f"{out}/logistic_model"}
@@ -106,7 +108,7 @@ def fit_models(clean: DataFrame, out: str, rf_trees: int = 100, rf_depth: int =
 
 
 def fitted_run(spark: SparkSession, base: str) -> dict:
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.sparkContext.applicationId, table_version(read_table(spark, base, "subscribers_raw")))
     if key not in _fitted_runs:
         out = run_dir(spark, "subscriber_churn_training")
         paths = fit_models(clean_subscribers(spark, base), out)

@@ -19,7 +19,7 @@ from warung.operators import cleanse, encode, profile
 from warung.session import run_dir
 from warung.sources.files import scan_csv, write_csv
 from warung.sources.schemas import LOAN_SCORE, LOAN_TRAIN
-from warung.sources.tables import read_table
+from warung.sources.tables import read_table, table_version
 
 ID, LABEL = "SK_ID_CURR", "TARGET"
 CATEGORY_COLUMNS = ["CODE_GENDER", "NAME_INCOME_TYPE", "NAME_FAMILY_STATUS", "NAME_HOUSING_TYPE"]
@@ -35,7 +35,7 @@ def null_profile(train: DataFrame, score: DataFrame) -> DataFrame:
         rows = df.count()
         return profile.null_counts(df).select(
             F.lit(name).alias("table_name"), "column_name", "null_count",
-            (F.col("null_count") / F.lit(rows)).alias("null_share"), (F.col("null_count") > 0).alias("has_nulls"),
+            F.try_divide("null_count", F.lit(rows)).alias("null_share"), (F.col("null_count") > 0).alias("has_nulls"),
             "position")
     return (one(train, "loan_train").unionByName(one(score, "loan_score"))
             .orderBy("table_name", F.col("null_count").desc(), "position").drop("position"))
@@ -90,7 +90,7 @@ def fit_credit_models(train: DataFrame, rf_trees: int = 15, rf_features: str = "
     prep = features.fit_shared_features(filled, numeric, strings)
     assembled = prep.transform(filled).select("label", "features").persist()
     lr = estimators.logistic(n_train, max_iter=lr_iter).fit(assembled)
-    rf = estimators.random_forest(rf_trees, rf_features, max_depth=30, seed=rf_seed,
+    rf = estimators.random_forest(rf_trees, rf_features, max_depth=30, seed=rf_seed, max_bins=features.bins_needed(prep),
                                   node_memory_mb=estimators.node_memory_mb(train.sparkSession)).fit(assembled)
     assembled.unpersist()
     fit_rows.unpersist()
@@ -103,9 +103,10 @@ _fitted_models: dict[tuple[str, str], dict] = {}
 
 def fitted_models(spark: SparkSession, train_path: str) -> dict:
     """Credit models fitted once per application and training table."""
-    key = (spark.sparkContext.applicationId, train_path)
+    train = spark.read.schema(LOAN_TRAIN).parquet(train_path)
+    key = (spark.sparkContext.applicationId, table_version(train))
     if key not in _fitted_models:
-        _fitted_models[key] = fit_credit_models(spark.read.schema(LOAN_TRAIN).parquet(train_path))
+        _fitted_models[key] = fit_credit_models(train)
     return _fitted_models[key]
 
 

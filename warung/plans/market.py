@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warung.functions.dates import days_between, week_ending_sunday, year_month
-from warung.operators.joins import broadcast_if_small, skew_aware_join
 from warung.sources.tables import read_table
 
 
@@ -90,11 +89,11 @@ def top_categories(orders: DataFrame, details: DataFrame, products: DataFrame,
     product before the catalogue join, so the fan-out never materialises.
     """
     picked = _order_copies(orders.filter(_in_period("created_at", start, None) & F.col("delivery_at").isNotNull()))
-    per_product = (skew_aware_join(details, picked, ["order_id"])
+    per_product = (details.join(picked, ["order_id"])
                    .groupBy("product_id")
                    .agg(F.sum(F.col("quantity") * F.col("copies")).alias("q"),
                         F.sum(F.col("price") * F.col("copies")).alias("p")))
-    return (per_product.join(broadcast_if_small(products), "product_id")
+    return (per_product.join(products, "product_id")
             .groupBy("category")
             .agg(F.sum("q").cast("long").alias("total_quantity"), F.sum("p").cast("decimal(28,2)").alias("total_price"))
             .orderBy(F.col("total_quantity").desc_nulls_last(), F.col("category").asc_nulls_last())
@@ -183,11 +182,11 @@ def payment_delay(orders: DataFrame) -> DataFrame:
 def order_lines_enriched(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
     """Every (order row, line row, product row) match, with the line value.
 
-    Orders with a very large share of all lines join through the skew-aware path,
-    so one huge order never lands in a single join task.
+    Adaptive execution broadcasts the catalogue when it is small and splits the join
+    partition of an order with very many lines.
     """
     o = orders.select("order_id", "buyer_id", "seller_id", "created_at", "delivery_at")
-    return (skew_aware_join(details, o, ["order_id"]).join(broadcast_if_small(products), "product_id")
+    return (details.join(o, ["order_id"]).join(products, "product_id")
             .select("order_id", "buyer_id", "seller_id", "created_at", "delivery_at", "product_id", "quantity",
                     "price", "category",
                     (F.col("quantity") * F.col("price")).cast("decimal(38,2)").alias("line_value")))
@@ -196,7 +195,7 @@ def order_lines_enriched(orders: DataFrame, details: DataFrame, products: DataFr
 def category_monthly(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
     """Quantity, line value and distinct orders per product category and month."""
     picked = _order_copies(orders, year_month("created_at").alias("tahun_bulan"))
-    lines = skew_aware_join(details, picked, ["order_id"]).join(broadcast_if_small(products), "product_id")
+    lines = details.join(picked, ["order_id"]).join(products, "product_id")
     return (lines.groupBy("tahun_bulan", "category")
             .agg(F.sum(F.col("quantity") * F.col("copies")).cast("long").alias("total_quantity"),
                  F.sum((F.col("quantity") * F.col("price")).cast("decimal(38,2)") * F.col("copies"))

@@ -16,7 +16,7 @@ from warung.operators import cleanse, profile
 from warung.session import ensure_checkpoint_dir, run_dir
 from warung.sources.files import write_table
 from warung.sources.schemas import SUBSCRIBER_CATEGORIES, SUBSCRIBER_NUMERIC
-from warung.sources.tables import read_table
+from warung.sources.tables import read_table, table_version
 
 ID_PATTERN = r"45[0-9]{9}"
 TENURE_FILL = 11
@@ -67,7 +67,7 @@ _clean_paths: dict[tuple[str, str], str] = {}
 
 def clean_table_path(spark: SparkSession, base: str) -> str:
     """Where the clean table of ``base`` was written; the job runs once per application."""
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.sparkContext.applicationId, table_version(read_table(spark, base, "subscribers_raw")))
     if key not in _clean_paths:
         _clean_paths[key] = cleansing_job(spark, base, run_dir(spark, "subscriber_cleansing"))["clean"]
     return _clean_paths[key]

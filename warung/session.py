@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "warung", **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "warung",
+                  shuffle_partitions: int = 2000, **conf: str) -> SparkSession:
     """Return a session with adaptive execution and skew-join handling on.
 
-    Cluster settings (executor counts, memory, ``spark.checkpoint.dir``) come from
+    ``shuffle_partitions`` suits batch jobs over very large tables; choose it so that a
+    partition is a few hundred MB, and a small number for a session that runs streams
+    with few keys.  Cluster settings (executor counts, memory, ``spark.checkpoint.dir``) come from
     the launcher; only options that matter for these jobs are set here.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -24,10 +27,13 @@ def build_session(master: str | None = None, app_name: str = "warung", **conf: s
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         # Start wide and let adaptive execution merge small shuffle partitions
         # towards the advisory size, so one setting fits every input size.
-        "spark.sql.shuffle.partitions": "2000",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.maxPartitionBytes": "256m",
+        # Streams keep their state on disk, not on the executors' heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }

@@ -1,9 +1,9 @@
 """Declared schemas and parsing of the landed case-feed documents.
 
-Bodies are JSON text.  They are parsed once with ``from_json`` against a
-declared schema; a body that is not valid JSON lands in ``_corrupt_record``.
-Only the fields the reports use are declared, so the running-total fields of
-each daily record are never materialised.
+Bodies are JSON text.  Each is parsed as a whole first; then the fields that the
+reports use are read one by one.  A field of an unexpected type reads as null and
+leaves the rest of its document alone.  Only a body that is not a JSON object, a region
+document without its list of days, or one without a region cannot be used.
 """
 
 from __future__ import annotations
@@ -30,39 +30,45 @@ REGION_BODY = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
-_INCREMENT = T.StructType([
-    T.StructField("tanggal", T.StringType()),
-    T.StructField("jumlah_positif", T.LongType()),
-    T.StructField("jumlah_meninggal", T.LongType()),
-    T.StructField("jumlah_sembuh", T.LongType()),
-    T.StructField("jumlah_dirawat", T.LongType()),
-    T.StructField("created", T.StringType()),
-])
-_TOTALS = T.StructType([
-    T.StructField("jumlah_positif", T.LongType()),
-    T.StructField("jumlah_meninggal", T.LongType()),
-    T.StructField("jumlah_sembuh", T.LongType()),
-    T.StructField("jumlah_dirawat", T.LongType()),
-])
-NATIONAL_BODY = T.StructType([
-    T.StructField("update", T.StructType([
-        T.StructField("penambahan", _INCREMENT),
-        T.StructField("total", _TOTALS),
-    ])),
-    T.StructField(CORRUPT, T.StringType()),
-])
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+def _field(value: F.Column, path: str, kind: str) -> F.Column:
+    """One field of a parsed body; null where it is missing or of another type."""
+    return F.try_variant_get(value, path, kind)
+
+
+def national_fields() -> dict[str, F.Column]:
+    """The fields of a national document in ``body`` that reports use."""
+    body = F.try_parse_json("body")
+    field = lambda path, kind: _field(body, f"$.update.{path}", kind)
+    return {
+        "tanggal": F.try_to_date(field("penambahan.tanggal", "string"), "yyyy-MM-dd"),
+        "jumlah_sembuh": field("penambahan.jumlah_sembuh", "bigint"),
+        "jumlah_meninggal": field("penambahan.jumlah_meninggal", "bigint"),
+        "total_positif": field("total.jumlah_positif", "bigint"),
+        "total_meninggal": field("total.jumlah_meninggal", "bigint"),
+    }
+
+
+def region_doc() -> F.Column:
+    """The region document in ``body`` as a struct of the fields that reports use."""
+    body = F.try_parse_json("body")
+    days = F.transform(_field(body, "$.list_perkembangan", "array<variant>"), lambda day: F.struct(
+        *(_field(day, f"$.{f.name}", "bigint").alias(f.name) for f in DAILY_RECORD.fields)))
+    return F.struct(*(_field(body, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in REGION_BODY.fields
+                      if f.name not in ("list_perkembangan", CORRUPT)), days.alias("list_perkembangan"))
 
 
-def parse_body(col: str, schema: T.StructType) -> F.Column:
-    return F.from_json(F.col(col), schema, _OPTIONS)
+def unusable() -> F.Column:
+    """Why a document of either kind cannot be used; null for good ones."""
+    body = F.try_parse_json("body")
+    is_object = body.isNotNull() & F.json_object_keys("body").isNotNull()
+    days = _field(body, "$.list_perkembangan", "array<variant>")
+    region = F.col("kind") == "region"
+    return (F.when(~is_object, F.lit("body is not a JSON object"))
+            .when(region & days.isNull(), F.lit("no list_perkembangan array"))
+            .when(region & F.col("region").isNull(), F.lit("no region")))
 
 
 def with_region_doc(feed: DataFrame) -> DataFrame:
     """Region rows with the parsed document in ``doc`` and a ``reason`` when unusable."""
-    parsed = feed.filter(F.col("kind") == "region").withColumn("doc", parse_body("body", REGION_BODY))
-    reason = (F.when(F.col(f"doc.{CORRUPT}").isNotNull() | F.json_object_keys("body").isNull(),
-                     F.lit("body is not a JSON object"))
-              .when(F.col("doc.list_perkembangan").isNull(), F.lit("no list_perkembangan array")))
-    return parsed.withColumn("reason", reason)
+    return feed.filter(F.col("kind") == "region").withColumn("doc", region_doc()).withColumn("reason", unusable())

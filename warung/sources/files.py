@@ -12,7 +12,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     Splittable: large files are read in parallel by byte ranges.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
+    reader = spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
     if null_tokens:
         reader = reader.option("nullValue", null_tokens[0])
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)

@@ -7,6 +7,8 @@ making types independent of whatever writer produced the files.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,5 +28,11 @@ def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(base, name))
 
 
+def table_version(table: DataFrame) -> str:
+    """A key of the files that make up a table now; it changes when files are added or removed."""
+    files = sorted(table.inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+
+
 def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]

@@ -97,11 +97,14 @@ def case_daily_upsert(spark: SparkSession, source: str, checkpoint: str, table:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         chosen = with_region_doc(batch.withColumn("kind", F.lit("region")))
-        write_batch(case_plans.daily_from_docs(chosen), table, batch_id)
+        days = case_plans.daily_from_docs(chosen)
+        # A row without a date records that this batch replaced the region, even by no days.
+        replaced = chosen.select("region", *(F.lit(None).cast(days.schema[c].dataType).alias(c) for c in days.columns[1:]))
+        write_batch(days.unionByName(replaced), table, batch_id)
 
     bad = docs.filter(F.col("reason").isNotNull()).select("doc_id", "region", "fetched_at", "reason")
     bad_query = (bad.writeStream.outputMode("append").format("parquet").option("path", quarantine)
                  .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start())
     run_to_end(_start(latest, write, f"{checkpoint}/daily"))
     run_to_end(bad_query)
-    return latest_batch_rows(spark, table, "region", DAILY_CASES)
+    return latest_batch_rows(spark, table, "region", DAILY_CASES).filter(F.col("tanggal").isNotNull())
