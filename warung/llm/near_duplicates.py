@@ -14,8 +14,9 @@ links reach.  The search goes as follows:
 4. Candidate pairs pass the sketch estimate and then an exact comparison of the full
    sets.
 5. Buckets whose members are still in different groups try other pivots as long as
-   these find links, and at last all remaining pairs across groups that the sketches allow.  No link is given up
-   for the size of a bucket.
+   each turn adds a tenth to the links known, so turns stay few.  At last all remaining
+   pairs across groups that the sketches allow are compared.  No link is given up for
+   the size of a bucket.
 
 A pair at the limit shares no band with a chance of a few millionths.
 
@@ -164,7 +165,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
     large = settled(members.join(shared.where("n > 2").select("bucket", F.col("p.id").alias("tried")), "bucket")
                     .where("id <> tried").drop("tried"), "near-duplicates")
-    every_pair, turn = False, 0
+    every_pair, turn, known = False, 0, links.count()
     while True:
         turn += 1
         grouped = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -180,13 +181,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
         else:
             rest = rest.where("component <> p.component")
         more = confirmed(rest.select(F.col("id").alias("a"), F.col("p.id").alias("b"), F.col("sketch").alias("sa"), F.col("p.sketch").alias("sb")))
-        found = not more.isEmpty()
+        found = more.count()
         if found:
             links = links.unionByName(more)
             groups = components(links)
         if every_pair:
             break
-        every_pair = not found  # pivots find most links; what they leave is compared in full
+        every_pair = 10 * found <= known  # pivots find most links; what they leave is compared in full
+        known += found
 
     named = first.select("set_key", F.col("id").alias("first_id"))
     return (signed.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
