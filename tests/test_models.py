@@ -1,3 +1,4 @@
+import pytest
 """Splits, fitted models and persistence."""
 
 import tempfile
@@ -66,3 +67,12 @@ def test_exact_split_size_and_stability(spark):
     assert a.exceptAll(b).count() == 0 and a.count() == 7777
     approx = split_train_test(df, "k", 0.3, seed=42)
     assert approx.select("split").distinct().count() == 2
+
+
+def test_report_averages(spark):
+    from warung.models.metrics import report_averages
+    report = spark.createDataFrame([("a", 0, 0.5, 1.0, 0.6, 3), ("a", 1, 1.0, 0.0, 0.2, 1)],
+                                   "model string, class int, precision double, recall double, f1 double, support long")
+    got = {r["average"]: tuple(r)[2:] for r in report_averages(report, ["model"]).collect()}
+    assert got["macro"] == pytest.approx((0.75, 0.5, 0.4, 4))
+    assert got["weighted"] == pytest.approx((0.625, 0.75, 0.5, 4))

@@ -62,6 +62,11 @@ CASES = [
     (cases.run_feed_quality, cases.FEED_QUALITY_SQL, False),
     (market.run_seller_monthly_ranking, market.SELLER_MONTHLY_RANKING_SQL, False),
     (market.run_repeat_purchase_interval, market.REPEAT_PURCHASE_INTERVAL_SQL, False),
+    (customers.run_churn_pivot, customers.CHURN_PIVOT_SQL, False),
+    (customers.run_group_means, customers.GROUP_MEANS_SQL, False),
+    (loans.run_target_by_age, loans.TARGET_BY_AGE_SQL, False),
+    (market.run_delivery_lead_time, market.DELIVERY_LEAD_TIME_SQL, True),
+    (market.run_order_reconciliation, market.ORDER_RECONCILIATION_SQL, False),
 ]
 
 # These depend on the latest row per subscriber; the scale tables have no ties on it.
@@ -69,6 +74,7 @@ CLEAN_CASES = [
     (subscribers.run_cleansing, subscribers.CLEANSING_SQL, False),
     (subscribers.run_latest_snapshot, subscribers.LATEST_SNAPSHOT_SQL, False),
     (subscribers.run_clean_describe, subscribers.CLEAN_DESCRIBE_SQL, False),
+    (subscribers.run_cleansing_counts, subscribers.CLEANSING_COUNTS_SQL, True),
     (churn.run_class_share, churn.CLASS_SHARE_SQL, False),
     (churn.run_train_test_split, churn.TRAIN_TEST_SPLIT_SQL, False),
     (churn.run_split_balance, churn.SPLIT_BALANCE_SQL, False),

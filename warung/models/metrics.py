@@ -58,3 +58,13 @@ def micro_scores(cm: DataFrame, by: list[str]) -> DataFrame:
         F.sum("rows").alias("n"))
     acc = F.try_divide(F.col("hits"), F.col("n")).cast("double")
     return agg.select(*by, acc.alias("accuracy"), acc.alias("micro_precision"), acc.alias("micro_recall"))
+
+
+def report_averages(report: DataFrame, by: list[str]) -> DataFrame:
+    """Macro and weighted means of the per-class figures of ``class_report``."""
+    figures, weight = ["precision", "recall", "f1"], F.col("support")
+    macro = [F.avg(c).alias(c) for c in figures]
+    weighted = [F.try_divide(F.sum(F.col(c) * weight), F.sum(weight)).alias(c) for c in figures]
+    parts = [report.groupBy(*by).agg(F.lit(name).alias("average"), *means, F.sum(weight).alias("support"))
+             for name, means in (("macro", macro), ("weighted", weighted))]
+    return parts[0].unionByName(parts[1])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from warung.functions.hashing import split_label
 from warung.models import estimators, features
-from warung.models.metrics import accuracy_by, class_report, confusion
+from warung.models.metrics import accuracy_by, class_report, confusion, report_averages
 from warung.operators import encode, profile
 from warung.plans import subscribers
 from warung.session import ensure_checkpoint_dir, run_dir
@@ -176,6 +176,10 @@ def run_training(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(fitted_run(spark, base)["metrics"])
 
 
+def run_report_averages(spark: SparkSession, base: str) -> DataFrame:
+    return report_averages(run_training(spark, base), ["model", "split"])
+
+
 def run_confusion_matrices(spark: SparkSession, base: str) -> DataFrame:
     return confusion_matrices(spark.read.parquet(fitted_run(spark, base)["predictions"]))
 

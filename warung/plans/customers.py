@@ -243,3 +243,38 @@ SELECT {_FIRST_YEAR} AS Year_First_Transaction, CAST(year({_LAST_TS}) AS INTEGER
 FROM customer_activity WHERE Customer_ID IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def churn_pivot(activity: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """Retained and churned rows side by side for every product."""
+    rows = churn_labels(activity, cutoff).filter(F.col("Product").isNotNull() & F.col("is_churn").isNotNull())
+    return rows.groupBy("Product").agg(F.count_if(~F.col("is_churn")).alias("retained"),
+                                       F.count_if(F.col("is_churn")).alias("churned"))
+
+
+def group_means(activity: DataFrame) -> DataFrame:
+    """Mean of every other numeric column per product and first-transaction year."""
+    means = ["Customer_ID", "Average_Transaction_Amount", "Count_Transaction", "Year_Last_Transaction"]
+    return (churn_labels(activity).filter(F.col("Product").isNotNull())
+            .groupBy("Product", "Year_First_Transaction").agg(*(F.avg(c).alias(c) for c in means)))
+
+
+def run_churn_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return churn_pivot(_activity(spark, base))
+
+
+def run_group_means(spark: SparkSession, base: str) -> DataFrame:
+    return group_means(_activity(spark, base))
+
+
+CHURN_PIVOT_SQL = """
+SELECT Product, CAST(count(*) FILTER (WHERE Last_Transaction > 1533081600000) AS BIGINT) AS retained,
+       CAST(count(*) FILTER (WHERE Last_Transaction <= 1533081600000) AS BIGINT) AS churned
+FROM customer_activity WHERE Product IS NOT NULL AND Last_Transaction IS NOT NULL GROUP BY Product
+"""
+
+GROUP_MEANS_SQL = f"""
+SELECT Product, {_FIRST_YEAR} AS Year_First_Transaction, avg(Customer_ID), avg(Average_Transaction_Amount),
+       avg(Count_Transaction), avg(year({_LAST_TS}))
+FROM customer_activity WHERE Product IS NOT NULL GROUP BY 1, 2
+"""

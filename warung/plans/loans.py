@@ -261,3 +261,23 @@ def _null_sql() -> str:
 
 
 NULL_PROFILE_SQL = _null_sql()
+
+
+def target_by_age(train: DataFrame, width: int = 10) -> DataFrame:
+    """Applications and default rate per age band of ``width`` years; unknown ages form one row."""
+    age = F.floor(-F.col("DAYS_BIRTH") / 365)
+    return (train.groupBy((F.floor(age / width) * width).cast("int").alias("age_from"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(LABEL) == 1).alias("defaults"))
+            .withColumn("default_rate", F.col("defaults") / F.col("rows")))
+
+
+def run_target_by_age(spark: SparkSession, base: str) -> DataFrame:
+    return target_by_age(read_table(spark, base, "loan_train"))
+
+
+TARGET_BY_AGE_SQL = """
+SELECT CAST(floor(floor(-DAYS_BIRTH / 365) / 10) * 10 AS INTEGER) AS age_from, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE TARGET = 1) AS BIGINT) AS defaults,
+       count(*) FILTER (WHERE TARGET = 1) / count(*) AS default_rate
+FROM loan_train GROUP BY 1
+"""

@@ -564,3 +564,61 @@ SELECT CAST(year(first_t) * 100 + month(first_t) AS INTEGER) AS cohort,
        avg(mean_gap) AS avg_buyer_interval_days
 FROM per_buyer GROUP BY 1
 """
+
+
+def delivery_lead_time(orders: DataFrame) -> DataFrame:
+    """Calendar days from payment to delivery per creation month; undelivered paid orders are counted apart."""
+    paid = orders.filter(F.col("paid_at").isNotNull()).withColumn("lama", days_between("delivery_at", "paid_at"))
+    return (paid.groupBy(year_month("created_at").alias("tahun_bulan"))
+            .agg(F.count("delivery_at").alias("jumlah_terkirim"),
+                 F.count_if(F.col("delivery_at").isNull()).alias("jumlah_belum_terkirim"),
+                 F.avg("lama").alias("avg_lama_dikirim"), F.min("lama").alias("min_lama_dikirim"),
+                 F.max("lama").alias("max_lama_dikirim"))
+            .orderBy("tahun_bulan"))
+
+
+def order_reconciliation(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Orders whose total disagrees with their lines, with the first problem that applies.
+
+    Both tables shrink to one row per order before they meet, so an order with very
+    many lines costs one partial row per task.
+    """
+    value = (F.col("quantity") * F.col("price")).cast("decimal(38,2)")
+    lines = details.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.count(value).alias("valued"),
+                                            F.sum(value).cast("decimal(38,2)").alias("lines_value"))
+    totals = orders.groupBy("order_id").agg(F.max("total").alias("total"), F.lit(True).alias("ordered"))
+    problem = (F.when(F.col("ordered").isNull(), "no_order").when(F.col("lines").isNull(), "no_lines")
+               .when(F.col("total").isNull() | (F.col("valued") < F.col("lines")), "incomplete")
+               .when(F.col("total") != F.col("lines_value"), "differs"))
+    return (totals.join(lines, "order_id", "full").withColumn("problem", problem).filter(F.col("problem").isNotNull())
+            .select("order_id", "problem", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "total", "lines_value",
+                    (F.col("total") - F.col("lines_value")).cast("decimal(38,2)").alias("difference")))
+
+
+def run_delivery_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    return delivery_lead_time(read_table(spark, base, "market_orders"))
+
+
+def run_order_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return order_reconciliation(read_table(spark, base, "market_orders"), read_table(spark, base, "market_order_details"))
+
+
+DELIVERY_LEAD_TIME_SQL = """
+SELECT CAST(year(created_at) * 100 + month(created_at) AS INTEGER) AS tahun_bulan,
+       CAST(count(delivery_at) AS BIGINT), CAST(count(*) - count(delivery_at) AS BIGINT),
+       avg(d), CAST(min(d) AS INTEGER), CAST(max(d) AS INTEGER)
+FROM (SELECT *, date_diff('day', CAST(paid_at AS DATE), CAST(delivery_at AS DATE)) AS d FROM market_orders WHERE paid_at IS NOT NULL)
+GROUP BY 1 ORDER BY 1
+"""
+
+ORDER_RECONCILIATION_SQL = """
+WITH o AS (SELECT DISTINCT order_id, total FROM market_orders),
+l AS (SELECT order_id, count(*) AS n, count(quantity * price) AS valued, sum(quantity * price) AS v
+      FROM market_order_details GROUP BY order_id),
+j AS (SELECT coalesce(o.order_id, l.order_id) AS order_id,
+             CASE WHEN o.order_id IS NULL THEN 'no_order' WHEN l.order_id IS NULL THEN 'no_lines'
+                  WHEN total IS NULL OR valued < n THEN 'incomplete' WHEN total <> v THEN 'differs' END AS problem,
+             CAST(coalesce(n, 0) AS BIGINT) AS lines, total, v, total - v AS difference
+      FROM o FULL JOIN l ON o.order_id = l.order_id)
+SELECT * FROM j WHERE problem IS NOT NULL
+"""

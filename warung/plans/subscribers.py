@@ -201,3 +201,28 @@ clean AS (SELECT UpdatedAt, {", ".join(_std(c) if c in _STRING_COLS else c for c
 CLEANSING_SQL = f"WITH {CLEAN_CTE}\nSELECT {_COLS} FROM clean"
 
 CLEAN_DESCRIBE_SQL = f"WITH {CLEAN_CTE}\n" + _describe_sql("clean")
+
+
+def cleansing_counts(raw: DataFrame) -> DataFrame:
+    """Rows and unique ids left after each filtering step of the cleansing job."""
+    valid = raw.filter(id_is_valid())
+    latest = latest_snapshot(valid)
+    steps = [("loaded", raw), ("valid_id", valid), ("latest", latest), ("labelled", latest.filter(F.col("Churn").isNotNull()))]
+    counts = [rows.agg(F.lit(i).alias("step"), F.lit(name).alias("stage"), F.count(F.lit(1)).alias("rows"),
+                       F.count_distinct("customerID").alias("unique_ids")) for i, (name, rows) in enumerate(steps, 1)]
+    return counts[0].union(counts[1]).union(counts[2]).union(counts[3]).orderBy("step")
+
+
+def run_cleansing_counts(spark: SparkSession, base: str) -> DataFrame:
+    return cleansing_counts(_raw(spark, base))
+
+
+CLEANSING_COUNTS_SQL = f"""
+WITH latest AS (SELECT * FROM subscribers_raw WHERE {_VALID}
+                QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY UpdatedAt DESC) = 1)
+SELECT 1, 'loaded', count(*), count(DISTINCT customerID) FROM subscribers_raw
+UNION ALL SELECT 2, 'valid_id', count(*), count(DISTINCT customerID) FROM subscribers_raw WHERE {_VALID}
+UNION ALL SELECT 3, 'latest', count(*), count(DISTINCT customerID) FROM latest
+UNION ALL SELECT 4, 'labelled', count(*), count(DISTINCT customerID) FROM latest WHERE Churn IS NOT NULL
+ORDER BY 1
+"""
