@@ -156,6 +156,18 @@ def test_benchmark_passages_and_paraphrases(spark):
     assert found == {(0, 0), (2, 3)}
 
 
+def test_every_unchanged_passage_of_a_large_benchmark_is_found(spark):
+    pick = random.Random(3)
+    words = ["".join(pick.choice("abcdefghij") for _ in range(5)) for _ in range(3000)]
+    prose = lambda n: " ".join(words[min(int(pick.paretovariate(0.6)), 3000) - 1] for _ in range(n))
+    items = [prose(6 + i % 54) for i in range(1200)]
+    docs = spark.createDataFrame([(i, f"{prose(80)} {t} {prose(80)}") for i, t in enumerate(items)], "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r.doc_id for r in decontamination.benchmark_leaks(docs.repartition(4), bench).where("doc_id = item_id and share = 1").collect()}
+    missed = collections.Counter(len(t.split()) // 10 * 10 for i, t in enumerate(items) if i not in found)
+    assert not missed, "missed items by length"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (quality_rules.judge_quality(none), near_duplicates.near_duplicates(none), repeated_passages.remove_repeats(none),
