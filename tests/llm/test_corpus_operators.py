@@ -77,6 +77,16 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {i: rows[i].n_shingles for i in sets} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_sketches_let_pairs_at_the_limit_pass(similarity):
+    draw = np.random.default_rng(6)
+    n, bits = near_duplicates.BANDS * near_duplicates.ROWS, near_duplicates.BITS
+    flips = 2 * draw.binomial(n, 1 - similarity, 40_000)
+    pair = np.repeat(np.arange(len(flips)), flips)
+    odd = np.bincount(pair * bits + draw.integers(0, bits, len(pair)), minlength=len(flips) * bits).reshape(-1, bits) % 2
+    assert (odd.sum(1) > near_duplicates._allowed(similarity)).sum() == 0
+
+
 def test_repeated_passages_match_a_scan_in_order(docs):
     rows = {r.doc_id: r.result for r in repeated_passages.remove_repeats(docs, result="result").collect()}
     seen = {}

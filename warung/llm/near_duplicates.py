@@ -18,7 +18,9 @@ links reach.  The search goes as follows:
    pairs across groups that the sketches allow are compared.  No link is given up for
    the size of a bucket.
 
-A pair at the limit shares no band with a chance of a few millionths.
+A pair at the limit is missed if it shares no band or if its sketches differ too much.
+The sketch limit is set so that the second chance is below the first: together they are
+under 7 in a million at a similarity of 0.80 and under 5 in 100 million at 0.85.
 
 A text with fewer words than a run is one run of its own length.  Null and empty texts
 have no runs and no links.  A row without an id keeps a null group.  Repeated rows are
@@ -132,9 +134,28 @@ def _apart(a: Column, b: Column) -> Column:
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(BITS // 64)), F.lit(0))
 
 
-def _allowed(similarity: float, slack: float = 0.15) -> int:
-    """Differing bits expected at ``similarity - slack``; links beyond it are out of reach."""
-    return math.ceil(BITS / 2 * (1 - math.exp(-4 * len(_SEEDS) * (1 - similarity + slack) / BITS)))
+def _band_loss(similarity: float) -> float:
+    """Chance that two texts of this similarity share no band."""
+    return (1 - similarity ** ROWS) ** BANDS
+
+
+def _allowed(similarity: float) -> int:
+    """Differing bits up to which a pair is compared in full.
+
+    A pair of this similarity has more of them with a smaller chance than that of sharing no band.
+    """
+    n = len(_SEEDS)
+    unequal = [math.comb(n, k) * (1 - similarity) ** k * similarity ** (n - k) for k in range(n + 1)]
+    differing = np.zeros(BITS + 1)
+    bits = np.arange(BITS + 1)
+    chance = (bits == 0).astype(float)  # of each number of differing bits after some flips
+    for share in unequal:
+        differing += share * chance
+        for _ in range(2):  # each unequal sample value flips a bit of either sketch
+            up, down = chance * (BITS - bits) / BITS, chance * bits / BITS
+            chance = np.append(0, up[:-1]) + np.append(down[1:], 0)
+    beyond = np.append(np.cumsum(differing[::-1])[::-1][1:], 0)
+    return int(np.argmax(beyond < _band_loss(similarity)))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
