@@ -123,6 +123,12 @@ def test_base_score_and_probabilities_of_the_language_model(docs):
         assert rows[i].base_score == pytest.approx(want) and rows[i].score < 0
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    df = spark.createDataFrame([*[(i, "ab cd " * 20) for i in range(5)], (9, "ab ab cd cd " * 10)], "doc_id long, text string")
+    rows = {r.doc_id: r.language_model for r in context_tree.score_texts(df, F.col("doc_id") < 9).collect()}
+    assert rows[9].base_score == pytest.approx(rows[0].base_score) and rows[9].score < rows[0].score - 5
+
+
 def test_byte_chances_of_a_context_add_up_to_one(spark):
     grams = spark.range(256).select((F.col("id") + 97 * 256).alias("gram"), F.when(F.col("id") == 98, 9).otherwise(0).alias("n"))
     rows = {r.gram % 256: 10 ** r.score for r in context_tree.gram_scores(grams, 1).collect()}

@@ -6,10 +6,11 @@ contexts of zero to ``depth`` preceding bytes, how often it was 0 and 1 in the t
 texts.  Each context offers its Krichevsky-Trofimov estimate; context-tree weighting
 mixes the estimates of all depths by how well each has described the training data.
 
-A word's probability depends on the word alone, as contexts reach back to the space
-before it.  So the corpus is first reduced to its vocabulary with counts, the tree grows
-from the vocabulary, and each distinct word is scored once.  All these tables grow with
-the corpus and stay distributed: counts, tree levels and word scores are joined by key.
+Contexts run on across spaces, into the words before; before a text stand spaces.  A
+word's probability depends on the word and the ``depth`` bytes before it.  So the corpus
+is first reduced to its distinct words in context with counts, the tree grows from these,
+and each is scored once.  All these tables grow with the corpus and stay distributed:
+counts, tree levels and scores are joined by key.
 
 Beside the model's score stands the plain one of single words with one added to each
 count.  Null and empty texts consist of the end alone.  Repeated rows get equal scores.
@@ -19,6 +20,7 @@ An empty training part leaves every estimate at one half.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from warung.llm.embedding_classifier import bucket_of
 from warung.llm.store import settled
-from warung.llm.words import Words, slices
+from warung.llm.words import Words, mix, slices
 from warung.sources.tables import read_table
 
 DEPTH = 4
@@ -39,52 +41,80 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
 
-def _tokens(batches):
-    """Distinct words of each text with their counts, and the text's end."""
-    for batch in batches:
-        for a, b in slices(batch["text"]):
-            w = Words(batch["text"][a:b], lower=True)
-            order = np.lexsort((w.key, w.row))
-            row, key = w.row[order], w.key[order]
-            new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (key[1:] != key[:-1]))[:len(key)])
-            text = np.asarray(batch["text_key"][a:b])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([text[row[new]], text])),
-                _signed(np.concatenate([key[new], np.full(w.rows, END, np.uint64)])),
-                pa.array(np.concatenate([np.diff(new, append=len(key)), np.ones(w.rows, np.int64)]))],
-                names=["text_key", "word_key", "n"])
-
-
-def _vocabulary(batches):
-    """Distinct words of each slice, with how often they occur in training texts."""
-    for batch in batches:
-        for a, b in slices(batch["text"]):
-            w = Words(batch["text"][a:b], lower=True)
-            train = np.asarray(batch["train"][a:b]).astype(np.int64)
-            key, first, at = np.unique(w.key, return_index=True, return_inverse=True)
-            count = np.bincount(at, train[w.row], len(key)).astype(np.int64)
-            words = [w.raw[s:e].tobytes() for s, e in zip(w.start[first], w.end[first])]
-            yield pa.RecordBatch.from_arrays([
-                _signed(np.append(key, np.uint64(END))), pa.array([*words, b""], pa.binary()),
-                pa.array(np.append(count, train.sum()))], names=["word_key", "word", "n"])
+class _Running(NamedTuple):
+    """Words of some texts and the texts' ends, as places in one running series of bytes."""
+    raw: np.ndarray
+    row: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray  # of the word, before the space that closes it
+    word_key: np.ndarray
+    key: np.ndarray  # of the word with the bytes before it
+
+
+def _running(column: pa.Array, depth: int) -> _Running:
+    w = Words(column, lower=True)
+    size = w.end - w.start
+    until = np.concatenate([[0], np.cumsum(size + 1)])
+    # Each text has ``depth`` spaces before it and one more behind it, its end.
+    begin = until[:-1] + w.row * (depth + 1) + depth
+    last = until[w.first[1:]] + np.arange(w.rows) * (depth + 1) + depth
+    raw = np.full(until[-1] + w.rows * (depth + 1), SPACE_BYTE, np.uint8)
+    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    raw[np.repeat(begin, size) + within] = w.raw[np.repeat(w.start, size) + within]
+    begin, end = np.concatenate([begin, last]), np.concatenate([begin + size, last])
+    word_key = np.concatenate([w.key, np.full(w.rows, END, np.uint64)])
+    before = np.zeros(len(begin), np.uint64)
+    for i in range(1, depth + 1):
+        before = before << np.uint64(8) | raw[begin - i]
+    return _Running(raw, np.concatenate([w.row, np.arange(w.rows)]), begin, end, word_key, mix(word_key + mix(before)))
+
+
+def _tokens(depth: int):
+    """Distinct words in context of each text with their counts, and the text's end."""
+    def run(batches):
+        for batch in batches:
+            for a, b in slices(batch["text"]):
+                r = _running(batch["text"][a:b], depth)
+                order = np.lexsort((r.key, r.row))
+                row, key = r.row[order], r.key[order]
+                new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (key[1:] != key[:-1]))[:len(key)])
+                text = np.asarray(batch["text_key"][a:b])
+                yield pa.RecordBatch.from_arrays([pa.array(text[row[new]]), _signed(key[new]), pa.array(np.diff(new, append=len(key)))],
+                                                 names=["text_key", "key", "n"])
+    return run
+
+
+def _vocabulary(depth: int):
+    """Distinct words in context of each slice, with how often they occur in training texts."""
+    def run(batches):
+        for batch in batches:
+            for a, b in slices(batch["text"]):
+                r = _running(batch["text"][a:b], depth)
+                train = np.asarray(batch["train"][a:b]).astype(np.int64)
+                key, first, at = np.unique(r.key, return_index=True, return_inverse=True)
+                count = np.bincount(at, train[r.row], len(key)).astype(np.int64)
+                raw = r.raw.tobytes()
+                words = [raw[s - depth:e] for s, e in zip(r.begin[first].tolist(), r.end[first].tolist())]
+                yield pa.RecordBatch.from_arrays([_signed(key), _signed(r.word_key[first]), pa.array(words, pa.binary()), pa.array(count)],
+                                                 names=["key", "word_key", "word", "n"])
+    return run
 
 
 def _spell(batch: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of every word: the word's row, and the byte with its context as one number.
 
     The lowest eight bits hold the byte, the next ones the preceding bytes, nearest first.
+    Each word comes with the ``depth`` bytes before it, which are context only.
     """
-    lengths = np.asarray([len(x) for x in batch["word"].to_pylist()], np.int64)
-    raw = np.frombuffer(b"".join(x + b" " for x in batch["word"].to_pylist()), np.uint8).astype(np.int64)
-    row = np.repeat(np.arange(len(lengths)), lengths + 1)
-    begin = np.cumsum(lengths + 1) - lengths - 1
-    place = np.arange(len(raw)) - begin[row]
-    gram = raw.copy()
+    words = batch["word"].to_pylist()
+    lengths = np.asarray([len(x) + 1 for x in words], np.int64)
+    raw = np.frombuffer(b"".join(x + b" " for x in words), np.uint8).astype(np.int64)
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    own = np.flatnonzero(np.arange(len(raw)) - (np.cumsum(lengths) - lengths)[row] >= depth)
+    gram = raw[own]
     for i in range(1, depth + 1):
-        before = np.full(len(raw), SPACE_BYTE)
-        before[i:] = np.where(place[i:] >= i, raw[:-i] if i else raw, SPACE_BYTE)
-        gram |= before << (8 * i)
-    return row, gram
+        gram |= raw[own - i] << (8 * i)
+    return row[own], gram
 
 
 def _grams(depth: int):
@@ -101,8 +131,7 @@ def _spelling(depth: int):
     def run(batches):
         for batch in batches:
             row, gram = _spell(batch, depth)
-            yield pa.RecordBatch.from_arrays([pa.array(np.asarray(batch["word_key"])[row]), pa.array(gram)],
-                                             names=["word_key", "gram"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.asarray(batch["key"])[row]), pa.array(gram)], names=["key", "gram"])
     return run
 
 
@@ -167,18 +196,19 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", depth: int =
     """
     text_key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     texts = docs.select(text_key.alias("text_key"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    words = settled(texts.select("text", "train").mapInArrow(_vocabulary, "word_key long, word binary, n long")
-                    .groupBy("word_key").agg(F.min("word").alias("word"), F.sum("n").alias("n")), "context-tree")
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    words = settled(texts.select("text", "train").mapInArrow(_vocabulary(depth), "key long, word_key long, word binary, n long")
+                    .groupBy("key", "word_key").agg(F.min("word").alias("word"), F.sum("n").alias("n")), "context-tree")
+    seen = words.groupBy("word_key").agg(F.sum("n").alias("n"))
+    total, kinds = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
 
     grams = settled(words.mapInArrow(_grams(depth), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "context-tree")
     by_gram = settled(gram_scores(grams, depth), "context-tree")
-    spelt = words.mapInArrow(_spelling(depth), "word_key long, gram long").join(by_gram, "gram")
-    by_word = settled(spelt.groupBy("word_key").agg(F.sum("score").alias("score")).join(words.select("word_key", F.col("n").alias("seen")), "word_key"),
-                      "context-tree")
+    spelt = words.mapInArrow(_spelling(depth), "key long, gram long").join(by_gram, "gram")
+    by_word = settled(spelt.groupBy("key").agg(F.sum("score").alias("score")).join(words.select("key", "word_key"), "key")
+                      .join(seen.withColumnRenamed("n", "seen"), "word_key"), "context-tree")
 
     n = F.col("n")
-    sums = settled(texts.select("text_key", "text").mapInArrow(_tokens, "text_key long, word_key long, n long").join(by_word, "word_key")
+    sums = settled(texts.select("text_key", "text").mapInArrow(_tokens(depth), "text_key long, key long, n long").join(by_word, "key")
                    .groupBy("text_key").agg(
         F.sum(n).alias("n_tokens"), F.sum(F.when(F.col("seen") > 0, n).otherwise(0)).alias("n_known"),
         F.sum(n * F.log10(F.col("seen") + 1.0)).alias("base"), F.sum(n * F.col("score")).alias("score"),
