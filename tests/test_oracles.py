@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, data_dir, duck
-from warung.plans import cases, churn, customers, loans, market, participants, retail, subscribers
+from warung.plans import baskets, cases, churn, customers, loans, market, participants, retail, subscribers
 
 CASES = [
     (retail.run_yearly_sales, retail.YEARLY_SALES_SQL, False),
@@ -67,6 +67,9 @@ CASES = [
     (loans.run_target_by_age, loans.TARGET_BY_AGE_SQL, False),
     (market.run_delivery_lead_time, market.DELIVERY_LEAD_TIME_SQL, True),
     (market.run_order_reconciliation, market.ORDER_RECONCILIATION_SQL, False),
+    (baskets.run_bought_together, baskets.BOUGHT_TOGETHER_SQL, False),
+    (baskets.run_buyer_segments, baskets.BUYER_SEGMENTS_SQL, False),
+    (retail.run_sales_cleansing, retail.SALES_CLEANSING_SQL, False),
 ]
 
 # These depend on the latest row per subscriber; the scale tables have no ties on it.

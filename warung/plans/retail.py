@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warung.functions.numbers import percent_ratio, percent_ratio_sql
+from warung.session import run_dir
+from warung.sources.files import write_table
 from warung.sources.tables import read_table
 
 FINISHED = "Order Finished"
@@ -86,6 +88,49 @@ def dedup_lines(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates()
 
 
+STATUSES = (FINISHED, "Order Cancelled", "Order Returned")
+#: Partitions that share the rows of one misspelt name.
+SALTS = 16
+
+
+def clean_status(status: F.Column) -> F.Column:
+    """The usual spelling of a known status; any other stays as it is."""
+    bare = F.lower(F.regexp_replace(status, r"(?U)^\s+|\s+$", ""))
+    return F.coalesce(*(F.when(bare == s.lower(), s) for s in STATUSES), status)
+
+
+def one_spelling(df: DataFrame, name: str, spread: list[str]) -> DataFrame:
+    """``df`` with names that differ only in case written the way most rows do, ties to the smallest.
+
+    Spellings are elected from counts.  Only the others are joined back, and each of them
+    is dealt over ``SALTS`` partitions by the columns ``spread``, so neither the usual
+    spelling of a very common name nor a common misspelling fills one task.
+    """
+    counts = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    elected = counts.groupBy(F.lower(name).alias("folded")).agg(
+        F.min_by(name, F.struct(-F.col("n"), F.col(name))).alias("usual"), F.collect_list(name).alias("all"))
+    others = (elected.where(F.size("all") > 1).select("usual", F.explode("all").alias("other")).where("other <> usual")
+              .select("other", "usual", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("other_salt")))
+    salted = df.withColumn("__salt", F.pmod(F.xxhash64(*spread), SALTS).cast("int"))
+    joined = salted.join(others, (F.col(name) == F.col("other")) & (F.col("__salt") == F.col("other_salt")), "left")
+    return joined.withColumn(name, F.coalesce("usual", name)).select(*df.columns)
+
+
+def cleanse_sales(orders: DataFrame) -> DataFrame:
+    """Sales lines with one spelling per status and customer, each line once.
+
+    Cleansing the result again changes nothing.
+    """
+    squeezed = F.regexp_replace(F.regexp_replace("customer", r"(?U)\s+", " "), "^ | $", "")
+    lines = orders.withColumns({"order_status": clean_status(F.col("order_status")), "customer": squeezed})
+    return one_spelling(lines, "customer", ["order_id", "order_date", "sales"]).dropDuplicates()
+
+
+def cleansing_job(spark: SparkSession, base: str, out: str) -> str:
+    """Read the sales lines and write the clean table."""
+    return write_table(cleanse_sales(_orders(spark, base)), out)
+
+
 def top_customers_by_year(orders: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest finished sales in each year.
 
@@ -107,6 +152,10 @@ def _orders(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "retail_orders")
 
 
+def run_sales_cleansing(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(cleansing_job(spark, base, run_dir(spark, "retail_sales_cleansing")))
+
+
 def run_yearly_sales(spark: SparkSession, base: str) -> DataFrame:
     return yearly_sales(_orders(spark, base))
 
@@ -203,3 +252,17 @@ WITH per_customer AS (
 )
 SELECT years, rank, customer, sales FROM ranked WHERE rank <= 10
 """
+
+_BLANK = "[\\s\\p{Z}\\x{85}]+"
+_BARE = f"lower(regexp_replace(order_status, '^{_BLANK}|{_BLANK}$', '', 'g'))"
+
+SALES_CLEANSING_SQL = f"""
+WITH lines AS (
+  SELECT * REPLACE (
+    CASE {" ".join(f"WHEN {_BARE} = '{s.lower()}' THEN '{s}'" for s in STATUSES)} ELSE order_status END AS order_status,
+    regexp_replace(regexp_replace(customer, '{_BLANK}', ' ', 'g'), '^ | $', '', 'g') AS customer)
+  FROM retail_orders),
+spellings AS (SELECT customer, count(*) AS n FROM lines GROUP BY customer),
+usual AS (SELECT lower(customer) AS folded, first(customer ORDER BY n DESC, customer) AS usual FROM spellings GROUP BY 1)
+SELECT DISTINCT lines.* REPLACE (usual AS customer) FROM lines LEFT JOIN usual ON lower(customer) = folded
+"""
