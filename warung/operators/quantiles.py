@@ -14,8 +14,10 @@ sketch; only if all miss is the whole range ranked.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,15 +40,22 @@ def _clamp(x: float) -> float:
     return min(1.0, max(0.0, x))
 
 
+def between_values(p: float, n: int) -> float:
+    """Where quantile ``p`` of ``n`` values lies, counted from 0; the usual linear interpolation."""
+    return p * (n - 1)
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = 100_000,
-                    extra: list[F.Column] | None = None):
+                    extra: list[F.Column] | None = None, position: Callable[[float, int], float] = between_values):
     """``{col: [q per prob]}`` with linear interpolation, exactly.
 
+    ``position`` says where a quantile lies; one that gives whole numbers picks values of the table.
+
     Pass 1 counts values and builds one sketch per column, read at several
     bracket widths around every target; ``extra`` aggregates ride along in that
-    pass and the first-pass row is returned with the result.  Pass 2 counts the values below each
-    bracket and ranks the values inside it (a small window per target) in the
-    same scan.  A bracket that misses its rank moves to the next wider one (one
+    pass and the first-pass row is returned with the result.  Pass 2 counts the values inside the
+    brackets one by one and all others per gap between brackets, and adds the counts up in a small
+    window per column.  A bracket that misses its rank moves to the next wider one (one
     more pass); the whole range is the last resort only.
     """
     base_margin = 2.0 / accuracy
@@ -64,45 +73,42 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy
         sketch = dict(zip(probe, first[f"s_{i}"] or []))
         for j, p in enumerate(probs):
             brackets = [(sketch.get(_clamp(p - m)), sketch.get(_clamp(p + m))) for m in margins] + [(None, None)]
-            pending.append([i, j, n, p * (n - 1), brackets])
+            pending.append([i, j, n, position(p, n), brackets])
     while pending:
-        elems = []
-        for k, t in enumerate(pending):
-            lo, hi = t[4][0]
-            v = _not_nan(cols[t[0]])
-            inside = v.isNotNull()
-            if lo is not None:
-                inside = inside & (v >= F.lit(lo))
-            if hi is not None:
-                inside = inside & (v <= F.lit(hi))
-            below = (v < F.lit(lo)) if lo is not None else F.lit(False)
-            # Values inside the bracket keep their value; values below it become a
-            # NULL marker whose count is the rank offset of the bracket.
-            elems.append(F.when(inside, F.struct(F.lit(k).alias("k"), v.alias("v")))
-                         .when(below, F.struct(F.lit(k).alias("k"), F.lit(None).cast("double").alias("v"))))
-        counted = (df.select(F.explode(F.filter(F.array(*elems), lambda e: e.isNotNull())).alias("e"))
-                   .select("e.k", "e.v").groupBy("k", "v").agg(F.count(F.lit(1)).alias("cnt")))
-        # Ordering NULL first puts each target's below-marker row first, so the
-        # running count is already the absolute rank.
-        w = (Window.partitionBy("k").orderBy(F.col("v").asc_nulls_first())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        intervals = {}
+        for i in {t[0] for t in pending}:
+            merged = []
+            for lo, hi in sorted((-math.inf if lo is None else lo, math.inf if hi is None else hi)
+                                 for lo, hi in (t[4][0] for t in pending if t[0] == i)):
+                if merged and lo <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], hi)
+                else:
+                    merged.append([lo, hi])
+            intervals[i] = merged
+        # A value inside a bracket is counted by itself, the others by the gap between brackets they lie in.
+        cells = []
+        for i, merged in intervals.items():
+            v = _not_nan(cols[i])
+            inside = reduce(Column.__or__, [(v >= lo) & (v <= hi) for lo, hi in merged])
+            gap = reduce(Column.__add__, [F.when(v > hi, 2).otherwise(0) for _, hi in merged])
+            cells.append(F.when(v.isNotNull(), F.struct(F.lit(i).alias("i"), (gap + F.when(inside, 1).otherwise(0)).alias("cell"),
+                                                        F.when(inside, v).alias("v"))))
+        counted = (df.select(F.explode(F.array(*cells)).alias("e")).where(F.col("e").isNotNull())
+                   .groupBy("e.i", "e.cell", "e.v").agg(F.count(F.lit(1)).alias("cnt")))
+        w = Window.partitionBy("i").orderBy("cell", "v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = counted.withColumn("upto", F.sum("cnt").over(w))
-        cond = F.lit(False)
-        for k, t in enumerate(pending):
-            start_rank = F.col("upto") - F.col("cnt")
-            for r in {math.floor(t[3]), math.ceil(t[3])}:
-                cond = cond | ((F.col("k") == k) & (start_rank <= r) & (F.col("upto") > r))
-        picked = ranked.filter(F.col("v").isNotNull() & cond).select("k", "v", "cnt", "upto").collect()
+        wanted = {i: sorted({r for t in pending if t[0] == i for r in (math.floor(t[3]), math.ceil(t[3]))}) for i in intervals}
+        asked = F.create_map(*(x for i, ranks in wanted.items() for x in (F.lit(i), F.array(*map(F.lit, ranks)))))
+        hit = F.exists(asked[F.col("i")], lambda r: (r >= F.col("upto") - F.col("cnt")) & (r < F.col("upto")))
+        picked = ranked.where(F.col("v").isNotNull() & hit).select("i", "v", "cnt", "upto").collect()
         retry = []
-        for k, (i, j, n, pos, brackets) in enumerate(pending):
-            r0, r1 = math.floor(pos), math.ceil(pos)
-            rows = [r for r in picked if r.k == k]
-            v0 = next((r.v for r in rows if r.upto - r.cnt <= r0 < r.upto), None)
-            v1 = next((r.v for r in rows if r.upto - r.cnt <= r1 < r.upto), None)
-            if v0 is None or v1 is None:
+        for i, j, n, pos, brackets in pending:
+            found = [next((r.v for r in picked if r.i == i and r.upto - r.cnt <= at < r.upto), None)
+                     for at in (math.floor(pos), math.ceil(pos))]
+            if None in found:
                 retry.append([i, j, n, pos, brackets[1:]])
-                continue
-            result[cols[i]][j] = v0 + (pos - math.floor(pos)) * (v1 - v0)
+            else:
+                result[cols[i]][j] = found[0] + (pos - math.floor(pos)) * (found[1] - found[0])
         pending = retry
     return (result, first) if extra else result
 

@@ -12,6 +12,7 @@ metric is an aggregate over that table.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from warung.functions.hashing import split_label
 from warung.models import estimators, features
 from warung.models.metrics import accuracy_by, class_report, confusion, report_averages
 from warung.operators import encode, profile
+from warung.operators.ranks import positions
 from warung.plans import subscribers
 from warung.session import ensure_checkpoint_dir, run_dir
 from warung.sources.files import write_table
@@ -97,7 +99,7 @@ def fit_models(clean: DataFrame, out: str, rf_trees: int = 100, rf_depth: int =
     paths = {"predictions": f"{out}/predictions", "logistic_model": f"{out}/logistic_model"}
     # Fit, score and write one model at a time, so only one fitted forest is held.
     for name, est in specs.items():
-        fitted = est.fit(fit_rows)
+        fitted = est.fit(fit_rows if name == "logistic" else features.training_sample(fit_rows, ID, "label"))
         scored = fitted.transform(assembled).select("split", ID, "label", "prediction")
         write_table(scored, f"{paths['predictions']}/model={name}")
         if name == "logistic":
@@ -148,6 +150,27 @@ def save_and_score(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def watchlist(unlabelled: DataFrame, cleansing: subscribers.Cleansing, model: PipelineModel) -> DataFrame:
+    """Subscribers whose churn is unknown, by modelled risk, ties by id; nothing is learnt from these rows."""
+    scored = model.transform(cleansing.apply(unlabelled).drop("UpdatedAt", LABEL)).select(
+        ID, vector_to_array("probability")[1].alias("churn_probability"))
+    ranked = positions(scored, [], [F.col("churn_probability").desc(), F.col(ID).asc()], "rank")
+    return ranked.select(ID, "churn_probability", (F.col("churn_probability") > 0.5).cast("int").alias("prediction"),
+                         F.col("rank").cast("int"))
+
+
+def watchlist_job(spark: SparkSession, base: str, out: str) -> str:
+    """Score the unlabelled subscribers with the saved cleansing values and model, and write the ranked list."""
+    saved = subscribers.job_outputs(spark, base)
+    ranked = watchlist(spark.read.parquet(saved["unlabelled"]), subscribers.Cleansing.load(spark, saved["cleansing"]),
+                       PipelineModel.load(fitted_run(spark, base)["logistic_model"]))
+    return write_table(ranked, out)
+
+
+def run_watchlist(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(watchlist_job(spark, base, run_dir(spark, "subscriber_churn_watchlist")))
+
+
 def run_class_share(spark: SparkSession, base: str) -> DataFrame:
     return class_share(clean_subscribers(spark, base))
 

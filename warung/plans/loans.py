@@ -8,6 +8,7 @@ random-forest model, and writes the logistic predictions as a CSV submission.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from warung.models import estimators, features
 from warung.models.features import split_columns
 from warung.models.metrics import accuracy_by
 from warung.operators import cleanse, encode, profile
+from warung.operators.quantiles import exact_quantiles
+from warung.operators.ranks import positions, sums_before
 from warung.session import run_dir
 from warung.sources.files import scan_csv, write_csv
 from warung.sources.schemas import LOAN_SCORE, LOAN_TRAIN
@@ -88,10 +91,11 @@ def fit_credit_models(train: DataFrame, rf_trees: int = 15, rf_features: str = "
     n_train = fit_rows.count()
     filled = cleanse.fill_with(fit_rows, fills)
     prep = features.fit_shared_features(filled, numeric, strings)
-    assembled = prep.transform(filled).select("label", "features").persist()
+    assembled = prep.transform(filled).select(ID, "label", "features").persist()
     lr = estimators.logistic(n_train, max_iter=lr_iter).fit(assembled)
     rf = estimators.random_forest(rf_trees, rf_features, max_depth=30, seed=rf_seed, max_bins=features.bins_needed(prep),
-                                  node_memory_mb=estimators.node_memory_mb(train.sparkSession)).fit(assembled)
+                                  node_memory_mb=estimators.node_memory_mb(train.sparkSession)).fit(
+                                      features.training_sample(assembled, ID, "label"))
     assembled.unpersist()
     fit_rows.unpersist()
     return {"fills": fills, "logistic": features.with_estimator(prep, lr),
@@ -125,6 +129,69 @@ def model_comparison(train: DataFrame, fitted: dict | None = None) -> DataFrame:
                        F.row_number().over(w).cast("int").alias("rank"))
 
 
+def risk_deciles(train: DataFrame, fitted: dict | None = None) -> DataFrame:
+    """Defaults per tenth of the validation part, riskiest first, and the area under the curve of each model.
+
+    Positions are exact: applications with equal probability follow their id.  The area
+    counts, for each default, the repaid applications with a lower probability, and half
+    of those with an equal one, from counts per distinct probability.
+    """
+    fitted = fitted or fit_credit_models(train)
+    valid = cleanse.fill_with(fitted["parts"].where("split = 'valid'"), fitted["fills"])
+    scored = None
+    for name in ("logistic", "random_forest"):
+        own = fitted[name].transform(valid).select(F.lit(name).alias("model"), ID, F.col("label").cast("long").alias("bad"),
+                                                   vector_to_array("probability")[1].alias("risk"))
+        scored = own if scored is None else scored.unionByName(own)
+    placed = positions(scored, ["model"], [F.col("risk").desc(), F.col(ID).asc()]).persist()
+    sizes = placed.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("all_bad"))
+    deciles = (placed.join(F.broadcast(sizes), "model")
+               .groupBy("model", F.expr("int(1 + 10 * (position - 1) div n)").alias("decile"))
+               .agg(F.count(F.lit(1)).alias("rows"), F.sum("bad").alias("defaults"), F.first("all_bad").alias("all_bad")))
+    levels = placed.groupBy("model", "risk").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"))
+    levels = sums_before(levels, ["model"], [F.col("risk").asc()], lower=F.col("good"))
+    won = F.sum((F.col("bad") * (2 * F.col("lower") + F.col("good"))).cast("decimal(38,0)"))
+    auc = levels.groupBy("model").agg(F.try_divide(
+        won.cast("double"), 2.0 * F.sum("bad") * F.sum("good")).alias("auc"))
+    so_far = Window.partitionBy("model").orderBy("decile")
+    return (deciles.join(F.broadcast(auc), "model")
+            .select("model", "decile", "rows", "defaults",
+                    F.try_divide(F.sum("defaults").over(so_far), F.col("all_bad")).alias("captured"), "auc"))
+
+
+def _tenth(p: float, n: int) -> int:
+    """Index of the smallest of ``n`` values that at least the share ``p``, in whole tenths, does not exceed."""
+    return -(-round(10 * p) * n // 10) - 1
+
+
+def feature_drift(train: DataFrame, score: DataFrame) -> DataFrame:
+    """Population stability index of each feature between the two tables.
+
+    Numbers fall into bins between the tenths of the training values, which are values of
+    the table themselves; each text value is a bin, and so are missing values.  Both
+    tables are counted in one pass, one row per feature, bin and task.
+    """
+    numeric, strings = split_columns(train, [ID, LABEL])
+    edges = exact_quantiles(train, numeric, [k / 10 for k in range(1, 10)], position=_tenth) if numeric else {}
+
+    def bin_of(c: str) -> F.Column:
+        if c in strings:
+            return F.concat(F.lit("="), F.col(c))
+        value = F.col(c).cast("double")
+        below = [F.when(value > e, 1).otherwise(0) for e in sorted({e for e in edges[c] if e is not None})]
+        return F.when(value.isNotNull() & ~F.isnan(value), sum(below, F.lit(0)).cast("string"))
+
+    columns = [*numeric, *strings]
+    bins = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), bin_of(c).alias("bin")) for c in columns)))
+    rows = train.select(F.lit(1).alias("t"), *columns).unionByName(score.select(F.lit(0).alias("t"), *columns))
+    counts = rows.select("t", bins.alias("b")).groupBy("b.column_name", "b.bin").agg(
+        F.sum("t").alias("t"), F.sum(1 - F.col("t")).alias("s"))
+    totals = counts.groupBy("column_name").agg(F.sum("t").alias("all_t"), F.sum("s").alias("all_s"))
+    share = lambda n, of: F.greatest(F.coalesce(F.try_divide(F.col(n), F.col(of)), F.lit(0.0)), F.lit(0.0001))
+    t, s = share("t", "all_t"), share("s", "all_s")
+    return counts.join(F.broadcast(totals), "column_name").groupBy("column_name").agg(F.sum((s - t) * F.log(s / t)).alias("psi"))
+
+
 def scoring_job(spark: SparkSession, train_path: str, score_path: str, out: str) -> str:
     """Read both application tables, fit on the training part, write ``SK_ID_CURR, TARGET`` CSV."""
     score = spark.read.schema(LOAN_SCORE).parquet(score_path)
@@ -174,6 +241,14 @@ def run_model_comparison(spark: SparkSession, base: str) -> DataFrame:
     return model_comparison(read_table(spark, base, "loan_train"), fitted_models(spark, train_path))
 
 
+def run_risk_deciles(spark: SparkSession, base: str) -> DataFrame:
+    return risk_deciles(read_table(spark, base, "loan_train"), fitted_models(spark, f"{base}/loan_train.parquet"))
+
+
+def run_feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    return feature_drift(*_tables(spark, base))
+
+
 def run_scoring_submission(spark: SparkSession, base: str) -> DataFrame:
     out = scoring_job(spark, f"{base}/loan_train.parquet", f"{base}/loan_score.parquet",
                       run_dir(spark, "credit_scoring_submission"))

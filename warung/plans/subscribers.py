@@ -9,6 +9,9 @@ work folder and every statistic reads that instead of replaying the shuffle.
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,38 +42,76 @@ def latest_snapshot(raw: DataFrame) -> DataFrame:
     return cleanse.latest_per_key(raw, ["customerID"], "UpdatedAt")
 
 
+@dataclass(frozen=True)
+class Cleansing:
+    """Fill values and outlier fences found in labelled rows, to cleanse any rows alike."""
+
+    fills: dict[str, float | None]
+    fences: dict[str, list[float | None]]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without missing numbers, with outliers capped and local spellings replaced."""
+        capped = cleanse.cap_outliers(cleanse.fill_with(rows, self.fills), self.fences)
+        return cleanse.standardize_values(capped, STANDARD_VALUES)
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write the values as one JSON line to a new folder."""
+        return write_table(spark.createDataFrame([(json.dumps(asdict(self)),)], "cleansing string").coalesce(1), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Cleansing:
+        return cls(**json.loads(spark.read.parquet(path).first()[0]))
+
+
+def fit_cleansing(labelled: DataFrame, exact: bool = True) -> Cleansing:
+    """Medians of the charges, then fences of the filled numbers; tenure has a fixed fill value."""
+    charges = ["MonthlyCharges", "TotalCharges"]
+    fills = {"tenure": TENURE_FILL, **cleanse.medians(labelled, charges, exact=exact)}
+    fences = cleanse.iqr_fences(cleanse.fill_with(labelled, fills), SUBSCRIBER_NUMERIC, exact=exact)
+    return Cleansing(fills, {c: list(values) for c, values in fences.items()})
+
+
 def cleanse_subscribers(raw: DataFrame, exact: bool = True, checkpoint: bool = True) -> DataFrame:
     """The seven cleansing steps; see the module docstring."""
-    latest = latest_snapshot(raw.filter(id_is_valid()))
-    labelled = cleanse.fill_constant(latest.filter(F.col("Churn").isNotNull()), {"tenure": TENURE_FILL})
+    labelled = latest_snapshot(raw.filter(id_is_valid())).filter(F.col("Churn").isNotNull())
     if checkpoint:
         ensure_checkpoint_dir(labelled.sparkSession)
         labelled = labelled.checkpoint(eager=True)
-    charges = ["MonthlyCharges", "TotalCharges"]
-    imputed = cleanse.fill_with(labelled, cleanse.medians(labelled, charges, exact=exact))
-    fences = cleanse.iqr_fences(imputed, SUBSCRIBER_NUMERIC, exact=exact)
-    capped = cleanse.cap_outliers(imputed, fences)
-    return cleanse.standardize_values(capped, STANDARD_VALUES)
+    return fit_cleansing(labelled, exact).apply(labelled)
 
 
 def cleansing_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
-    """Read the export, write the clean table and the rows set aside for invalid ids."""
+    """Read the export and write the clean table, the rows set aside, and what was fitted.
+
+    Latest rows without a label, and those with an invalid id, are set aside as they are.
+    """
     raw = read_table(spark, base, "subscribers_raw")
-    clean_path, quarantine_path = f"{out}/clean", f"{out}/invalid_ids"
-    write_table(raw.filter(~id_is_valid()), quarantine_path)
-    write_table(cleanse_subscribers(raw), clean_path)
-    return {"clean": clean_path, "invalid_ids": quarantine_path}
+    paths = {name: f"{out}/{name}" for name in ("clean", "invalid_ids", "unlabelled", "cleansing")}
+    write_table(raw.filter(~id_is_valid()), paths["invalid_ids"])
+    ensure_checkpoint_dir(spark)
+    # Both parts come from one choice of latest rows, so no id can be in both.
+    latest = latest_snapshot(raw.filter(id_is_valid())).checkpoint(eager=True)
+    labelled = latest.filter(F.col("Churn").isNotNull())
+    write_table(latest.filter(F.col("Churn").isNull()), paths["unlabelled"])
+    fitted = fit_cleansing(labelled)
+    fitted.save(spark, paths["cleansing"])
+    write_table(fitted.apply(labelled), paths["clean"])
+    return paths
 
 
-_clean_paths: dict[tuple[str, str], str] = {}
+_outputs: dict[tuple[str, str], dict[str, str]] = {}
 
 
-def clean_table_path(spark: SparkSession, base: str) -> str:
-    """Where the clean table of ``base`` was written; the job runs once per application."""
+def job_outputs(spark: SparkSession, base: str) -> dict[str, str]:
+    """Where the cleansing job wrote its tables for ``base``; it runs once per application."""
     key = (spark.sparkContext.applicationId, table_version(read_table(spark, base, "subscribers_raw")))
-    if key not in _clean_paths:
-        _clean_paths[key] = cleansing_job(spark, base, run_dir(spark, "subscriber_cleansing"))["clean"]
-    return _clean_paths[key]
+    if key not in _outputs:
+        _outputs[key] = cleansing_job(spark, base, run_dir(spark, "subscriber_cleansing"))
+    return _outputs[key]
+
+
+def clean_table_path(spark: SparkSession, base: str) -> str:
+    return job_outputs(spark, base)["clean"]
 
 
 def clean_table(spark: SparkSession, base: str) -> DataFrame:
