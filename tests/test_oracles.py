@@ -69,6 +69,8 @@ CASES = [
     (market.run_order_reconciliation, market.ORDER_RECONCILIATION_SQL, False),
     (baskets.run_bought_together, baskets.BOUGHT_TOGETHER_SQL, False),
     (baskets.run_buyer_segments, baskets.BUYER_SEGMENTS_SQL, False),
+    (cases.run_revisions, cases.REVISIONS_SQL, False),
+    (cases.run_published_check, cases.PUBLISHED_CHECK_SQL, False),
     (retail.run_sales_cleansing, retail.SALES_CLEANSING_SQL, False),
 ]
 

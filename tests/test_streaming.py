@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.helpers import assert_same_rows, data_dir
 from warung.plans import cases, market, retail, subscribers
@@ -78,20 +79,18 @@ def test_case_stream_replaces_regions_on_newer_fetch(spark):
     assert spark.read.parquet(quarantine).count() == cases.quarantine(feed).count()
 
 
-def test_sink_ignores_uncommitted_attempts_and_replays(spark):
-    from pyspark.sql import types as T
-
-    from warung.streaming.sink import COMMITS, latest_by_key, write_batch
+def test_replayed_and_replacing_batches(spark):
+    from warung.streaming.sink import append_to, latest_by_group, latest_by_key
 
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
     table = os.path.join(tempfile.mkdtemp(prefix="sink-"), "table")
     assert latest_by_key(spark, table, ["k"], schema).count() == 0
-    write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), table, 0)
+    batch = lambda *rows: spark.createDataFrame(rows, schema)
+    append_to(table)(batch(("a", 1), ("a", 2), ("b", 2), (None, 3)), 0)
     # Batch 1 is written twice, as after a restart that replays it.
-    write_batch(spark.createDataFrame([("a", 10)], schema), table, 1)
-    write_batch(spark.createDataFrame([("a", 10)], schema), table, 1)
-    # An attempt cut short before its commit row: its rows must never be read.
-    spark.createDataFrame([("a", 99), ("c", 5)], schema).write.parquet(f"{table}/batch_id=2/attempt=cut")
-    rows = sorted(tuple(r) for r in latest_by_key(spark, table, ["k"], schema).collect())
-    assert rows == [("a", 10), ("b", 2)]
-    assert spark.read.parquet(f"{table}/{COMMITS}").count() == 3
+    append_to(table)(batch(("a", 10), (None, 4), (None, 5)), 1)
+    append_to(table)(batch(("a", 10), (None, 4), (None, 5)), 1)
+    by_key = {r.k: r.v for r in latest_by_key(spark, table, ["k"], schema).collect()}
+    assert by_key["a"] == 10 and by_key["b"] == 2 and by_key[None] in (4, 5)
+    rows = sorted((str(r.k), r.v) for r in latest_by_group(spark, table, "k", schema).collect())
+    assert rows == [("None", 4), ("None", 5), ("a", 10), ("b", 2)]

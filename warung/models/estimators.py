@@ -51,26 +51,3 @@ def boosted_trees(rounds: int = 100, max_depth: int = 3, step: float = 0.1, seed
                   max_bins: int = 64, features: str = "features", label: str = "label") -> GBTClassifier:
     return GBTClassifier(featuresCol=features, labelCol=label, maxIter=rounds, maxDepth=max_depth,
                          stepSize=step, seed=seed, maxBins=max_bins)
-
-
-def tune_threshold(model, train, label: str = "label", candidates: int = 99):
-    """Set a fitted binary pipeline's cut-off to the one with the best training accuracy.
-
-    Candidate cut-offs are quantiles of the training probabilities plus the two
-    extremes (always 0, always 1) and 0.5; all are scored in one aggregate pass.
-    Ties go to the cut-off closest to 0.5.  Returns the chosen threshold.
-    """
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.sql import functions as F
-
-    scored = model.transform(train).select(F.col(label).alias("y"),
-                                           vector_to_array("probability")[1].alias("p1"))
-    probs = [i / (candidates + 1) for i in range(1, candidates + 1)]
-    qs = scored.agg(F.percentile_approx("p1", probs, 10_000).alias("q")).first()["q"] or []
-    cuts = sorted({0.5, 1.0, -1e-12, *qs})
-    row = scored.agg(*[F.avg(((F.col("p1") > F.lit(t)).cast("double") == F.col("y")).cast("double")).alias(f"a{i}")
-                       for i, t in enumerate(cuts)]).first()
-    best = max(range(len(cuts)), key=lambda i: (row[f"a{i}"] or 0.0, -abs(cuts[i] - 0.5)))
-    threshold = min(max(cuts[best], 0.0), 1.0)
-    model.stages[-1].setThreshold(threshold)
-    return threshold

@@ -18,8 +18,8 @@ from warung.functions.text import strip_prefix
 from warung.operators import reshape
 from warung.operators import timeseries as ts
 from warung.session import run_dir
-from warung.sources.case_feed import national_fields, region_doc, unusable, with_region_doc
-from warung.sources.files import write_table
+from warung.sources.case_feed import document_fields, is_object, national_fields, region_doc, unusable, with_region_doc
+from warung.sources.files import scan_case_documents, write_table
 from warung.sources.tables import read_table
 
 
@@ -34,13 +34,14 @@ def latest_region_docs(feed: DataFrame) -> DataFrame:
     """One parsed document per region: its latest valid fetch.
 
     The winner per region is chosen from small columns only (id, region, fetch
-    time); bodies are parsed in full just for the winners, joined back by id.
+    time); bodies are parsed in full just for the winners, joined back by id.  Documents
+    without a region form a region of their own.
     """
     valid = (feed.filter((F.col("kind") == "region") & unusable().isNull())
              .select("doc_id", "region", "fetched_at"))
     winners = valid.groupBy("region").agg(
         F.max_by("doc_id", F.struct("fetched_at", "doc_id")).alias("doc_id"))
-    chosen = feed.filter(F.col("kind") == "region").join(winners, ["region", "doc_id"], "left_semi")
+    chosen = feed.filter(F.col("kind") == "region").join(winners, "doc_id", "left_semi")
     return chosen.select("region", "doc_id", "fetched_at", region_doc().alias("doc"))
 
 
@@ -74,10 +75,58 @@ def national_summary(feed: DataFrame) -> DataFrame:
 def key_profile(feed: DataFrame) -> DataFrame:
     """Documents per (kind, top-level key) over bodies that parse as JSON objects."""
     keys = F.array_distinct(F.json_object_keys("body"))
-    return (feed.select("kind", F.explode(keys).alias("key"))
+    return (feed.where(is_object()).select("kind", F.explode(keys).alias("key"))
             .groupBy("kind", "key").agg(F.count(F.lit(1)).alias("documents")))
 
 
+def revisions(feed: DataFrame) -> DataFrame:
+    """Daily counts that differ from the region's document before; a missing day counts as null.
+
+    Each day of a region is compared along its documents.  A document is told from the one
+    before by its place in the region, so a day that vanishes or comes back is seen too.
+    """
+    docs = (feed.where("kind = 'region'").where(unusable().isNull())
+            .select("doc_id", "region", "fetched_at", region_doc()["list_perkembangan"].alias("days")))
+    place = Window.partitionBy("region").orderBy("fetched_at", "doc_id")
+    order = docs.select("doc_id", "region", "fetched_at").withColumns({
+        "place": F.row_number().over(place), "next_id": F.lead("doc_id").over(place), "next_at": F.lead("fetched_at").over(place)})
+    records = (docs.select("doc_id", F.posexplode("days").alias("pos", "r")).where("r.tanggal is not null")
+               .groupBy("doc_id", utc_date_from_millis("r.tanggal").alias("tanggal"))
+               .agg(F.min_by(F.struct(F.col("r.KASUS").alias("n")), "pos")["n"].alias("n")))
+    told = records.join(order, "doc_id")
+    # Each count stands once as the later and once as the earlier one of two documents.
+    later = told.where("place > 1").select("doc_id", "tanggal", "region", "fetched_at", F.col("n").alias("new"), F.lit(None).cast("long").alias("old"))
+    earlier = told.where("next_id is not null").select(
+        F.col("next_id").alias("doc_id"), "tanggal", "region", F.col("next_at").alias("fetched_at"), F.lit(None).cast("long").alias("new"), F.col("n").alias("old"))
+    both = later.unionByName(earlier).groupBy("doc_id", "tanggal", "region", "fetched_at").agg(
+        F.max("old").alias("kasus_lama"), F.max("new").alias("kasus_baru"))
+    return both.where(~F.col("kasus_lama").eqNullSafe(F.col("kasus_baru")))
+
+
+def published_check(feed: DataFrame) -> DataFrame:
+    """Each region's published total against the sum of its days: what the daily series misses."""
+    docs = latest_region_docs(feed)
+    days = daily_from_docs(docs).groupBy(F.col("region").alias("of")).agg(F.sum("kasus_baru").alias("sum"))
+    total = F.coalesce("sum", F.lit(0).cast("long"))
+    published = docs.select("region", "doc.kasus_total", "doc.kasus_tanpa_tgl")
+    return published.join(days, F.col("region").eqNullSafe(F.col("of")), "left").select(
+        "region", "kasus_total", "kasus_tanpa_tgl", total.alias("jumlah_harian"),
+        (F.col("kasus_total") - F.coalesce("kasus_tanpa_tgl", F.lit(0)) - total).alias("selisih"))
+
+
+def document_report(feed: DataFrame) -> DataFrame:
+    """One row per document with its top-level fields, or its whole text if it is unreadable."""
+    return feed.select("doc_id", *(c.alias(n) for n, c in document_fields().items()),
+                       F.when(~is_object(), F.col("body")).alias("unreadable"))
+
+
+def document_files_job(spark: SparkSession, path: str, out: str) -> dict[str, str]:
+    """Read landed JSON document files, write the report on them and the daily table."""
+    feed = scan_case_documents(spark, path)
+    return {"documents": write_table(document_report(feed), f"{out}/documents"),
+            "daily": write_table(daily(feed), f"{out}/daily")}
+
+
 def feed_quality(feed: DataFrame) -> DataFrame:
     """Per region: documents, unreadable ones, and gaps and repeats in the chosen series."""
     docs = feed.filter((F.col("kind") == "region") & F.col("region").isNotNull()).withColumn("reason", unusable())
@@ -177,6 +226,14 @@ def run_key_profile(spark: SparkSession, base: str) -> DataFrame:
     return key_profile(_feed(spark, base))
 
 
+def run_revisions(spark: SparkSession, base: str) -> DataFrame:
+    return revisions(_feed(spark, base))
+
+
+def run_published_check(spark: SparkSession, base: str) -> DataFrame:
+    return published_check(_feed(spark, base))
+
+
 def run_feed_quality(spark: SparkSession, base: str) -> DataFrame:
     return feed_quality(_feed(spark, base))
 
@@ -216,7 +273,7 @@ def run_peak_week(spark: SparkSession, base: str) -> DataFrame:
 _VALID_REGION_DOCS = """
 docs AS (
   SELECT doc_id, region, fetched_at, body FROM case_feed
-  WHERE kind = 'region' AND region IS NOT NULL
+  WHERE kind = 'region'
     AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.list_perkembangan') = 'ARRAY' ELSE false END)
 ), latest AS (
   SELECT * FROM docs QUALIFY row_number() OVER (PARTITION BY region ORDER BY fetched_at DESC, doc_id DESC) = 1
@@ -405,3 +462,35 @@ SELECT c.region, CAST(c.documents AS BIGINT) AS documents, CAST(c.invalid AS BIG
 FROM counts c LEFT JOIN latest l ON c.region = l.region
 LEFT JOIN series s ON l.region = s.region LEFT JOIN nulls n ON l.region = n.region
 """
+
+REVISIONS_SQL = """
+WITH docs AS (
+  SELECT doc_id, region, fetched_at, body,
+         lag(doc_id) OVER (PARTITION BY region ORDER BY fetched_at, doc_id) AS before
+  FROM case_feed
+  WHERE kind = 'region'
+    AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.list_perkembangan') = 'ARRAY' ELSE false END)
+), recs AS (
+  SELECT doc_id, pos, json_extract(body, '$.list_perkembangan[' || pos || ']') AS r
+  FROM (SELECT doc_id, body, unnest(range(CAST(json_array_length(body, '$.list_perkembangan') AS BIGINT))) AS pos FROM docs)
+), days AS (
+  SELECT doc_id, CAST(epoch_ms(CAST(r->>'tanggal' AS BIGINT)) AS DATE) AS tanggal, CAST(r->>'KASUS' AS BIGINT) AS n
+  FROM recs WHERE r->>'tanggal' IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY doc_id, tanggal ORDER BY pos) = 1
+), dates AS (
+  SELECT d.doc_id, tanggal FROM docs d JOIN days USING (doc_id) WHERE before IS NOT NULL
+  UNION SELECT d.doc_id, tanggal FROM docs d JOIN days e ON d.before = e.doc_id
+)
+SELECT d.doc_id, t.tanggal, d.region, d.fetched_at, o.n AS kasus_lama, c.n AS kasus_baru
+FROM dates t JOIN docs d USING (doc_id)
+LEFT JOIN days o ON o.doc_id = d.before AND o.tanggal = t.tanggal
+LEFT JOIN days c ON c.doc_id = d.doc_id AND c.tanggal = t.tanggal
+WHERE o.n IS DISTINCT FROM c.n
+"""
+
+PUBLISHED_CHECK_SQL = _with_daily("""
+, sums AS (SELECT region, sum(kasus_baru) AS n FROM daily GROUP BY region),
+published AS (SELECT region, CAST(body->>'kasus_total' AS BIGINT) AS total, CAST(body->>'kasus_tanpa_tgl' AS BIGINT) AS undated FROM latest)
+SELECT p.region, total, undated, CAST(coalesce(n, 0) AS BIGINT), CAST(total - coalesce(undated, 0) - coalesce(n, 0) AS BIGINT)
+FROM published p LEFT JOIN sums s ON p.region IS NOT DISTINCT FROM s.region
+""")

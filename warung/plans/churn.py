@@ -86,7 +86,8 @@ def fit_models(clean: DataFrame, out: str, rf_trees: int = 100, rf_depth: int =
     numeric, strings = features.split_columns(frame, [ID, LABEL, "label", "split"])
     train = frame.filter(F.col("split") == "train")
     n_train = train.count()
-    prep = features.fit_shared_features(train, numeric, strings)
+    # Codes come from the whole clean table, as in the label encoding, so a rare value does not shift them.
+    prep = features.fit_shared_features(frame, numeric, strings)
     bins = features.bins_needed(prep)
     specs = {
         "logistic": estimators.logistic(n_train, max_iter=100),

@@ -194,11 +194,7 @@ def recency_features(activity: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
 
 
 def recency_training(activity: DataFrame, model_path: str, seed: int = 0, test_size: float = 0.25) -> DataFrame:
-    """Fit an L2 logistic model on the training split, save it, and report both splits.
-
-    The decision cut-off is tuned on the training split (these features separate
-    the classes only weakly, and a 0.5 cut-off can do worse than the base rate).
-    """
+    """Fit an L2 logistic model on the training split, save it, and report both splits."""
     from warung.functions.hashing import split_label
     from warung.models import estimators, features
     from warung.models.metrics import confusion, micro_scores
@@ -207,7 +203,6 @@ def recency_training(activity: DataFrame, model_path: str, seed: int = 0, test_s
     train = df.filter(F.col("split") == "train")
     cols = ["Average_Transaction_Amount", "Count_Transaction", "Year_Diff"]
     model = features.encoding_pipeline(cols, [], estimators.logistic(train.count())).fit(train)
-    estimators.tune_threshold(model, train)
     model.write().save(model_path)
     cm = confusion(model.transform(df), by=["split"])
     return cm.join(micro_scores(cm, ["split"]), "split")

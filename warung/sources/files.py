@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from warung.sources.schemas import CASE_FEED
+
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
              null_tokens: tuple[str, ...] = ()) -> DataFrame:
@@ -52,6 +55,19 @@ def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType, mu
             .option("columnNameOfCorruptRecord", "_corrupt_record").schema(schema).json(path))
 
 
+def scan_case_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Landed case documents, one file each, in folders named for what was known when they were fetched.
+
+    A document lies at ``kind=<kind>/region=<region>/fetched_at=<time>/doc_id=<id>/``; the
+    columns come from these names with declared types, and ``body`` is the file's whole text
+    but for the line break that ends the file.
+    """
+    known = T.StructType([f for f in CASE_FEED.fields if f.name != "body"])
+    schema = T.StructType([T.StructField("value", T.StringType()), *known.fields])
+    files = spark.read.schema(schema).text(path, wholetext=True)
+    return files.select(*known.names, F.regexp_replace("value", r"\n\z", "").alias("body")).select(CASE_FEED.names)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a folder of CSV part files with a header row; spaces in values are kept.
 

@@ -1,11 +1,8 @@
 """Structured Streaming jobs that keep report tables current as input rows land.
 
 Each job reads its input folder as an append-only file stream, keeps running
-state in Spark's checkpointed state store, and hands every micro-batch's changed
-rows to ``foreachBatch``.  Each attempt at a batch writes a new folder under
-``batch_id=N`` and then records a commit row; readers take one committed attempt
-per batch, so a batch replayed after a restart is neither lost nor counted
-twice, and no earlier output is overwritten.  Together with the checkpoint that
-gives exactly-once results.  Readers resolve the current table as the newest
-batch's row per key.
+state in Spark's checkpointed state store, and appends every micro-batch's changed rows
+to a plain Parquet table with the number of the batch.  Readers take the newest batch's
+row per key, so a batch replayed after a restart is neither lost nor counted twice.
+Together with the checkpoint that gives exactly-once results.
 """

@@ -18,7 +18,7 @@ from warung.plans import cases as case_plans
 from warung.plans.retail import FINISHED
 from warung.sources.case_feed import with_region_doc
 from warung.sources.schemas import CASE_FEED, MARKET_ORDERS, RETAIL_ORDERS, SUBSCRIBERS_RAW
-from warung.streaming.sink import latest_batch_rows, latest_by_key, run_to_end, versioned_writer, write_batch
+from warung.streaming.sink import append_to, latest_by_group, latest_by_key, run_to_end
 
 YEARLY_SALES = T.StructType([T.StructField("years", T.IntegerType()), T.StructField("sales", T.DecimalType(28, 2)),
                              T.StructField("number_of_order", T.LongType())])
@@ -53,7 +53,7 @@ def retail_yearly_sales(spark: SparkSession, source: str, checkpoint: str, table
     agg = (lines.filter(F.col("order_status") == FINISHED)
            .groupBy(F.year("order_date").alias("years"))
            .agg(F.sum("sales").alias("sales"), F.count("order_id").alias("number_of_order")))
-    run_to_end(_start(agg, versioned_writer(table), checkpoint))
+    run_to_end(_start(agg, append_to(table), checkpoint))
     return latest_by_key(spark, table, ["years"], YEARLY_SALES)
 
 
@@ -64,7 +64,7 @@ def market_monthly_orders(spark: SparkSession, source: str, checkpoint: str, tab
     agg = (orders.filter(F.col("created_at") >= F.lit(start).cast("timestamp_ntz"))
            .groupBy(year_month("created_at").alias("tahun_bulan"))
            .agg(F.count(F.lit(1)).alias("jumlah_transaksi"), F.sum("total").alias("total_nilai_transaksi")))
-    run_to_end(_start(agg, versioned_writer(table), checkpoint))
+    run_to_end(_start(agg, append_to(table), checkpoint))
     return latest_by_key(spark, table, ["tahun_bulan"], MONTHLY_ORDERS).orderBy("tahun_bulan")
 
 
@@ -76,7 +76,7 @@ def subscriber_latest(spark: SparkSession, source: str, checkpoint: str, table:
     agg = (rows.groupBy("customerID")
            .agg(F.max_by(F.struct(*others), F.col("UpdatedAt")).alias("r"))
            .select("customerID", "r.*"))
-    run_to_end(_start(agg, versioned_writer(table), checkpoint))
+    run_to_end(_start(agg, append_to(table), checkpoint))
     return latest_by_key(spark, table, ["customerID"], SUBSCRIBERS_RAW)
 
 
@@ -90,7 +90,7 @@ def case_daily_upsert(spark: SparkSession, source: str, checkpoint: str, table:
     """
     feed = _stream(spark, source, CASE_FEED, files_per_batch, pattern)
     docs = with_region_doc(feed)
-    latest = (docs.filter(F.col("reason").isNull() & F.col("region").isNotNull())
+    latest = (docs.filter(F.col("reason").isNull())
               .groupBy("region")
               .agg(F.max_by(F.struct("doc_id", "fetched_at", "body"), F.struct("fetched_at", "doc_id")).alias("b"))
               .select("region", "b.doc_id", "b.fetched_at", "b.body"))
@@ -100,11 +100,11 @@ def case_daily_upsert(spark: SparkSession, source: str, checkpoint: str, table:
         days = case_plans.daily_from_docs(chosen)
         # A row without a date records that this batch replaced the region, even by no days.
         replaced = chosen.select("region", *(F.lit(None).cast(days.schema[c].dataType).alias(c) for c in days.columns[1:]))
-        write_batch(days.unionByName(replaced), table, batch_id)
+        append_to(table)(days.unionByName(replaced), batch_id)
 
     bad = docs.filter(F.col("reason").isNotNull()).select("doc_id", "region", "fetched_at", "reason")
     bad_query = (bad.writeStream.outputMode("append").format("parquet").option("path", quarantine)
                  .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start())
     run_to_end(_start(latest, write, f"{checkpoint}/daily"))
     run_to_end(bad_query)
-    return latest_batch_rows(spark, table, "region", DAILY_CASES).filter(F.col("tanggal").isNotNull())
+    return latest_by_group(spark, table, "region", DAILY_CASES).filter(F.col("tanggal").isNotNull())

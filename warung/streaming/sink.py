@@ -1,40 +1,24 @@
-"""Batch-versioned sink and its reader.
+"""Micro-batches as plain Parquet, and the current table read from them.
 
-Nothing is ever overwritten or deleted.  Each attempt at a micro-batch writes a
-new ``<table>/batch_id=<id>/attempt=<uuid>`` folder and, only after that write
-succeeded, appends one row ``(batch_id, attempt)`` to ``<table>/_commits``.
-Readers keep, per batch, the rows of one committed attempt: a write cut short
-by a failure has no commit row and is ignored, and a batch replayed after a
-restart (same input, same rows) is not counted twice.
+Every batch is appended to one table with its number in ``batch_id``; nothing is
+overwritten.  The current row of a key is the one of its newest batch.  A batch that is
+replayed after a restart appends equal rows with an equal number, which changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-COMMITS = "_commits"
-_COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-
-
-def write_batch(out: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as a new attempt folder, then record the commit."""
-    attempt = uuid.uuid4().hex
-    out.write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/attempt={attempt}")
-    (out.sparkSession.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
-     .coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}"))
 
-
-def versioned_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch with :func:`write_batch`."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(transform(batch) if transform else batch, table, batch_id)
-    return write
+def append_to(table: str):
+    """A ``foreachBatch`` function that appends each batch to ``table``."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+    return append
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -44,36 +28,25 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text or "does not exist" in text
-
-
 def _read(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Rows of one committed attempt per batch, with their ``batch_id``."""
-    full = T.StructType([*schema.fields, *_COMMIT_SCHEMA.fields])
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
-        data = spark.read.schema(full).parquet(table)
-        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{table}/{COMMITS}")
-    except Exception as exc:  # no batch has committed yet
-        if _missing(exc):
-            return spark.createDataFrame([], T.StructType([*schema.fields, _COMMIT_SCHEMA["batch_id"]]))
-        raise
-    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no batch has arrived yet
 
 
 def latest_by_key(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current rows: for each key, the row written by the newest batch."""
-    df = _read(spark, table, schema)
-    cols = [f.name for f in schema.fields]
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch_id").alias("r"))
-    return best.select(*keys, "r.*").select(*cols)
+    """For each key, the row of its newest batch."""
+    others = [f.name for f in schema.fields if f.name not in keys]
+    best = _read(spark, table, schema).groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("row"))
+    return best.select(*keys, "row.*").select(*schema.names)
 
 
-def latest_batch_rows(spark: SparkSession, table: str, group: str, schema: T.StructType) -> DataFrame:
-    """Current rows when a batch replaces a whole group: the group's newest batch only."""
-    df = _read(spark, table, schema)
-    w = Window.partitionBy(group)
-    return (df.withColumn("_newest", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_newest"))
-            .select(*[f.name for f in schema.fields]))
+def latest_by_group(spark: SparkSession, table: str, group: str, schema: T.StructType) -> DataFrame:
+    """For each group, all distinct rows of its newest batch; earlier ones are replaced as a whole."""
+    newest = F.max("batch_id").over(Window.partitionBy(group))
+    rows = _read(spark, table, schema).distinct().withColumn("newest", newest)
+    return rows.where("batch_id = newest").select(*schema.names)
