@@ -60,6 +60,22 @@ def test_rules_find_poor_texts_without_labels():
     assert total[0] > 0 > max(total[1], total[2])
 
 
+@pytest.mark.parametrize("texts", [10, 1_000, 1_000_000])
+@pytest.mark.parametrize("faulty", [0, 0.0001, 0.01, 0.3])
+def test_rules_keep_good_texts_of_clean_and_of_dirty_corpora(texts, faulty):
+    # The first rule supports, seven accuse.  Most faulty texts have two faults, some good ones lack support.
+    votes = np.zeros((9, 8), int)
+    votes[:2, 0] = 1, 0
+    for fault in range(7):
+        votes[2 + fault, [1 + fault, 1 + (fault + 1) % 7]] = -1
+    weight = np.array([0.95, 0.05, *[faulty / 7] * 7]) * texts * np.array([1 - faulty] * 2 + [1] * 7)
+    prior, odds = quality_rules.estimate_rules(votes, weight, np.arange(8) == 0)
+    total = prior + np.array([sum(odds[r][v + 1] for r, v in enumerate(row)) for row in votes])
+    assert total[0] > 0 > total[2:].max()
+    # Where most texts without support are faulty, the lack of it may decide.
+    assert total[1] > 0 or faulty == 0.3
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = {}
     for i, text in enumerate(TEXTS):

@@ -97,21 +97,32 @@ def rule_votes(s: Column) -> dict[str, Column]:
     }
 
 
-def estimate_rules(votes: np.ndarray, weight: np.ndarray, rounds: int = 500) -> tuple[float, np.ndarray]:
+#: Rules that vote for good texts; the others only accuse.
+SUPPORTING = ("prose",)
+
+# Chances of the votes -1, 0 and 1 that the estimation starts from.
+_SUPPORT = {True: (0.01, 0.29, 0.7), False: (0.05, 0.85, 0.1)}
+_ACCUSE = {True: (0.01, 0.98, 0.01), False: (0.3, 0.69, 0.01)}
+
+
+def estimate_rules(votes: np.ndarray, weight: np.ndarray, supporting: np.ndarray | None = None,
+                   rounds: int = 500) -> tuple[float, np.ndarray]:
     """How strongly each vote speaks for good quality, learnt without labels.
 
     ``votes`` holds -1, 0 or 1 per rule and ``weight`` how many documents voted so.
+    ``supporting`` tells the rules that can vote for a text, by default those that do.
     Expectation-maximisation estimates each rule's chance of every vote for good and
-    for poor texts.  It starts from the belief that a tenth of the texts are poor and
-    that rules seldom accuse a good text; one document's worth of that belief stays
-    in as smoothing.  An abstention is an outcome like the others: where the
-    rule of good prose abstains, that speaks for a fault.
+    for poor texts.  It starts from the belief that a tenth of the texts are poor, that
+    rules seldom accuse a good text, and that an accusing rule abstains on most texts of
+    either kind; one document's worth of that belief stays in as smoothing.  So a corpus
+    without poor texts keeps its texts, and one with few of them still tells them apart.
+    In the end no accusation may speak for a text, and no support against it.
 
     Returns the prior log-odds and, per rule, the log-odds of votes -1, 0 and 1.
     """
     outcome = np.stack([votes == v for v in (-1, 0, 1)]).astype(float)  # vote, pattern, rule
-    rules = votes.shape[1]
-    belief = {True: np.repeat([[0.01], [0.29], [0.7]], rules, 1), False: np.repeat([[0.3], [0.6], [0.1]], rules, 1)}
+    supporting = (votes == 1).any(0) if supporting is None else supporting
+    belief = {side: np.where(supporting, np.array([_SUPPORT[side]]).T, np.array([_ACCUSE[side]]).T) for side in (True, False)}
     chance, share = dict(belief), 0.9
     evidence = lambda: np.log(chance[True] / chance[False])
     for _ in range(rounds):
@@ -123,7 +134,9 @@ def estimate_rules(votes: np.ndarray, weight: np.ndarray, rounds: int = 500) ->
         before, share = share, float((weight @ good + 0.9) / (weight.sum() + 1))
         if abs(share - before) < 1e-10:
             break
-    return float(np.log(share / (1 - share))), evidence().T
+    found = evidence()
+    found[0], found[2] = np.minimum(found[0], 0), np.maximum(found[2], 0)
+    return float(np.log(share / (1 - share))), found.T
 
 
 def judge_quality(docs: DataFrame, text: str = "text", stats: str = "quality_stats",
@@ -140,7 +153,7 @@ def judge_quality(docs: DataFrame, text: str = "text", stats: str = "quality_sta
     counts = (docs.select(text_stats(F.col(text)).alias("s")).select(*(v.alias(k) for k, v in votes.items()))
               .groupBy(*votes).count().collect())
     prior, odds = estimate_rules(np.array([r[:-1] for r in counts], int).reshape(-1, len(votes)),
-                                 np.array([r["count"] for r in counts], float))
+                                 np.array([r["count"] for r in counts], float), np.array([v in SUPPORTING for v in votes]))
     s = F.col(stats)
     total = F.lit(prior)
     for vote, (poor, neither, good) in zip(rule_votes(s).values(), odds.tolist()):
