@@ -76,21 +76,51 @@ def test_rules_keep_good_texts_of_clean_and_of_dirty_corpora(texts, faulty):
     assert total[1] > 0 or faulty == 0.3
 
 
-def test_near_duplicates_match_all_pairs(docs):
-    sets = {}
-    for i, text in enumerate(TEXTS):
+def plain_groups(texts, size, percent):
+    """Smallest row that links reach from each text, and the size of its set of runs, by comparing all pairs."""
+    sets = []
+    for text in texts:
         words = WORD.findall(_lower(text or ""))
-        sets[i] = {tuple(words[k:k + 3]) for k in range(len(words) - 2)} if len(words) > 2 else {tuple(words)} - {()}
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-    rows = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, words=3, percent=85).collect()}
-    assert {i: rows[i].component_id for i in sets} == group
-    assert {i: rows[i].n_shingles for i in sets} == {i: len(s) for i, s in sets.items()}
+        sets.append({tuple(words[k:k + size]) for k in range(len(words) - size + 1)} if len(words) >= size else {tuple(words)} - {()})
+    group = list(range(len(sets)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if both and 100 * both >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((root(a), root(b)))
+                group[high] = low
+    return [(root(i), len(sets[i])) for i in range(len(sets))]
+
+
+def test_near_duplicates_match_all_pairs(docs):
+    rows = {r.doc_id: (r.component_id, r.n_shingles) for r in near_duplicates.near_duplicates(docs, words=3, percent=85).collect()}
+    assert [rows[i] for i in range(len(TEXTS))] == plain_groups(TEXTS, 3, 85)
+
+
+@pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
+def test_large_families_around_the_limit_match_all_pairs(spark, size, percent):
+    pick = random.Random(8)
+    word = lambda: pick.choice(["red", "green", "blue", *(f"w{i}" for i in range(400))])
+    texts = []
+    for _ in range(3):
+        base = [word() for _ in range(110)]
+        for _ in range(150):
+            own = list(base)
+            for _ in range(pick.randint(1, 9)):
+                at = pick.randrange(len(own))
+                own[at:at + 1] = pick.choice([[], [], [word()], [own[at], word()]])
+            texts.append(" ".join(own))
+        texts += texts[-2:]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = {r.doc_id: (r.component_id, r.n_shingles) for r in near_duplicates.near_duplicates(docs, words=size, percent=percent).collect()}
+    want = plain_groups(texts, size, percent)
+    assert len({g for g, _ in want}) > 20
+    assert [rows[i] for i in range(len(texts))] == want
 
 
 @pytest.mark.parametrize("similarity", [0.8, 0.85])

@@ -11,14 +11,16 @@ links reach.  The search goes as follows:
 2. Texts with equal sets are one from here on.
 3. Texts that share a band form a bucket.  Each is compared with one pivot of its
    bucket, not with all others, so thousands of copies make thousands of pairs.
-4. Candidate pairs pass the sketch estimate and then an exact comparison of the full
-   sets.
-5. Buckets whose members are still in different groups try other pivots as long as
-   each turn adds a tenth to the links known, so turns stay few.  At last all remaining
-   pairs across groups that the sketches allow are compared.  No link is given up for
-   the size of a bucket.
-
-A pair at the limit is missed if it shares no band or if its sketches differ too much.
+   Candidates pass the sketch estimate, then an exact comparison of the full sets.
+4. Where a bucket still holds several groups, its members are described by their
+   differences from the pivot.  Two texts that are not both linked to the pivot can only
+   be linked if they share more than half of the differences of either.  So each text is
+   indexed under the few rarest of its differences, and only texts that meet there are
+   compared.  This finds all remaining links of a bucket, whatever its size, without
+   pairing its members.
+
+A pair at the limit is missed if it shares no band, or if it is a pivot's and its sketches
+differ too much and no other text reveals the link.
 The sketch limit is set so that the second chance is below the first: together they are
 under 7 in a million at a similarity of 0.80 and under 5 in 100 million at 0.85.
 
@@ -30,6 +32,7 @@ equal texts.  An empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,12 +115,19 @@ def signature(text: Column, words: int) -> Column:
     return sign(text)
 
 
+def _pair_slices(left: pa.Array, right: pa.Array) -> Iterator[tuple[int, int]]:
+    """Row ranges whose texts on both sides together have a bounded size."""
+    for a, b in slices(left):
+        for c, d in slices(right[a:b]):
+            yield a + c, a + d
+
+
 def linked(a: Column, b: Column, words: int, percent: int) -> Column:
     """Whether the full sets of two texts overlap by at least ``percent`` %."""
     @F.arrow_udf(T.BooleanType())
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for at, to in slices(left):
+        for at, to in _pair_slices(left, right):
             sets = []
             for column in (left[at:to], right[at:to]):
                 row, key = _runs(column, words)
@@ -129,6 +139,31 @@ def linked(a: Column, b: Column, words: int, percent: int) -> Column:
     return compare(a, b)
 
 
+_DIFFERENCES = T.StructType([T.StructField("n", T.LongType()), T.StructField("m", T.LongType()),
+                             T.StructField("keys", T.ArrayType(T.LongType()))])
+
+
+def differences(a: Column, b: Column, words: int) -> Column:
+    """Sizes ``n`` and ``m`` of the sets of two texts, and the keys that only one of them has."""
+    @F.arrow_udf(_DIFFERENCES)
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        sizes, keys = [], []
+        for at, to in _pair_slices(left, right):
+            (row, key), (other, more) = _runs(left[at:to], words), _runs(right[at:to], words)
+            sizes.append([np.bincount(r, minlength=to - at) for r in (row, other)])
+            row, key = np.concatenate([row, other]), np.concatenate([key, more])
+            order = np.lexsort((key, row))
+            row, key = row[order], key[order]
+            same = np.append((row[1:] == row[:-1]) & (key[1:] == key[:-1]), False)
+            alone = ~(same | np.append(False, same[:-1]))[:len(row)]
+            offsets = np.append(0, np.cumsum(np.bincount(row[alone], minlength=to - at))).astype(np.int32)
+            keys.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(key[alone].view(np.int64))))
+        n, m = np.concatenate(sizes, axis=1) if sizes else np.zeros((2, 0), np.int64)
+        return pa.StructArray.from_arrays([pa.array(n), pa.array(m), pa.concat_arrays(keys) if keys else pa.array([], pa.list_(pa.int64()))],
+                                          _DIFFERENCES.names)
+    return compare(a, b)
+
+
 def _apart(a: Column, b: Column) -> Column:
     """Number of bits in which two sketches differ."""
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(BITS // 64)), F.lit(0))
@@ -158,6 +193,46 @@ def _allowed(similarity: float) -> int:
     return int(np.argmax(beyond < _band_loss(similarity)))
 
 
+def links_beyond_pivots(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """All links ``a``, ``b`` between different components within a bucket.
+
+    ``members`` has ``id``, ``bucket`` and ``component``.  With D differences between two
+    texts whose sets have n and m runs, they are linked if ``(100 + percent) * D`` is at
+    most ``(100 - percent) * (n + m)``; and D is what they differ from the pivot, less
+    twice the differences that they share.
+    """
+    split = (members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("bucket", "pivot"))
+    pairs = settled(members.join(split, "bucket").where("id <> pivot").select("pivot", "id", "component").distinct(), "near-duplicates")
+    whole = (pairs.join(texts.select("id", F.col("text").alias("own")), "id")
+             .join(texts.select(F.col("id").alias("pivot"), F.col("text").alias("other")), "pivot"))
+    told = settled(whole.select("pivot", "id", "component", differences(F.col("own"), F.col("other"), words).alias("d"))
+                   .select("pivot", "id", "component", "d.*", F.size("d.keys").alias("apart")), "near-duplicates")
+    within = lambda apart, sizes: (100 + percent) * apart <= (100 - percent) * sizes
+    told = told.withColumn("near", within(F.col("apart"), F.col("n") + F.col("m")))
+
+    # Differences that only one component has cannot link it to another.
+    single = told.select("pivot", "id", "component", F.explode("keys").alias("key"))
+    common = (single.groupBy("pivot", "key").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("pivot", "key", "times"))
+    shared = single.join(common, ["pivot", "key"]).groupBy("pivot", "id").agg(
+        F.sort_array(F.collect_list(F.struct("times", "key")))["key"].alias("shared"))
+    told = settled(told.drop("keys").join(shared, ["pivot", "id"], "left").withColumn(
+        "shared", F.coalesce("shared", F.array().cast("array<bigint>"))), "near-duplicates")
+
+    # A partner that is not near the pivot must share more than this many differences.
+    least = F.floor(((100 + percent) * F.col("apart") + (100 - percent) * (F.col("m") - F.col("n"))) / (2 * (100 + percent)))
+    rarest = F.greatest(F.size("shared") - F.greatest(least, F.lit(0)), F.lit(0)).cast("int")
+    side = lambda name: F.struct("id", "component", "n", "apart", "shared").alias(name)
+    index = told.select("pivot", F.explode(F.slice("shared", F.lit(1), rarest)).alias("key"), side("a"))
+    probes = told.where("not near").select("pivot", F.explode("shared").alias("key"), side("b"))
+    apart = F.col("a.apart") + F.col("b.apart") - 2 * F.size(F.array_intersect("a.shared", "b.shared"))
+    met = index.join(probes, (index["pivot"] == probes["pivot"]) & (index["key"] == probes["key"])
+                     & (F.col("a.component") != F.col("b.component")) & within(apart, F.col("a.n") + F.col("b.n")))
+    direct = told.where("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+    return settled(met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).unionByName(direct).distinct(), "near-duplicates")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in the group, per row of ``docs``.
@@ -183,33 +258,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     pivots = members.join(shared.select("bucket", "p"), "bucket").where("id <> p.id")
     links = confirmed(pivots.select(F.col("id").alias("a"), F.col("p.id").alias("b"), F.col("sketch").alias("sa"), F.col("p.sketch").alias("sb")))
     groups = components(links)
-
-    large = settled(members.join(shared.where("n > 2").select("bucket", F.col("p.id").alias("tried")), "bucket")
-                    .where("id <> tried").drop("tried"), "near-duplicates")
-    every_pair, turn, known = False, 0, links.count()
-    while True:
-        turn += 1
-        grouped = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        split = grouped.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "sketch", "component"), F.xxhash64("id", "bucket", F.lit(turn))).alias("p")).where("low < high")
-        if split.isEmpty():
-            break
-        rest = grouped.join(split.select("bucket", "p"), "bucket")
-        if every_pair:
-            other = rest.select("bucket", F.struct("id", "sketch", "component").alias("q"))
-            rest = rest.drop("p").join(other, "bucket").withColumnRenamed("q", "p").where("component < p.component")
-        else:
-            rest = rest.where("component <> p.component")
-        more = confirmed(rest.select(F.col("id").alias("a"), F.col("p.id").alias("b"), F.col("sketch").alias("sa"), F.col("p.sketch").alias("sb")))
-        found = more.count()
-        if found:
-            links = links.unionByName(more)
-            groups = components(links)
-        if every_pair:
-            break
-        every_pair = 10 * found <= known  # pivots find most links; what they leave is compared in full
-        known += found
+    grouped = members.select("id", "bucket").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    more = links_beyond_pivots(grouped, texts, words, percent)
+    if not more.isEmpty():
+        groups = components(links.unionByName(more))
 
     named = first.select("set_key", F.col("id").alias("first_id"))
     return (signed.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
