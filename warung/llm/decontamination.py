@@ -212,14 +212,16 @@ def _search(sent, cosine: float, common: float, answers: float):
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
                     text: str = "text", cosine: float = 0.5, common: float = 0.6, answers: float = 0.6,
-                    block_items: int = 5_000) -> DataFrame:
+                    block_items: int = 5_000, min_words: int = 5) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share`` for each document that holds a passage of a benchmark item.
 
     ``share`` is the largest part of a passage's words that the document repeats in order.
+    Items of fewer than ``min_words`` words are left out: any text may hold them by chance.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("id"), F.lower(F.coalesce(F.col(text), F.lit(""))).alias("text"))
-    items = benchmark.where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).select(
+    long_enough = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")) >= min_words
+    items = benchmark.where(F.col(item_id).isNotNull() & long_enough).select(
         F.col(item_id).cast("long").alias("item_id"), F.lower(text).alias("text"))
     weight = term_weights(texts, items)
     blocks = math.ceil(items.count() / block_items)
