@@ -10,8 +10,11 @@ Stages run in order, each on all that the one before has kept:
 
 Every stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which ``run``
 writes as Parquet and reads again as the next stage's ``docs``.  All stages but the last
-return the columns they were given.  Stages keep rows with null values where their
-operator does; an empty table stays empty.
+return the columns they were given, whatever their names; the last adds ``mix_copies``.
+
+Stages judge rows, not ids: each gives its rows a key of their own first, so rows
+without an id, and rows that repeat one, are treated like any others.  An empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -28,24 +31,33 @@ from warung.llm.store import settled
 from warung.sources.tables import read_table
 
 
+ROW = "__row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, written so that the keys stay if a step is computed again."""
+    return settled(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-pipeline")
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows whose key is not in ``gone``, without their keys."""
+    return rows.join(gone.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    return judge_quality(docs.select("text", F.struct(*docs.columns).alias("own"))).where("kept").select("own.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
-
-    Rows without an id stay; of rows that repeat an id, one stays.
-    """
-    groups = near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The first row of each group of near duplicates."""
+    rows = keyed(docs)
+    return without(rows, near_duplicates(rows, doc_id=ROW).where(f"{ROW} <> component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of earlier documents; those with no word left go."""
-    cut = remove_repeats(docs, result="__cut")
+    """Documents without passages of earlier rows; those with no word left go."""
+    cut = remove_repeats(keyed(docs), doc_id=ROW, result="__cut")
     changed, text = F.col("__cut.n_removed") > 0, F.col("__cut.text")
     own = {"text": F.when(changed, text).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
@@ -56,15 +68,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = keyed(docs)
+    return without(rows, benchmark_leaks(rows, read_table(spark, sf_dir, "benchmark"), doc_id=ROW))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the training mix, with ``copies``: how often each is taken."""
-    mix = balanced_mix(docs, ["doc_id"], text_size()).where("copies > 0").groupBy(F.col("doc_id").alias("__id")).agg(
-        F.max("copies").alias("copies"))
-    return docs.drop("copies").join(mix, F.col("doc_id").eqNullSafe(F.col("__id"))).drop("__id")
+    """Documents of the training mix, with ``mix_copies``: how often each is taken."""
+    rows = keyed(docs)
+    taken = balanced_mix(rows, [ROW], text_size()).where("copies > 0").select(ROW, F.col("copies").alias("mix_copies"))
+    return rows.join(taken, ROW).drop(ROW)
 
 
 STAGES = [
