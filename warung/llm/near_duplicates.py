@@ -193,6 +193,14 @@ def _allowed(similarity: float) -> int:
     return int(np.argmax(beyond < _band_loss(similarity)))
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` with both texts, ``own`` and ``other``; only the texts that occur in a pair are shuffled."""
+    needed = pairs.select(F.col(a).alias("id")).unionByName(pairs.select(F.col(b).alias("id"))).distinct()
+    some = settled(texts.join(needed, "id", "left_semi"), "near-duplicates")
+    return (pairs.join(some.select(F.col("id").alias(a), F.col("text").alias("own")), a)
+            .join(some.select(F.col("id").alias(b), F.col("text").alias("other")), b))
+
+
 def links_beyond_pivots(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """All links ``a``, ``b`` between different components within a bucket.
 
@@ -204,9 +212,7 @@ def links_beyond_pivots(members: DataFrame, texts: DataFrame, words: int, percen
     split = (members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket", "pivot"))
     pairs = settled(members.join(split, "bucket").where("id <> pivot").select("pivot", "id", "component").distinct(), "near-duplicates")
-    whole = (pairs.join(texts.select("id", F.col("text").alias("own")), "id")
-             .join(texts.select(F.col("id").alias("pivot"), F.col("text").alias("other")), "pivot"))
-    told = settled(whole.select("pivot", "id", "component", differences(F.col("own"), F.col("other"), words).alias("d"))
+    told = settled(with_texts(pairs, texts, "id", "pivot").select("pivot", "id", "component", differences(F.col("own"), F.col("other"), words).alias("d"))
                    .select("pivot", "id", "component", "d.*", F.size("d.keys").alias("apart")), "near-duplicates")
     within = lambda apart, sizes: (100 + percent) * apart <= (100 - percent) * sizes
     told = told.withColumn("near", within(F.col("apart"), F.col("n") + F.col("m")))
@@ -251,14 +257,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         near = settled(pairs.where(_apart(F.col("sa"), F.col("sb")) <= limit).select("a", "b").distinct(), "near-duplicates")
-        left = near.join(texts.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a")
-        whole = left.join(texts.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
-        return settled(whole.where(linked(F.col("ta"), F.col("tb"), words, percent)).select("a", "b"), "near-duplicates")
+        whole = with_texts(near, texts, "a", "b")
+        return settled(whole.where(linked(F.col("own"), F.col("other"), words, percent)).select("a", "b"), "near-duplicates")
 
-    pivots = members.join(shared.select("bucket", "p"), "bucket").where("id <> p.id")
+    members = settled(members.join(shared, "bucket"), "near-duplicates")
+    pivots = members.where("id <> p.id")
     links = confirmed(pivots.select(F.col("id").alias("a"), F.col("p.id").alias("b"), F.col("sketch").alias("sa"), F.col("p.sketch").alias("sb")))
     groups = components(links)
-    grouped = members.select("id", "bucket").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = members.where("n > 2").select("id", "bucket").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     more = links_beyond_pivots(grouped, texts, words, percent)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
