@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from warung.llm import store
 from warung.llm.conversation_repair import choose_edits, faults, repair_conversations
 
 SOUND = re.compile(r"(s?(ua)+)?")
@@ -72,17 +73,14 @@ def expected(rows):
 
 
 @pytest.mark.parametrize("batch", [10_000, 3])
-def test_conversations_of_many_stretches(spark, batch):
+def test_conversations_of_many_stretches(spark, monkeypatch, batch):
     pick = random.Random(5)
     talks = {i: [(pick.choice([None, *range(40)]), r or None, t or None) for r, t in random_turns(pick, pick.randint(1, 30))]
              for i in [None, *range(40)]}
     rows = [(i, *row, "own") for i, talk in talks.items() for row in talk]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, stretch string").repartition(3)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
-    try:
-        found = {r.conv_id: r for r in repair_conversations(turns).collect()}
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    monkeypatch.setitem(store._WRITING, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    found = {r.conv_id: r for r in repair_conversations(turns).collect()}
     assert {i: tuple(r)[1:-1] for i, r in found.items()} == {i: expected(talk) for i, talk in talks.items()}
     for r in found.values():
         assert SOUND.fullmatch("".join(re.findall(r"^(\w)\w*:", r.repaired, re.M)))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from warung.session import run_dir
 
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings while a table is written: free its shuffle files at once, and hand whole texts to Python in small batches.
+_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
 
 def settled(df: DataFrame, job: str) -> DataFrame:
@@ -22,13 +24,15 @@ def settled(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, job)}/{uuid.uuid4().hex}"
-    before = spark.conf.get(_CLEANUP, None)
-    spark.conf.set(_CLEANUP, "true")
+    before = {key: spark.conf.get(key, None) for key in _WRITING}
+    for key, value in _WRITING.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(_CLEANUP)
-        else:
-            spark.conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
