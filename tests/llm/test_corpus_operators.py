@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import random
 import re
 
@@ -169,6 +170,47 @@ def test_base_score_and_probabilities_of_the_language_model(docs):
         assert rows[i].base_score == pytest.approx(want) and rows[i].score < 0
 
 
+def test_language_model_equals_direct_recursion(spark):
+    """The mixed score against a plain recursion over contexts, one binary choice at a time."""
+    depth, texts = 2, ["ab abc", "ab ab b", "", None, "ca é ab"]
+    seen = collections.defaultdict(lambda: [0, 0])
+
+    def choices(text):
+        raw = b" " * depth + b"".join(w.encode() + b" " for w in (text or "").split()) + b" "
+        for i in range(depth, len(raw)):
+            bits = f"{raw[i]:08b}"
+            for j in range(8):
+                yield raw[i - depth:i], bits[:j], int(bits[j])
+
+    below = collections.defaultdict(set)
+    for i, text in enumerate(texts):
+        for context, node, bit in choices(text):
+            for d in range(depth + 1):
+                seen[context[depth - d:], node][bit] += i % 2 == 0
+                if d:
+                    below[context[depth - d + 1:], node].add(context[depth - d:])
+
+    def kt(zeros, ones):
+        return np.prod([*(i + 0.5 for i in range(zeros)), *(i + 0.5 for i in range(ones))]) / math.factorial(zeros + ones)
+
+    def weighted(context, node):
+        own = kt(*seen[context, node])
+        return own if len(context) == depth else (own + np.prod([weighted(c, node) for c in below[context, node]])) / 2
+
+    def chance(context, node, bit, d=0):
+        here = context[depth - d:]
+        counts = seen[here, node]
+        own = (counts[bit] + 0.5) / (sum(counts) + 1)
+        if d == depth:
+            return own
+        stay = kt(*counts) / 2 / weighted(here, node)
+        return stay * own + (1 - stay) * chance(context, node, bit, d + 1)
+
+    df = spark.createDataFrame(list(enumerate(texts)), "slice int, text string")
+    rows = {r.slice: r.language_model.score for r in context_tree.score_texts(df, F.col("slice") % 2 == 0, depth=depth).collect()}
+    assert rows == {i: pytest.approx(sum(np.log10(chance(*c)) for c in choices(t))) for i, t in enumerate(texts)}
+
+
 def test_language_model_knows_the_order_of_words(spark):
     df = spark.createDataFrame([*[(i, "ab cd " * 20) for i in range(5)], (9, "ab ab cd cd " * 10)], "doc_id long, text string")
     rows = {r.doc_id: r.language_model for r in context_tree.score_texts(df, F.col("doc_id") < 9).collect()}

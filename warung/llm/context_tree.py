@@ -6,15 +6,18 @@ contexts of zero to ``depth`` preceding bytes, how often it was 0 and 1 in the t
 texts.  Each context offers its Krichevsky-Trofimov estimate; context-tree weighting
 mixes the estimates of all depths by how well each has described the training data.
 
-Contexts run on across spaces, into the words before; before a text stand spaces.  A
-word's probability depends on the word and the ``depth`` bytes before it.  So the corpus
-is first reduced to its distinct words in context with counts, the tree grows from these,
-and each is scored once.  All these tables grow with the corpus and stay distributed:
-counts, tree levels and scores are joined by key.
+Contexts run on across spaces, into the words before; before a text stand spaces.
+
+Texts are handled in slices of ``SLICE`` bytes.  Each slice is reduced to its distinct words
+and bytes in context, with counts, before anything is shuffled.  The added-up counts
+grow into the tree, and each slice gets back the scores of what it holds, which its texts
+then look up.  All these tables grow with the corpus and stay distributed.
 
 Beside the model's score stands the plain one of single words with one added to each
 count.  Null and empty texts consist of the end alone.  Repeated rows get equal scores.
-An empty training part leaves every estimate at one half.
+A very long text is the last of its slice.  Other columns pass through unchanged, whatever
+their names.  An empty table gives an empty result; an empty training part leaves every
+estimate at one half.
 """
 
 from __future__ import annotations
@@ -24,114 +27,115 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from warung.llm.embedding_classifier import bucket_of
 from warung.llm.store import settled
-from warung.llm.words import Words, mix, slices
+from warung.llm.words import Words, slices, text_bytes
 from warung.sources.tables import read_table
 
 DEPTH = 4
+SLICE = 8_000_000
 SPACE_BYTE = 0x20  # closes each word and never occurs within one
-END = 0  # key of the end of a text, which is spelt as an empty word
-
+WORD = np.uint64(1 << 63)  # marks the keys of words, which are negative as signed numbers
 
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(x).view(np.int64))
+_SCORES = T.StructType([
+    T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()), T.StructField("train_tokens", T.LongType()),
+    T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
 
 
-class _Running(NamedTuple):
-    """Words of some texts and the texts' ends, as places in one running series of bytes."""
-    raw: np.ndarray
-    row: np.ndarray
-    begin: np.ndarray
-    end: np.ndarray  # of the word, before the space that closes it
-    word_key: np.ndarray
-    key: np.ndarray  # of the word with the bytes before it
+class _Spelling(NamedTuple):
+    """What some texts consist of, each part with the row of its text."""
+    gram: np.ndarray  # a byte in the lowest eight bits, the bytes before it in the next ones, nearest first
+    gram_row: np.ndarray
+    word: np.ndarray  # keys of the words, and of the ends of texts
+    word_row: np.ndarray
 
 
-def _running(column: pa.Array, depth: int) -> _Running:
+def _spell(column: pa.Array, depth: int) -> _Spelling:
     w = Words(column, lower=True)
     size = w.end - w.start
-    until = np.concatenate([[0], np.cumsum(size + 1)])
-    # Each text has ``depth`` spaces before it and one more behind it, its end.
-    begin = until[:-1] + w.row * (depth + 1) + depth
-    last = until[w.first[1:]] + np.arange(w.rows) * (depth + 1) + depth
-    raw = np.full(until[-1] + w.rows * (depth + 1), SPACE_BYTE, np.uint8)
+    # Each text has ``depth`` spaces before it, which are context only, and one more behind it, its end.
+    spelt = np.bincount(w.row, size + 1, w.rows).astype(np.int64) + 1
+    raw = np.full(spelt.sum() + w.rows * depth, SPACE_BYTE, np.uint8)
+    begin = np.cumsum(size + 1) - size - 1 + w.row * (depth + 1) + depth
     within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
     raw[np.repeat(begin, size) + within] = w.raw[np.repeat(w.start, size) + within]
-    begin, end = np.concatenate([begin, last]), np.concatenate([begin + size, last])
-    word_key = np.concatenate([w.key, np.full(w.rows, END, np.uint64)])
-    before = np.zeros(len(begin), np.uint64)
+    gram = raw.astype(np.int64)
     for i in range(1, depth + 1):
-        before = before << np.uint64(8) | raw[begin - i]
-    return _Running(raw, np.concatenate([w.row, np.arange(w.rows)]), begin, end, word_key, mix(word_key + mix(before)))
+        gram[i:] |= raw[:-i].astype(np.int64) << (8 * i)
+    row = np.repeat(np.arange(w.rows), spelt)
+    return _Spelling(gram[np.arange(len(row)) + depth * (row + 1)], row,
+                     (np.concatenate([w.key, np.zeros(w.rows, np.uint64)]) | WORD).view(np.int64),
+                     np.concatenate([w.row, np.arange(w.rows)]))
 
 
-def _tokens(depth: int):
-    """Distinct words in context of each text with their counts, and the text's end."""
+def _number_slices(text: str):
+    """Add ``slice``: texts that begin within the same ``SLICE`` bytes of a task's input share one."""
     def run(batches):
+        task, before = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for a, b in slices(batch["text"]):
-                r = _running(batch["text"][a:b], depth)
-                order = np.lexsort((r.key, r.row))
-                row, key = r.row[order], r.key[order]
-                new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (key[1:] != key[:-1]))[:len(key)])
-                text = np.asarray(batch["text_key"][a:b])
-                yield pa.RecordBatch.from_arrays([pa.array(text[row[new]]), _signed(key[new]), pa.array(np.diff(new, append=len(key)))],
-                                                 names=["text_key", "key", "n"])
+            _, offsets = text_bytes(batch["own"].field(text))
+            number = task + (before + offsets[:-1]) // SLICE
+            before += int(offsets[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(number)], names=[*batch.schema.names, "slice"])
     return run
 
 
-def _vocabulary(depth: int):
-    """Distinct words in context of each slice, with how often they occur in training texts."""
-    def run(batches):
-        for batch in batches:
-            for a, b in slices(batch["text"]):
-                r = _running(batch["text"][a:b], depth)
-                train = np.asarray(batch["train"][a:b]).astype(np.int64)
-                key, first, at = np.unique(r.key, return_index=True, return_inverse=True)
-                count = np.bincount(at, train[r.row], len(key)).astype(np.int64)
-                raw = r.raw.tobytes()
-                words = [raw[s - depth:e] for s, e in zip(r.begin[first].tolist(), r.end[first].tolist())]
-                yield pa.RecordBatch.from_arrays([_signed(key), _signed(r.word_key[first]), pa.array(words, pa.binary()), pa.array(count)],
-                                                 names=["key", "word_key", "word", "n"])
-    return run
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of several parts, with the sums of their counts."""
+    key, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return key, np.bincount(at, np.concatenate([n for _, n in parts]), len(key)).astype(np.int64)
 
 
-def _spell(batch: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word: the word's row, and the byte with its context as one number.
+def _count(depth: int):
+    """Distinct words and bytes in context of each slice, with how often they occur in training texts."""
+    def told(number, parts):
+        key, n = _added(parts)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), number)), pa.array(key), pa.array(n)], names=["slice", "key", "n"])
 
-    The lowest eight bits hold the byte, the next ones the preceding bytes, nearest first.
-    Each word comes with the ``depth`` bytes before it, which are context only.
-    """
-    words = batch["word"].to_pylist()
-    lengths = np.asarray([len(x) + 1 for x in words], np.int64)
-    raw = np.frombuffer(b"".join(x + b" " for x in words), np.uint8).astype(np.int64)
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    own = np.flatnonzero(np.arange(len(raw)) - (np.cumsum(lengths) - lengths)[row] >= depth)
-    gram = raw[own]
-    for i in range(1, depth + 1):
-        gram |= raw[own - i] << (8 * i)
-    return row[own], gram
-
-
-def _grams(depth: int):
     def run(batches):
+        current, parts = None, []
         for batch in batches:
-            row, gram = _spell(batch, depth)
-            own, at = np.unique(gram, return_inverse=True)
-            n = np.bincount(at, np.asarray(batch["n"])[row], len(own)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(n)], names=["gram", "n"])
+            number = np.asarray(batch["slice"])
+            cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+            for start, stop in zip(cuts, cuts[1:]):
+                if start == stop:
+                    continue
+                if parts and number[start] != current:
+                    yield told(current, parts)
+                    parts = []
+                current = number[start]
+                for a, b in slices(batch["text"][start:stop]):
+                    s = _spell(batch["text"][start + a:start + b], depth)
+                    train = np.asarray(batch["train"][start + a:start + b]).astype(np.int64)
+                    parts.append(_added([(s.gram, train[s.gram_row]), (s.word, train[s.word_row])]))
+        if parts:
+            yield told(current, parts)
     return run
 
 
-def _spelling(depth: int):
-    def run(batches):
-        for batch in batches:
-            row, gram = _spell(batch, depth)
-            yield pa.RecordBatch.from_arrays([pa.array(np.asarray(batch["key"])[row]), pa.array(gram)], names=["key", "gram"])
+def _score(text: str, depth: int, total: int, kinds: int):
+    """Scores of the texts of one slice from the values of its words and bytes in context."""
+    def run(rows: pa.Table, values: pa.Table) -> pa.Table:
+        key = np.asarray(values["key"])
+        order = np.argsort(key)
+        key, value = key[order], np.asarray(values["value"])[order]
+        of = lambda keys: value[np.searchsorted(key, keys)]
+        column = pa.concat_arrays([chunk.field(text) for chunk in rows["own"].chunks])
+        parts = []
+        for a, b in slices(column):
+            s = _spell(column[a:b], depth)
+            seen = of(s.word)
+            n = np.bincount(s.word_row, minlength=b - a)
+            base = np.bincount(s.word_row, np.log10(seen + 1), b - a) - n * math.log10(total + kinds + 1)
+            parts.append([n, np.bincount(s.word_row[seen > 0], minlength=b - a), np.full(b - a, total), base,
+                          np.bincount(s.gram_row, of(s.gram), b - a)])
+        scores = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], _SCORES.names)
+        return pa.table({"own": rows["own"], "scores": scores})
     return run
 
 
@@ -194,34 +198,22 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", depth: int =
     Fields: ``n_tokens``, ``n_known`` (tokens that training texts hold), ``train_tokens``,
     ``base_score`` and ``score``, both log10 probabilities of the whole text.
     """
-    text_key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-    texts = docs.select(text_key.alias("text_key"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    words = settled(texts.select("text", "train").mapInArrow(_vocabulary(depth), "key long, word_key long, word binary, n long")
-                    .groupBy("key", "word_key").agg(F.min("word").alias("word"), F.sum("n").alias("n")), "context-tree")
-    seen = words.groupBy("word_key").agg(F.sum("n").alias("n"))
-    total, kinds = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-
-    grams = settled(words.mapInArrow(_grams(depth), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "context-tree")
-    by_gram = settled(gram_scores(grams, depth), "context-tree")
-    spelt = words.mapInArrow(_spelling(depth), "key long, gram long").join(by_gram, "gram")
-    by_word = settled(spelt.groupBy("key").agg(F.sum("score").alias("score")).join(words.select("key", "word_key"), "key")
-                      .join(seen.withColumnRenamed("n", "seen"), "word_key"), "context-tree")
-
-    n = F.col("n")
-    sums = settled(texts.select("text_key", "text").mapInArrow(_tokens(depth), "text_key long, key long, n long").join(by_word, "key")
-                   .groupBy("text_key").agg(
-        F.sum(n).alias("n_tokens"), F.sum(F.when(F.col("seen") > 0, n).otherwise(0)).alias("n_known"),
-        F.sum(n * F.log10(F.col("seen") + 1.0)).alias("base"), F.sum(n * F.col("score")).alias("score"),
-        F.sum(F.when(F.col("word_key") == END, n).otherwise(0)).alias("copies")), "context-tree")
-    # Equal texts were added up; each has one end, so their number is known.
-    each = lambda c: F.col(c) / F.col("copies")
-    scores = sums.select(F.col("text_key").alias("__text_key"), F.struct(
-        each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (each("base") - each("n_tokens") * math.log10(total + kinds + 1)).alias("base_score"),
-        each("score").alias("score")).alias("__scores"))
-    return (docs.withColumn("__own_key", text_key).join(scores, F.col("__own_key") == F.col("__text_key"))
-            .withColumn(result, F.col("__scores")).drop("__own_key", "__text_key", "__scores"))
+    rows = docs.select(F.struct(*docs.columns).alias("own"), F.coalesce(train, F.lit(False)).alias("train"))
+    rows = settled(rows.mapInArrow(_number_slices(text), T.StructType([*rows.schema, T.StructField("slice", T.LongType())])), "context-tree")
+    held = settled(rows.select(F.col("own")[text].alias("text"), "train", "slice")
+                   .mapInArrow(_count(depth), "slice long, key long, n long"), "context-tree")
+
+    counts = settled(held.groupBy("key").agg(F.sum("n").alias("n")), "context-tree")
+    words = counts.where("key < 0")
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    grams = gram_scores(counts.where("key >= 0").withColumnRenamed("key", "gram"), depth)
+    values = settled(grams.select(F.col("gram").alias("key"), F.col("score").alias("value"))
+                     .unionByName(words.select("key", F.col("n").cast("double").alias("value"))), "context-tree")
+
+    known = held.select("slice", "key").join(values, "key")
+    scored = rows.select("slice", "own").groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(
+        _score(text, depth, total, kinds), T.StructType([rows.schema["own"], T.StructField("scores", _SCORES)]))
+    return scored.select(*(F.col("own")[c].alias(c) for c in docs.columns if c != result), F.col("scores").alias(result))
 
 
 def run_language_scores(spark: SparkSession, base: str) -> DataFrame:
