@@ -38,7 +38,7 @@ from warung.llm.words import Words, slices, text_bytes
 from warung.sources.tables import read_table
 
 DEPTH = 4
-SLICE = 8_000_000
+SLICE = 16_000_000
 SPACE_BYTE = 0x20  # closes each word and never occurs within one
 WORD = np.uint64(1 << 63)  # marks the keys of words, which are negative as signed numbers
 
