@@ -232,6 +232,28 @@ def test_licenses(spark):
     assert [r.places for r in rows] == [[], [], [2], [1, 4], [], [4], []]
 
 
+def test_passing_mentions_are_no_notices(spark):
+    texts = ["we never used the mozilla public license here", "Subject to the terms of the Mozilla Public License, v. 2.0.",
+             "subject to the mozilla public license terms", "free public license " * 3000,
+             "subject to the terms of the mozilla public license; redistribution and use in source and binary forms, "
+             "with or without modification, are permitted"]
+    df = spark.createDataFrame([*enumerate(texts), *((i, "plain words") for i in range(10, 40))], "doc_id int, text string")
+    rows = [r.license for r in licenses.scan_licenses(df).where("doc_id < 10").orderBy("doc_id").collect()]
+    assert [r.labels for r in rows] == [[], ["mpl"], [], [], ["bsd", "mpl"]]
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    pick = random.Random(8)
+    parts = ["gnu general public license", "Apache License", "cc by", "CC", "by", "mit-license", "mit", "license", "gnu", "é", "."]
+    texts = [" ".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for r in licenses.scan_licenses(df).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(r.text))
+        want = [(i, label) for p, label in licenses.PHRASES.items() for i in range(len(words)) if words[i:i + len(p.split())] == p.split()]
+        assert (r.license.n_words, sorted(r.license.places)) == (len(words), sorted(i for i, _ in want))
+        assert r.license.base_labels == sorted({label for _, label in want})
+
+
 def test_classifiers_on_held_out_texts(spark):
     pick = random.Random(1)
     text = lambda bad: " ".join(pick.choice(["lorem", "ipsum", "dolor", "amet", "elit"]) + pick.choice("aeiou") for _ in range(40)) + (" foulword" if bad else "")

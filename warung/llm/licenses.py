@@ -7,10 +7,12 @@ stored as words with their positions.  A scan then works in four steps:
    further, with their positions.
 2. The corpus tells how many files hold each notice word.  Words in few files have
    a high inverse document frequency (IDF).
-3. Each file looks up its rarest notice words.  A hit at word ``p`` on a template's
-   word ``q`` says that the notice would begin at ``p - q``; hits that agree on this
-   start are intersected, weighted by IDF, and give the notice's score.
-4. A label needs its mandatory key phrase at the place the hits point to.
+3. Each file looks up the rarest of the notice words that it holds itself, as many as it
+   takes for any notice in place to show at least one of them.  A word at ``p`` that a
+   template has at ``q`` says that the notice would begin at ``p - q``.
+4. At each such start the notice's words are intersected with the file's by position and
+   weighted by IDF.  A label needs ``SHARE`` of the notice's weight in place, and its
+   mandatory key phrase whole, so a passing mention of a license gets none.
 
 Phrases themselves are matched wherever their words stand consecutively.  Null and
 empty texts have no words and no labels; repeated rows are scanned alike; an empty
@@ -55,6 +57,9 @@ TEMPLATES = (
 #: Everyday words that notices share with any text; the index leaves them out unless a phrase needs them.
 EVERYDAY = frozenset("a and any are copy free in into is of or person source the this to use with without".split())
 
+#: Share of a notice's weight that must be in place for its label.
+SHARE = 0.6
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -78,40 +83,49 @@ def index_words(templates=TEMPLATES, phrases=PHRASES) -> list[str]:
     return sorted(found)
 
 
-def _at(hits: Column, word: str, position: Column) -> Column:
-    return F.array_contains(hits, F.struct(F.lit(word).alias("word"), position.cast("int").alias("at")))
+def _stands(words: Column, phrase: list[str], start: Column) -> Column:
+    """Whether the words of ``phrase`` stand consecutively from ``start`` on."""
+    found = F.lit(True)
+    for i, word in enumerate(phrase):
+        found = found & F.coalesce(F.get(words, start + i) == word, F.lit(False))
+    return found
 
 
-def _places(hits: Column, phrase: str) -> Column:
+def _places(words: Column, hits: Column, phrase: str) -> Column:
     """Word positions at which the phrase begins."""
     first, *rest = phrase.split()
+    return F.transform(F.filter(hits, lambda h: (h["word"] == first) & _stands(words, rest, h["at"] + 1)), lambda h: h["at"])
+
 
-    def begins(h: Column) -> Column:
-        found = h["word"] == first
-        for i, word in enumerate(rest, 1):
-            found = found & _at(hits, word, h["at"] + i)
-        return found
+def _rarest(own: Column, spare: Column) -> Column:
+    """The first of ``own``, rarest first, that together weigh more than ``spare``."""
+    start = F.struct(F.lit(0.0).alias("weight"), F.lit(0).alias("n"))
+    take = lambda seen, p: F.when(seen["weight"] > spare, seen).otherwise(
+        F.struct((seen["weight"] + p["weight"]).alias("weight"), (seen["n"] + 1).alias("n")))
+    return F.slice(own, F.lit(1), F.aggregate(own, start, take)["n"])
 
-    return F.transform(F.filter(hits, begins), lambda h: h["at"])
 
+def _template_score(words: Column, hits: Column, held: Column, idf: dict[str, float], key: str, notice: str) -> Column:
+    """IDF-weighted share of the notice's words in place at the best start, if large enough and with the key phrase; else 0."""
+    postings = sorted(((idf[w], i, w) for i, w in _postings(notice, key)), reverse=True)
+    total = sum(weight for weight, _, _ in postings)
+    index = F.array(*(F.struct(F.lit(w).alias("word"), F.lit(i).alias("at"), F.lit(weight).alias("weight")) for weight, i, w in postings))
+    key_at = f" {notice} ".split(f" {key} ")[0].count(" ")
 
-def _template_score(hits: Column, idf: dict[str, float], key: str, notice: str) -> Column:
-    """IDF-weighted share of the notice's words in place, at the best start whose key phrase holds; else 0."""
-    postings = _postings(notice, key)
-    rarest = max(key.split(), key=lambda w: (idf.get(w, 0.0), w))
-    words, total = notice.split(), sum(idf.get(w, 0.0) for _, w in postings) or 1.0
-    key_start = next(i for i in range(len(words)) if words[i:i + len(key.split())] == key.split())
-    offset = key_start + key.split().index(rarest)
+    own = F.filter(index, lambda p: F.array_contains(held, p["word"]))
+    # A notice in place may lack this much of what the file holds of its words.
+    spare = F.aggregate(own, F.lit(0.0), lambda sum_, p: sum_ + p["weight"]) - SHARE * total
+    starts = F.array_distinct(F.flatten(F.transform(_rarest(own, spare), lambda p: F.transform(
+        F.filter(hits, lambda h: h["word"] == p["word"]), lambda h: h["at"] - p["at"]))))
 
     def score(start: Column) -> Column:
-        whole = F.lit(True)
-        for i, word in enumerate(key.split(), key_start):
-            whole = whole & _at(hits, word, start + i)
-        weight = sum((F.when(_at(hits, w, start + i), idf.get(w, 0.0)).otherwise(0.0) for i, w in postings), F.lit(0.0))
-        return F.when(whole, F.least(weight / total, F.lit(1.0))).otherwise(0.0)
+        share = F.aggregate(index, F.lit(0.0), lambda sum_, p: sum_ + F.when(
+            F.get(words, start + p["at"]) == p["word"], p["weight"]).otherwise(0.0)) / total
+        return F.when(_stands(words, key.split(), start + key_at) & (share >= SHARE), F.least(share, F.lit(1.0))).otherwise(0.0)
 
-    starts = F.transform(F.filter(hits, lambda h: h["word"] == rarest), lambda h: h["at"] - offset)
-    return F.coalesce(F.array_max(F.transform(starts, score)), F.lit(0.0))
+    # The key phrase is mandatory, so files without all of its words need no look at positions.
+    possible = F.size(F.array_intersect(held, F.array(*map(F.lit, key.split())))) == len(set(key.split()))
+    return F.when(possible & (spare >= 0), F.coalesce(F.array_max(F.transform(starts, score)), F.lit(0.0))).otherwise(0.0)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", templates=TEMPLATES, phrases=PHRASES) -> DataFrame:
@@ -134,21 +148,21 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates=TEMPLATES, phra
     n_files = files.get("", 0)  # every file adds one empty word
     idf = {w: float(_idf(n_files, files.get(w, 0))) for w in index}
 
-    words, hits = F.col("__license_words"), F.col("__license_hits")
+    words, hits, held = F.col("__license_words"), F.col("__license_hits"), F.col("__license_held")
     found = docs.withColumn("__license_words", words_of(F.col(text))).withColumn("__license_hits", located(words))
-    found = found.withColumn("__license_n", F.size(words).cast("long")).drop("__license_words")
-    found = found.withColumn("__license_places", F.array(*(_places(hits, p) for p in phrases)))
-    found = found.withColumn("__license_scores", F.array(*(_template_score(hits, idf, key, notice) for _, key, notice in templates)))
+    found = found.withColumn("__license_held", F.array_distinct(hits["word"]))
+    found = found.withColumn("__license_places", F.array(*(_places(words, hits, p) for p in phrases)))
+    found = found.withColumn("__license_scores", F.array(*(_template_score(words, hits, held, idf, key, notice) for _, key, notice in templates)))
     labelled = lambda flags, labels: F.array_compact(F.array(*(F.when(f, F.lit(x)) for f, x in zip(flags, labels))))
     base = labelled([F.size(F.col("__license_places")[i]) > 0 for i in range(len(phrases))], phrases.values())
     more = labelled([F.col("__license_scores")[i] > 0 for i in range(len(templates))], [t[0] for t in templates])
     best = F.array_max("__license_scores")
     return found.withColumn("license", F.struct(
-        F.col("__license_n").alias("n_words"), F.flatten("__license_places").alias("places"),
+        F.size(words).cast("long").alias("n_words"), F.flatten("__license_places").alias("places"),
         F.array_sort(F.array_distinct(base)).alias("base_labels"),
         F.array_sort(F.array_union(base, more)).alias("labels"),
         F.when(best > 0, best).when(F.size(base) > 0, 1.0).otherwise(0.0).alias("score"),
-    )).drop("__license_hits", "__license_n", "__license_places", "__license_scores")
+    )).drop("__license_words", "__license_hits", "__license_held", "__license_places", "__license_scores")
 
 
 def _idf(n_files: int, n_with: int) -> float:
