@@ -124,6 +124,16 @@ def test_large_families_around_the_limit_match_all_pairs(spark, size, percent):
     assert [rows[i] for i in range(len(texts))] == want
 
 
+def test_rows_under_which_texts_meet_stay_small(spark):
+    told = spark.createDataFrame(
+        [(0, 1, 1, 900, 900, 800, False, list(range(700)), [0] * 4), (0, 2, 2, 900, 900, 750, False, list(range(50, 750)), [0] * 4)],
+        "pivot long, id long, component long, n long, m long, apart int, near boolean, shared array<long>, parity array<long>")
+    index, probes = near_duplicates.meeting_rows(told, 85)
+    assert "array" not in index.schema.simpleString() + probes.schema.simpleString()
+    # Linked texts share over 400 of these differences, so each is indexed under less than half of its own.
+    assert index.groupBy("side.id").count().where("count >= 350").isEmpty() and index.select("side.id").distinct().count() == 2
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.85])
 def test_sketches_let_pairs_at_the_limit_pass(similarity):
     draw = np.random.default_rng(6)

@@ -17,7 +17,8 @@ links reach.  The search goes as follows:
    be linked if they share more than half of the differences of either.  So each text is
    indexed under the few rarest of its differences, and only texts that meet there are
    compared.  This finds all remaining links of a bucket, whatever its size, without
-   pairing its members.
+   pairing its members.  The index holds no lists of differences, only their number and
+   a bitmap, which rule out most pairs; the lists are compared for the pairs that remain.
 
 A pair at the limit is missed if it shares no band, or if it is a pivot's and its sketches
 differ too much and no other text reveals the link.
@@ -140,14 +141,17 @@ def linked(a: Column, b: Column, words: int, percent: int) -> Column:
 
 
 _DIFFERENCES = T.StructType([T.StructField("n", T.LongType()), T.StructField("m", T.LongType()),
-                             T.StructField("keys", T.ArrayType(T.LongType()))])
+                             T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("parity", T.ArrayType(T.LongType()))])
 
 
 def differences(a: Column, b: Column, words: int) -> Column:
-    """Sizes ``n`` and ``m`` of the sets of two texts, and the keys that only one of them has."""
+    """Sizes ``n`` and ``m`` of the sets of two texts, and the keys that only one of them has.
+
+    Each of these keys flips one bit of ``parity``, a bitmap of fixed size.
+    """
     @F.arrow_udf(_DIFFERENCES)
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        sizes, keys = [], []
+        sizes, keys, parity = [], [], [np.zeros(0, np.int64)]
         for at, to in _pair_slices(left, right):
             (row, key), (other, more) = _runs(left[at:to], words), _runs(right[at:to], words)
             sizes.append([np.bincount(r, minlength=to - at) for r in (row, other)])
@@ -158,8 +162,11 @@ def differences(a: Column, b: Column, words: int) -> Column:
             alone = ~(same | np.append(False, same[:-1]))[:len(row)]
             offsets = np.append(0, np.cumsum(np.bincount(row[alone], minlength=to - at))).astype(np.int32)
             keys.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(key[alone].view(np.int64))))
+            flips = np.bincount(row[alone] * BITS + (key[alone] % np.uint64(BITS)).astype(np.int64), minlength=(to - at) * BITS)
+            parity.append(np.packbits((flips & 1).astype(bool)).view(np.int64))
         n, m = np.concatenate(sizes, axis=1) if sizes else np.zeros((2, 0), np.int64)
-        return pa.StructArray.from_arrays([pa.array(n), pa.array(m), pa.concat_arrays(keys) if keys else pa.array([], pa.list_(pa.int64()))],
+        bitmaps = pa.ListArray.from_arrays(np.arange(len(left) + 1, dtype=np.int32) * (BITS // 64), np.concatenate(parity))
+        return pa.StructArray.from_arrays([pa.array(n), pa.array(m), pa.concat_arrays(keys) if keys else pa.array([], pa.list_(pa.int64())), bitmaps],
                                           _DIFFERENCES.names)
     return compare(a, b)
 
@@ -169,6 +176,11 @@ def _apart(a: Column, b: Column) -> Column:
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(BITS // 64)), F.lit(0))
 
 
+def _flipped(a: Column, b: Column) -> Column:
+    """Number of bits in which two parity structs differ: at most the number of differences between the texts."""
+    return sum((F.bit_count(a[f"p{i}"].bitwiseXOR(b[f"p{i}"])) for i in range(BITS // 64)), F.lit(0))
+
+
 def _band_loss(similarity: float) -> float:
     """Chance that two texts of this similarity share no band."""
     return (1 - similarity ** ROWS) ** BANDS
@@ -201,6 +213,28 @@ def with_texts(pairs: DataFrame, texts: DataFrame, a: str, b: str) -> DataFrame:
             .join(some.select(F.col("id").alias(b), F.col("text").alias("other")), b))
 
 
+def meeting_rows(told: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Rows ``pivot``, ``key``, ``side`` under which linked texts meet, at least one of them not near the pivot.
+
+    The second table holds only texts that are not near.  ``shared`` lists a text's
+    differences from the rarest on.  Two texts that share s of them have their first common
+    one before the last s - 1 of either, so the least possible s tells how many to index.
+    A row has the same size however many differences its text has: ``left`` counts those
+    from this one on.
+    """
+    def rows(texts: DataFrame, skip: Column) -> DataFrame:
+        first = F.greatest(F.size("shared") - F.greatest(skip, F.lit(0)), F.lit(0)).cast("int")
+        keys = texts.select("*", F.size("shared").alias("all"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("at", "key"))
+        return keys.select("pivot", "key", F.struct(
+            "id", "component", "n", "apart", (F.col("all") - F.col("at")).alias("left"),
+            F.struct(*(F.col("parity")[i].alias(f"p{i}") for i in range(BITS // 64))).alias("parity")).alias("side"))
+
+    whole, rest = 100 + percent, 100 - percent
+    beside_far = F.floor((whole * F.col("apart") + rest * (F.col("m") - F.col("n"))) / (2 * whole))
+    beside_any = F.ceil((whole * F.col("apart") - rest * (F.col("m") + F.col("n"))) / (2 * whole)) - 1
+    return rows(told, beside_far), rows(told.where("not near"), beside_any)
+
+
 def links_beyond_pivots(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """All links ``a``, ``b`` between different components within a bucket.
 
@@ -226,17 +260,18 @@ def links_beyond_pivots(members: DataFrame, texts: DataFrame, words: int, percen
     told = settled(told.drop("keys").join(shared, ["pivot", "id"], "left").withColumn(
         "shared", F.coalesce("shared", F.array().cast("array<bigint>"))), "near-duplicates")
 
-    # A partner that is not near the pivot must share more than this many differences.
-    least = F.floor(((100 + percent) * F.col("apart") + (100 - percent) * (F.col("m") - F.col("n"))) / (2 * (100 + percent)))
-    rarest = F.greatest(F.size("shared") - F.greatest(least, F.lit(0)), F.lit(0)).cast("int")
-    side = lambda name: F.struct("id", "component", "n", "apart", "shared").alias(name)
-    index = told.select("pivot", F.explode(F.slice("shared", F.lit(1), rarest)).alias("key"), side("a"))
-    probes = told.where("not near").select("pivot", F.explode("shared").alias("key"), side("b"))
-    apart = F.col("a.apart") + F.col("b.apart") - 2 * F.size(F.array_intersect("a.shared", "b.shared"))
-    met = index.join(probes, (index["pivot"] == probes["pivot"]) & (index["key"] == probes["key"])
-                     & (F.col("a.component") != F.col("b.component")) & within(apart, F.col("a.n") + F.col("b.n")))
+    index, probes = meeting_rows(told, percent)
+    a, b, sizes = F.col("a"), F.col("b"), F.col("a.n") + F.col("b.n")
+    # Two lower bounds of the differences between a and b leave few pairs to look at in full.
+    met = settled(index.withColumnRenamed("side", "a").join(probes.withColumnRenamed("side", "b"), ["pivot", "key"])
+                  .where((a["component"] != b["component"]) & within(_flipped(a["parity"], b["parity"]), sizes)
+                         & within(a["apart"] + b["apart"] - 2 * F.least(a["left"], b["left"]), sizes))
+                  .select("pivot", F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct(), "near-duplicates")
+    side = lambda name: told.select("pivot", F.col("id").alias(name), F.struct("n", "apart", "shared").alias(f"of_{name}"))
+    apart = F.col("of_a.apart") + F.col("of_b.apart") - 2 * F.size(F.array_intersect("of_a.shared", "of_b.shared"))
+    found = met.join(side("a"), ["pivot", "a"]).join(side("b"), ["pivot", "b"]).where(within(apart, F.col("of_a.n") + F.col("of_b.n")))
     direct = told.where("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-    return settled(met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).unionByName(direct).distinct(), "near-duplicates")
+    return settled(found.select("a", "b").unionByName(direct).distinct(), "near-duplicates")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
