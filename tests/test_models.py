@@ -4,11 +4,12 @@ import pytest
 import tempfile
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
 from warung.functions.hashing import split_label
-from warung.models import estimators, features
+from warung.models import estimators, features, forests
 from warung.plans import loans
 from warung.sources.tables import read_table
 
@@ -76,3 +77,13 @@ def test_report_averages(spark):
     got = {r["average"]: tuple(r)[2:] for r in report_averages(report, ["model"]).collect()}
     assert got["macro"] == pytest.approx((0.75, 0.5, 0.4, 4))
     assert got["weighted"] == pytest.approx((0.625, 0.75, 0.5, 4))
+
+
+def test_forest_is_fitted_a_few_trees_at_a_time(spark, tmp_path, monkeypatch):
+    groups, fit = [], estimators.random_forest
+    monkeypatch.setattr(estimators, "random_forest", lambda trees, seed, **rest: groups.append((trees, seed)) or fit(trees, seed=seed, **rest))
+    rows = [(i, float(i % 3 == 0), Vectors.dense(i % 3, i % 7)) for i in range(200)]
+    table = spark.createDataFrame(rows, ["id", "label", "features"])
+    found = forests.forest_predictions(table, table, ["id", "label"], str(tmp_path / "votes"), 7, 1, rows_at_once=600, max_depth=5).collect()
+    assert [trees for trees, _ in groups] == [3, 3, 1] and len({seed for _, seed in groups}) == 3
+    assert len(found) == 200 and all(r.prediction == r.label for r in found)
