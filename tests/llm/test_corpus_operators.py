@@ -134,6 +134,17 @@ def test_rows_under_which_texts_meet_stay_small(spark):
     assert index.groupBy("side.id").count().where("count >= 350").isEmpty() and index.select("side.id").distinct().count() == 2
 
 
+def test_texts_outside_all_pairs_are_not_shuffled(spark):
+    texts = spark.range(-1000, 50_000).select("id", F.lit("some text").alias("text"))
+    few = spark.createDataFrame([(-7,), (3,), (40_000,), (60_000,)], "id long")
+    found = near_duplicates.maybe_among(texts, few)
+    left = [r.id for r in found.collect()]
+    assert {-7, 3, 40_000} <= set(left) and len(left) == len(set(left)) < 50
+    # Only the hash values are dealt out: the one shuffle is theirs.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.85])
 def test_sketches_let_pairs_at_the_limit_pass(similarity):
     draw = np.random.default_rng(6)

@@ -48,6 +48,8 @@ from warung.sources.tables import read_table
 
 BANDS, ROWS, BITS = 24, 4, 256
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
+#: Rows of the table that tells which texts may be needed; each stands for 64 hash values.
+SLOTS = 1 << 18
 
 
 def _runs(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,10 +207,23 @@ def _allowed(similarity: float) -> int:
     return int(np.argmax(beyond < _band_loss(similarity)))
 
 
+def maybe_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` is in ``ids``, and a few others whose hash is the same.
+
+    Only a small table of hash values goes to all tasks, so the other texts are never shuffled.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(SLOTS * 64))
+    slot, bit = F.floor(place / 64).alias("slot"), (place % 64).cast("int").alias("bit")
+    seen = ids.select(slot, bit).groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("seen"))
+    return (texts.select("*", slot, bit).join(F.broadcast(seen), "slot")
+            .where(F.expr("shiftrightunsigned(seen, bit) & 1 = 1")).drop("slot", "bit", "seen"))
+
+
 def with_texts(pairs: DataFrame, texts: DataFrame, a: str, b: str) -> DataFrame:
     """``pairs`` with both texts, ``own`` and ``other``; only the texts that occur in a pair are shuffled."""
-    needed = pairs.select(F.col(a).alias("id")).unionByName(pairs.select(F.col(b).alias("id"))).distinct()
-    some = settled(texts.join(needed, "id", "left_semi"), "near-duplicates")
+    needed = pairs.select(F.col(a).alias("id")).unionByName(pairs.select(F.col(b).alias("id")))
+    needed = settled(needed.distinct(), "near-duplicates")
+    some = settled(maybe_among(texts, needed).join(needed, "id", "left_semi"), "near-duplicates")
     return (pairs.join(some.select(F.col("id").alias(a), F.col("text").alias("own")), a)
             .join(some.select(F.col("id").alias(b), F.col("text").alias("other")), b))
 
@@ -286,18 +301,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     first = settled(some.groupBy("set_key").agg(F.min_by(F.struct("id", "sketch", "bands"), "id").alias("r"))
                     .select("set_key", "r.*"), "near-duplicates")
 
-    members = first.select("id", "sketch", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by(F.struct("id", "sketch"), "id").alias("p")).where("n > 1")
+    # Every text has a row per band, so these hold ids alone; sketches join the few pairs.
+    members = first.select("id", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
     limit = _allowed(percent / 100)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        near = settled(pairs.where(_apart(F.col("sa"), F.col("sb")) <= limit).select("a", "b").distinct(), "near-duplicates")
-        whole = with_texts(near, texts, "a", "b")
-        return settled(whole.where(linked(F.col("own"), F.col("other"), words, percent)).select("a", "b"), "near-duplicates")
-
     members = settled(members.join(shared, "bucket"), "near-duplicates")
-    pivots = members.where("id <> p.id")
-    links = confirmed(pivots.select(F.col("id").alias("a"), F.col("p.id").alias("b"), F.col("sketch").alias("sa"), F.col("p.sketch").alias("sb")))
+    pairs = members.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    near = settled(pairs.join(first.select(F.col("id").alias("a"), F.col("sketch").alias("of_a")), "a")
+                   .join(first.select(F.col("id").alias("b"), F.col("sketch").alias("of_b")), "b")
+                   .where(_apart(F.col("of_a"), F.col("of_b")) <= limit).select("a", "b"), "near-duplicates")
+    links = settled(with_texts(near, texts, "a", "b").where(linked(F.col("own"), F.col("other"), words, percent)).select("a", "b"), "near-duplicates")
     groups = components(links)
     grouped = members.where("n > 2").select("id", "bucket").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     more = links_beyond_pivots(grouped, texts, words, percent)
