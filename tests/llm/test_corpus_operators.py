@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -170,6 +171,19 @@ def test_repeated_passages_match_a_scan_in_order(docs):
         assert WORD.findall(rows[i].text or "") == left.split()
 
 
+def test_comparing_a_large_bucket_takes_little_memory():
+    n, rows = 10_000, []
+    for i in range(200):
+        key = np.arange(i * n, i * n + n, dtype=np.uint64) * np.uint64(8)
+        rows += repeated_passages._rows(np.zeros(n, int), key, "<u4", np.arange(n), np.full(n, i), False)
+    dealt = pa.Table.from_batches([repeated_passages._batch(rows, repeated_passages._FIELDS)])
+    tracemalloc.start()
+    repeated_passages._meet("<u4")(dealt)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 45 * n * 200
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.balanced_mix(docs, ["doc_id"], mixing.text_size()).collect()
     assert len(rows) == len(TEXTS) + 1 and all(0 <= r.copies <= 2 for r in rows)

@@ -70,12 +70,12 @@ def _rows(bucket: np.ndarray, keys: np.ndarray, kind: str, at: np.ndarray, ids:
                pack(np.diff(first, append=b - a), "<u4"))
 
 
-def _positions(row: dict) -> tuple[np.ndarray, np.ndarray]:
+def _positions(at: bytes, ids: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Document id and word position of each entry of a dealt row."""
-    ids, counts, step = unpack(row["ids"], "<i8"), unpack(row["counts"], "<u4").astype(int), unpack(row["at"], "<u4").astype(np.int64)
+    ids, counts, step = unpack(ids, "<i8"), unpack(counts, "<u4").astype(int), unpack(at, "<u4").astype(np.int64)
     sums = np.cumsum(step)
     first = np.cumsum(counts) - counts
-    return np.repeat(ids, counts), sums - np.repeat(sums[first] - step[first], counts)
+    return np.repeat(ids, counts), (sums - np.repeat(sums[first] - step[first], counts)).astype(np.uint32)
 
 
 def _by_id(ids: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -153,28 +153,49 @@ def _batch(rows: list[tuple], fields) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(columns, fields)], names=[n for n, _ in fields])
 
 
+def _on_block(key: np.ndarray) -> np.ndarray:
+    """Which entries share their key with another one, at least one of them at a block."""
+    aligned, key = key >= _ALIGNED, key & np.uint32(0xFFFFFF)
+    block, several = np.zeros((2, 1 << 24), bool)
+    block[key[aligned]] = True
+    ordered = np.sort(key)
+    several[ordered[1:][ordered[1:] == ordered[:-1]]] = True
+    block &= several
+    return block[key]
+
+
+def _later(key: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which entries have the key of a document with a smaller id."""
+    order, first = _first_of_key(key, ids)
+    hit = np.zeros(len(key), bool)
+    hit[order] = ids[order] > ids[order[first]]
+    return hit
+
+
 def _meet(kind: str):
-    """Within one bucket, find the runs that also stand in another (earlier) document."""
+    """Within one bucket, find the runs that also stand in another (earlier) document.
+
+    Keys are compared as a whole; positions, which take more memory, are unpacked row by row.
+    """
     def run(table: pa.Table) -> pa.Table:
-        out, keys, ids, at = [], [], [], []
-        for row in table.select(["found", "keys", "at", "ids", "counts"]).to_pylist():
-            own, where = _positions(row)
-            if row["found"]:
-                out += _by_id(own, where)
-            else:
-                keys.append(unpack(row["keys"], kind))
-                ids.append(own)
-                at.append(where)
-        if keys:
-            key, ids, at = np.concatenate(keys), np.concatenate(ids), np.concatenate(at)
-            if kind == "<u4":
-                aligned, key = key >= _ALIGNED, key & np.uint32(0xFFFFFF)
-                order, first = _first_of_key(key, ~aligned)
-                hit = aligned[order[first]] & (np.bincount(first, minlength=len(key))[first] > 1)
-            else:
-                order, first = _first_of_key(key, ids)
-                hit = ids[order] > ids[order[first]]
-            out += _by_id(ids[order[hit]], at[order[hit]])
+        def rows() -> Iterator[list]:
+            for batch in table.select(["found", "keys", "at", "ids", "counts"]).to_batches():
+                for row in zip(*batch.columns):
+                    yield [value.as_py() for value in row]
+
+        key = np.concatenate([np.zeros(0, kind), *(unpack(keys, kind) for found, keys, *_ in rows() if not found)])
+        if kind == "<u4":
+            hit = _on_block(key)
+        else:
+            hit = _later(key, np.concatenate([np.zeros(0, np.int64), *(_positions(*where)[0] for found, _, *where in rows() if not found)]))
+        out, done = [], 0
+        for found, _, *where in rows():
+            ids, at = _positions(*where)
+            if not found:
+                own = hit[done:done + len(ids)]
+                done += len(ids)
+                ids, at = ids[own], at[own]
+            out += _by_id(ids, at)
         batch = _batch(out, [("id", pa.int64()), ("at", pa.binary())])
         return pa.Table.from_batches([batch])
     return run
