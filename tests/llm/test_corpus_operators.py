@@ -6,6 +6,7 @@ import math
 import random
 import re
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from warung.llm import (context_tree, decontamination, embedding_classifier, licenses, mixing, near_duplicates,
-                        quality_rules, repeated_passages, toxicity)
+                        quality_rules, repeated_passages, store, toxicity)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, kept string, license string"
@@ -246,6 +247,13 @@ def test_language_model_equals_direct_recursion(spark):
     assert rows == {i: pytest.approx(sum(np.log10(chance(*c)) for c in choices(t))) for i, t in enumerate(texts)}
 
 
+def test_sorted_keys_of_the_language_model_are_written_small(spark):
+    keys = spark.range(0, 300_000, 1, 1).select((F.col("id") * 1_000_003 + F.pmod(F.hash("id"), F.lit(1_000_000))).alias("key"))
+    written = store.settled(keys, "test", **context_tree.DELTAS)
+    size = sum(Path(f.removeprefix("file:")).stat().st_size for f in written.inputFiles())
+    assert size < 3.5 * 300_000 and written.agg(F.sum("key")).first() == keys.agg(F.sum("key")).first()
+
+
 def test_language_model_knows_the_order_of_words(spark):
     df = spark.createDataFrame([*[(i, "ab cd " * 20) for i in range(5)], (9, "ab ab cd cd " * 10)], "doc_id long, text string")
     rows = {r.doc_id: r.language_model for r in context_tree.score_texts(df, F.col("doc_id") < 9).collect()}

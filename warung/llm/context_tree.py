@@ -38,7 +38,9 @@ from warung.llm.words import Words, slices, text_bytes
 from warung.sources.tables import read_table
 
 DEPTH = 4
-SLICE = 16_000_000
+SLICE = 32_000_000
+#: Writes numbers as differences from the one before; the keys of a slice are in order.
+DELTAS = {"parquet.writer.version": "PARQUET_2_0"}
 SPACE_BYTE = 0x20  # closes each word and never occurs within one
 WORD = np.uint64(1 << 63)  # marks the keys of words, which are negative as signed numbers
 
@@ -201,7 +203,7 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", depth: int =
     rows = docs.select(F.struct(*docs.columns).alias("own"), F.coalesce(train, F.lit(False)).alias("train"))
     rows = settled(rows.mapInArrow(_number_slices(text), T.StructType([*rows.schema, T.StructField("slice", T.LongType())])), "context-tree")
     held = settled(rows.select(F.col("own")[text].alias("text"), "train", "slice")
-                   .mapInArrow(_count(depth), "slice long, key long, n long"), "context-tree")
+                   .mapInArrow(_count(depth), "slice long, key long, n long"), "context-tree", **DELTAS)
 
     counts = settled(held.groupBy("key").agg(F.sum("n").alias("n")), "context-tree")
     words = counts.where("key < 0")
