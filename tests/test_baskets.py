@@ -62,3 +62,25 @@ def test_cleansing_sales_twice_changes_nothing(spark):
     assert clean.where("order_status is null").count() == 1
     again = retail.cleanse_sales(clean)
     assert again.exceptAll(clean).count() == clean.exceptAll(again).count() == 0
+
+
+def test_cleansing_sales_moves_each_line_once(spark):
+    schema = ("order_id long, order_status string, order_date date, customer string, sales decimal(18,2), "
+              "discount_value decimal(18,4), product_sub_category string, product_category string")
+    names = ["Toko Umum"] * 30 + ["TOKO umum"] * 20 + ["Budi", None, None, ""]
+    rows = [(i % 25, None, None, name, None, None, "x", None) for i, name in enumerate(names)]
+    orders = spark.createDataFrame(rows, schema).repartition(3)
+    clean = retail.cleanse_sales(orders)
+    assert "Exchange hashpartitioning(order_id" not in clean._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r.order_id, r.customer or "none") for r in clean.where("customer <> '' or customer is null").collect())
+    assert found == sorted([(i, "Toko Umum") for i in range(25)] + [(0, "Budi"), (1, "none"), (2, "none")])
+    assert clean.where("customer = ''").count() == 1 and retail.cleanse_sales(orders.limit(0)).count() == 0
+
+
+def test_lines_of_a_common_customer_are_dealt_over_tasks(spark):
+    rows = [(i, "Toko Umum" if i % 3 else "TOKO UMUM") for i in range(300)] + [(i, "budi") for i in range(4)]
+    spelt = retail.one_spelling(spark.createDataFrame(rows, "id int, name string"), "name", ["id"], together=50)
+    found = spelt.collect()
+    assert sorted((r.id, r.name) for r in found) == sorted((i, "budi" if name == "budi" else "Toko Umum") for i, name in rows)
+    assert len({r["__part"] for r in found if r.name == "Toko Umum"}) == 6
+    assert {r["__part"] for r in found if r.name == "budi"} == {0}

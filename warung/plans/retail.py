retail_sales_cleansing: move each sales line once

Symptom: The job shuffled all sales lines twice, once to give customers one spelling and once to drop copies.
Evidence: Over 3.7 million lines, it wrote and read 380 MB of shuffle data; the two passes over all lines were 209 and 163 MB of it.
Fix: Lines are shuffled by lower-cased customer, and copies are dropped in the same tasks. A customer with many lines is dealt over several tasks; the list for this holds at most 1,000 names.
Effect: at 1 GB of input CPU 769 -> 706 s, shuffle 3.84 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.04 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 373 -> 302 MB; at 6 GB of input CPU 3394 -> 3024 s, shuffle 21.91 -> 10.75 GB, spill 0.18 -> 0.00 GB, read 7.37 -> 6.28 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 1040 -> 302 MB; with hot keys, at 1 GB of input CPU 798 -> 697 s, shuffle 3.67 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.04 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 373 -> 302 MB.

@@ -89,8 +89,10 @@ def dedup_lines(orders: DataFrame) -> DataFrame:
 
 
 STATUSES = (FINISHED, "Order Cancelled", "Order Returned")
-#: Partitions that share the rows of one misspelt name.
-SALTS = 16
+#: Lines of one customer that one task takes; the lines of a more common one are dealt over several.
+LINES_TOGETHER = 5_000
+#: Customers whose lines can be dealt over several tasks.  Any other has less than a thousandth of all lines.
+COMMON_NAMES = 1_000
 
 
 def clean_status(status: F.Column) -> F.Column:
@@ -99,31 +101,43 @@ def clean_status(status: F.Column) -> F.Column:
     return F.coalesce(*(F.when(bare == s.lower(), s) for s in STATUSES), status)
 
 
-def one_spelling(df: DataFrame, name: str, spread: list[str]) -> DataFrame:
+def one_spelling(df: DataFrame, name: str, spread: list[str], together: int = LINES_TOGETHER) -> DataFrame:
     """``df`` with names that differ only in case written the way most rows do, ties to the smallest.
 
-    Spellings are elected from counts.  Only the others are joined back, and each of them
-    is dealt over ``SALTS`` partitions by the columns ``spread``, so neither the usual
-    spelling of a very common name nor a common misspelling fills one task.
+    Rows are shuffled once, by lower-cased name and part.  These two are kept as ``__name``
+    and ``__part``, so that grouping by them and other columns needs no second shuffle.  A name
+    with more than ``together`` rows has several parts, and the columns ``spread`` decide
+    which of them a row is in.
     """
-    counts = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    counts = df.where(F.lower(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
     elected = counts.groupBy(F.lower(name).alias("folded")).agg(
-        F.min_by(name, F.struct(-F.col("n"), F.col(name))).alias("usual"), F.collect_list(name).alias("all"))
-    others = (elected.where(F.size("all") > 1).select("usual", F.explode("all").alias("other")).where("other <> usual")
-              .select("other", "usual", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("other_salt")))
-    salted = df.withColumn("__salt", F.pmod(F.xxhash64(*spread), SALTS).cast("int"))
-    joined = salted.join(others, (F.col(name) == F.col("other")) & (F.col("__salt") == F.col("other_salt")), "left")
-    return joined.withColumn(name, F.coalesce("usual", name)).select(*df.columns)
+        F.min_by(name, F.struct(-F.col("n"), F.col(name))).alias("usual"), F.count(F.lit(1)).alias("spellings"),
+        F.ceil(F.sum("n") / together).alias("parts"))
+    common = (elected.where("parts > 1").orderBy(F.desc("parts")).limit(COMMON_NAMES)
+              .select(F.col("folded").alias("common"), "parts"))
+    part = F.pmod(F.xxhash64(*spread), F.coalesce("parts", F.lit(1)))
+    dealt = (df.join(F.broadcast(common), F.lower(name) == F.col("common"), "left")
+             .select(*df.columns, part.alias("__part")))
+    # At most half as many as there are rows, so a task can hold its share in memory.
+    respelt = (elected.where("spellings > 1")
+               .select("folded", "usual", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    joined = dealt.join(respelt.hint("shuffle_hash"),
+                        (F.lower(name) == F.col("folded")) & (F.col("__part") == F.col("part")), "left")
+    return joined.select(*(F.coalesce("usual", name).alias(c) if c == name else c for c in df.columns),
+                         F.lower(name).alias("__name"), "__part")
 
 
 def cleanse_sales(orders: DataFrame) -> DataFrame:
     """Sales lines with one spelling per status and customer, each line once.
 
-    Cleansing the result again changes nothing.
+    Cleansing the result again changes nothing.  Copies of a line are found where the
+    spelling step left them; sorting each task's lines takes less memory than grouping them.
     """
     squeezed = F.regexp_replace(F.regexp_replace("customer", r"(?U)\s+", " "), "^ | $", "")
     lines = orders.withColumns({"order_status": clean_status(F.col("order_status")), "customer": squeezed})
-    return one_spelling(lines, "customer", ["order_id", "order_date", "sales"]).dropDuplicates()
+    spelt = one_spelling(lines, "customer", ["order_id", "order_date", "sales"])
+    copies = Window.partitionBy(*spelt.columns).orderBy("order_id")
+    return spelt.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1").select(*orders.columns)
 
 
 def cleansing_job(spark: SparkSession, base: str, out: str) -> str:
