@@ -19,6 +19,18 @@ def test_ranks_of_large_and_frequent_numbers(spark):
     assert codes[0] == 2000 and codes[1] == 1999 and codes[3999] == 0
 
 
+def test_columns_with_few_values_are_ranked_without_a_shuffle_of_rows(spark):
+    rows = [(1, 0.0, "b", None), (2, -0.0, "a", None), (3, float("nan"), None, None), (4, None, "é", None), (4, 1.5, "B", None)]
+    df = spark.createDataFrame(rows, "id int, x double, s string, none string")
+    expected = sorted([(1, "x", 0), (2, "x", 0), (3, "x", 2), (4, "x", -1), (4, "x", 1), (1, "s", 2), (2, "s", 1), (3, "s", -1),
+                       (4, "s", 3), (4, "s", 0), *((i, "none", -1) for i in (1, 2, 3, 4, 4))])
+    for most in (0, 3, 100):
+        found = encode.rank_encode_long(df, "id", ["x", "s", "none"], most).collect()
+        assert sorted((r.id, r.column_name, -1 if r.code is None else r.code) for r in found) == expected
+    plan = encode.rank_encode_long(df, "id", ["x", "s", "none"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "vkey" in plan
+
+
 def test_a_median_between_whole_numbers_is_kept(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "n long")
     filled = cleanse.fill_with(df, cleanse.medians(df, ["n"]))

loan_rank_encoding: look up codes of few-valued columns in memory

Symptom: Every value of every column was shuffled to find its rank, also in columns with only a few different values.
Evidence: Over 251,714 applications, 115 MB of shuffle data was written and 128 MB read; 79 MB of that was the 6 million values on their way to the join with their codes.
Fix: Columns with the fewest values, up to 100,000 codes in total at any table size, are joined in memory. Only the values of the other columns are shuffled.
Effect: at 1 GB of input CPU 419 -> 397 s, shuffle 0.81 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 679 -> 206 MB; at 6 GB of input CPU 1278 -> 994 s, shuffle 4.28 -> 1.69 GB, spill 0.69 -> 0.00 GB, read 1.30 -> 1.35 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 1108 -> 806 MB; with hot keys, at 1 GB of input CPU 483 -> 385 s, shuffle 0.81 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 679 -> 206 MB.

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from warung.session import ensure_checkpoint_dir
 
+#: Codes that are looked up in memory at most (about 15 MB on each executor).
+CODES_IN_MEMORY = 100_000
+
 
 def long_values(df: DataFrame, id_col: str, cols: list[str]) -> DataFrame:
     """``id, column_name, num, str``: numbers in ``num`` (ordered numerically), text in ``str``.
@@ -67,15 +70,36 @@ def _value_key() -> F.Column:
     return F.when(num.isNotNull() | F.col("str").isNotNull(), F.concat_ws("|", num.cast("string"), "str"))
 
 
-def rank_encode_long(df: DataFrame, id_col: str, cols: list[str]) -> DataFrame:
+def _few_valued(codes: DataFrame, cols: list[str], most: int) -> list[str]:
+    """The columns with the fewest values, as many as have at most ``most`` codes together."""
+    sizes = {r.column_name: r["count"] for r in codes.groupBy("column_name").count().collect()}
+    few, total = [], 0
+    for c in sorted(cols, key=lambda c: sizes.get(c, 0)):
+        total += sizes.get(c, 0)
+        if total <= most:
+            few.append(c)
+    return few
+
+
+def rank_encode_long(df: DataFrame, id_col: str, cols: list[str], most: int = CODES_IN_MEMORY) -> DataFrame:
     """``id, column_name, code`` for every row and column; NULL values get a NULL code.
 
-    A value held by a large share of the rows makes one large join partition, which
-    adaptive execution splits.
+    Columns with few values look their codes up in memory, at most ``most`` codes at any
+    table size; only the values of the others are shuffled.  There, a value held by a large
+    share of the rows makes one large join partition, which adaptive execution splits.
     """
-    long = long_values(df, id_col, cols).withColumn("vkey", _value_key())
-    codes = dense_codes(long).withColumn("vkey", _value_key()).select("column_name", "vkey", "code")
-    return long.join(codes, ["column_name", "vkey"], "left").select(id_col, "column_name", "code")
+    codes = dense_codes(long_values(df, id_col, cols)).withColumn("vkey", _value_key()).select("column_name", "vkey", "code")
+    few = _few_valued(codes, cols, most)
+
+    def coded(some: list[str], in_memory: bool) -> DataFrame:
+        long = long_values(df, id_col, some).withColumn("vkey", _value_key())
+        own = codes.where(F.col("column_name").isin(some))
+        return (long.join(F.broadcast(own) if in_memory else own, ["column_name", "vkey"], "left")
+                .select(id_col, "column_name", "code"))
+
+    many = [c for c in cols if c not in few]
+    parts = [coded(some, some is few) for some in (few, many) if some]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def value_codes(df: DataFrame, cols: list[str]) -> DataFrame:
